@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens import DEFAULT_AS_OF
-from promolens.plans import cleaning, reports
+from promolens.plans import attribution, cleaning, reports
 from promolens.sources import load_inputs, read_profiles
 
 
@@ -78,3 +78,37 @@ def response_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gender_distribution(read_profiles(spark, data_dir))
+
+
+# -- attribution ------------------------------------------------------------
+
+def _attr(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        i = load_inputs(spark, data_dir)
+        return getattr(attribution, name)(i.offer_events, i.offers)
+    job.__name__ = name
+    job.__doc__ = getattr(attribution, name).__doc__
+    return job
+
+
+def _attr_seg(name: str):
+    def job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+        i = load_inputs(spark, data_dir)
+        return getattr(attribution, name)(i.offer_events, i.offers, i.profiles, as_of)
+    job.__name__ = name
+    job.__doc__ = getattr(attribution, name).__doc__
+    return job
+
+
+offer_windows = _attr("offer_windows")
+offer_funnel = _attr("offer_funnel")
+window_spend = _attr("window_spend")
+informational_influence = _attr("informational_influence")
+channel_response_rates = _attr("channel_response_rates")
+offer_resend_overlaps = _attr("offer_resend_overlaps")
+uninfluenced_rewards = _attr("uninfluenced_rewards")
+customer_response_profile = _attr("customer_response_profile")
+baseline_spend = _attr_seg("baseline_spend")
+segment_response_rates = _attr_seg("segment_response_rates")
+recommend_offer = _attr_seg("recommend_offer")
+incremental_spend_by_segment = _attr_seg("incremental_spend_by_segment")
