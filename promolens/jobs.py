@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens import DEFAULT_AS_OF
-from promolens.plans import attribution, cleaning, reports
-from promolens.sources import load_inputs, read_profiles
+from promolens.plans import attribution, audits, cleaning, reports, spend
+from promolens.sources import (
+    TABLE_KEYS, TABLE_SCHEMAS, load_inputs, read_offer_events, read_profiles, read_table,
+)
 
 
 def _fact(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -112,3 +114,107 @@ baseline_spend = _attr_seg("baseline_spend")
 segment_response_rates = _attr_seg("segment_response_rates")
 recommend_offer = _attr_seg("recommend_offer")
 incremental_spend_by_segment = _attr_seg("incremental_spend_by_segment")
+
+
+# -- audits -----------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in TABLE_SCHEMAS}
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.table_shapes(_raw_tables(spark, data_dir))
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.column_info(_raw_tables(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.null_counts(_raw_tables(spark, data_dir))
+
+
+def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.repeated_rows_report(_raw_tables(spark, data_dir), TABLE_KEYS)
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return audits.describe_numeric(i.offers, i.profiles)
+
+
+def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return audits.describe_numeric_approx(i.offers, i.profiles, i.offer_events)
+
+
+def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.distinct_events(read_offer_events(spark, data_dir))
+
+
+def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.event_type_counts(read_offer_events(spark, data_dir))
+
+
+def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.age_histogram(read_profiles(spark, data_dir))
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.amount_histogram(read_offer_events(spark, data_dir))
+
+
+def oldest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.oldest_profiles(read_profiles(spark, data_dir))
+
+
+def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.profile_preview(read_profiles(spark, data_dir))
+
+
+def sentinel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.sentinel_audit(read_profiles(spark, data_dir))
+
+
+def payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.payload_keys(read_offer_events(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_arrival_report(read_offer_events(spark, data_dir))
+
+
+# -- spend ------------------------------------------------------------------
+
+def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.customer_spend(read_offer_events(spark, data_dir))
+
+
+def _ev_prof(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        i = load_inputs(spark, data_dir)
+        return getattr(spend, name)(i.offer_events, i.profiles)
+    job.__name__ = name
+    job.__doc__ = getattr(spend, name).__doc__
+    return job
+
+
+def _ev_off(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        i = load_inputs(spark, data_dir)
+        return getattr(spend, name)(i.offer_events, i.offers)
+    job.__name__ = name
+    job.__doc__ = getattr(spend, name).__doc__
+    return job
+
+
+top_transaction_by_gender = _ev_prof("top_transaction_by_gender")
+income_vs_spend = _ev_prof("income_vs_spend")
+age_vs_total_spend = _ev_prof("age_vs_total_spend")
+approx_amount_quantiles = _ev_prof("approx_amount_quantiles")
+rewards_paid_by_offer = _ev_off("rewards_paid_by_offer")
+approx_distinct_viewers = _ev_off("approx_distinct_viewers")
+
+
+def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.daily_event_counts(read_offer_events(spark, data_dir))
