@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens import DEFAULT_AS_OF
+from promolens.ml import compare, features, knn, models, spend_model
 from promolens.plans import attribution, audits, cleaning, reports, spend
 from promolens.sources import (
     TABLE_KEYS, TABLE_SCHEMAS, load_inputs, read_offer_events, read_profiles, read_table,
@@ -218,3 +219,75 @@ approx_distinct_viewers = _ev_off("approx_distinct_viewers")
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.daily_event_counts(read_offer_events(spark, data_dir))
+
+
+# -- response models --------------------------------------------------------
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_table(_fact(spark, data_dir))
+
+
+def feature_table_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_table_leak_free(_fact(spark, data_dir))
+
+
+def _split_features(spark: SparkSession, data_dir: str, leak_free: bool = False) -> DataFrame:
+    fact = _fact(spark, data_dir)
+    table = features.feature_table_leak_free(fact) if leak_free else features.feature_table(fact)
+    return features.train_test_split(table)
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_features(spark, data_dir).select("event_id", "is_test")
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.scale_features(_split_features(spark, data_dir))
+
+
+def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fit_decision_tree(_split_features(spark, data_dir), features.PARITY_FEATURES)
+
+
+def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fit_naive_bayes(_split_features(spark, data_dir), features.PARITY_FEATURES)
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fit_random_forest(_split_features(spark, data_dir), features.PARITY_FEATURES)
+
+
+def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fit_logistic(_split_features(spark, data_dir), features.PARITY_FEATURES)
+
+
+def fit_svm_rff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fit_svm_rff(_split_features(spark, data_dir), features.PARITY_FEATURES)
+
+
+def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return knn.knn_exact(_split_features(spark, data_dir), features.PARITY_FEATURES)
+
+
+def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return knn.knn_approx(_split_features(spark, data_dir), features.PARITY_FEATURES)
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = _fact(spark, data_dir)
+    sets = {
+        "parity": (features.train_test_split(features.feature_table(fact)),
+                   features.PARITY_FEATURES),
+        "leak_free": (features.train_test_split(features.feature_table_leak_free(fact)),
+                      features.LEAK_FREE_FEATURES),
+    }
+    return compare.compare_models(sets)
+
+
+def fit_spend_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    people = cleaning.clean_profiles(i.profiles, as_of).select(
+        "person", "gender", "age_group", "income_range", "member_type")
+    types = cleaning.clean_offers(i.offers).select("offer_key", "offer_type")
+    rows = spend_model.spend_rows(attribution.window_spend(i.offer_events, i.offers), people, types)
+    return spend_model.fit_spend_model(rows)

@@ -1,0 +1,33 @@
+"""Scores of scored frames (columns ``label``, ``prediction``)."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def accuracy_expr() -> Column:
+    return F.lit(100.0) * F.avg((F.col("prediction") == F.col("label")).cast("double"))
+
+
+def r2_expr() -> Column:
+    err = F.avg((F.col("label") - F.col("prediction")) ** 2)
+    return F.lit(100.0) * (F.lit(1.0) - F.try_divide(err, F.var_pop(F.col("label").cast("double"))))
+
+
+def mape_score_expr() -> Column:
+    """100 minus the mean absolute percentage error of predictions against labels."""
+    return F.lit(100.0) - F.avg(F.lit(100.0) * F.abs(F.col("prediction") - F.col("label"))
+                                / F.col("label"))
+
+
+def accuracy(scored: DataFrame) -> float:
+    return scored.agg(F.bround(accuracy_expr(), 2)).first()[0]
+
+
+def r2_score(scored: DataFrame) -> float:
+    return scored.agg(F.bround(r2_expr(), 2)).first()[0]
+
+
+def mape_score(scored: DataFrame) -> float:
+    return scored.agg(F.bround(mape_score_expr(), 4)).first()[0]
