@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens import DEFAULT_AS_OF
 from promolens.ml import compare, features, knn, models, spend_model
-from promolens.plans import attribution, audits, cleaning, reports, spend
+from promolens.plans import attribution, audits, cleaning, ingest, reports, spend
+from promolens.session import run_dir
+from promolens.sources import parts
 from promolens.sources import (
     TABLE_KEYS, TABLE_SCHEMAS, load_inputs, read_offer_events, read_profiles, read_table,
 )
@@ -291,3 +293,50 @@ def fit_spend_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     types = cleaning.clean_offers(i.offers).select("offer_key", "offer_type")
     rows = spend_model.spend_rows(attribution.window_spend(i.offer_events, i.offers), people, types)
     return spend_model.fit_spend_model(rows)
+
+
+# -- validated ingestion ------------------------------------------------------
+
+def _write_ingested(result, out: str) -> DataFrame:
+    result.accepted.write.mode("overwrite").parquet(f"{out}/accepted")
+    result.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    spark = result.accepted.sparkSession
+    return spark.read.parquet(f"{out}/accepted")
+
+
+def ingest_offers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Validate the catalogue; write accepted offers and the quarantine; return the table."""
+    out = out or run_dir(spark, "ingest_offers")
+    return _write_ingested(ingest.validate_offers(read_table(spark, data_dir, "offers")), out)
+
+
+def ingest_profiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "ingest_profiles")
+    return _write_ingested(ingest.validate_profiles(read_profiles(spark, data_dir)), out)
+
+
+def ingest_offer_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "ingest_offer_events")
+    return _write_ingested(ingest.validate_offer_events(read_offer_events(spark, data_dir)), out)
+
+
+def parse_transcript_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "parse_transcript_lines")
+    return _write_ingested(ingest.parse_feed_lines(read_table(spark, data_dir, "transcript_lines")), out)
+
+
+def merge_transcript_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Accepted log plus new feed events, upserted by event_id into a parts table.
+
+    The log is written as part ``log`` and the feed as part ``feed``; running
+    the merge again (or after a stop) rewrites the same parts with the same rows.
+    """
+    out = out or run_dir(spark, "merge_transcript_feed")
+    table = f"{out}/events"
+    log = ingest.validate_offer_events(read_offer_events(spark, data_dir))
+    parts.write_part(ingest.with_source(log.accepted), table, "log")
+    log.quarantine.write.mode("overwrite").parquet(f"{out}/log_quarantine")
+    feed = ingest.parse_feed_lines(read_table(spark, data_dir, "transcript_lines"))
+    feed.quarantine.write.mode("overwrite").parquet(f"{out}/feed_quarantine")
+    ingest.upsert_feed(spark, table, feed.accepted, "feed")
+    return ingest.read_merged(spark, table)

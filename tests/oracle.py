@@ -1,5 +1,6 @@
 """Compare a Spark result with a SQL statement run by DuckDB over the same tables."""
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -20,6 +21,8 @@ def duck(data_dir, tables=TABLES):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
