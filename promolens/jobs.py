@@ -13,10 +13,12 @@ from promolens import DEFAULT_AS_OF
 from promolens.ml import compare, features, knn, models, spend_model
 from promolens.plans import attribution, audits, cleaning, ingest, reports, spend
 from promolens.session import run_dir
+from promolens.streaming import jobs as streams
 from promolens.sources import parts
 from promolens.sources import (
     TABLE_KEYS, TABLE_SCHEMAS, load_inputs, read_offer_events, read_profiles, read_table,
 )
+from promolens.sources.tables import table_path
 
 
 def _fact(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -340,3 +342,51 @@ def merge_transcript_feed(spark: SparkSession, data_dir: str, out: str | None =
     feed.quarantine.write.mode("overwrite").parquet(f"{out}/feed_quarantine")
     ingest.upsert_feed(spark, table, feed.accepted, "feed")
     return ingest.read_merged(spark, table)
+
+
+# -- streaming ----------------------------------------------------------------
+# Each job streams the table's files from the data folder, runs until every
+# available file is processed, and returns the sink's current table.
+
+def stream_ingest_offer_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_ingest_offer_events")
+    streams.ingest_log_stream(spark, table_path(data_dir, "offer_events"), f"{out}/events",
+                              f"{out}/quarantine", f"{out}/_checkpoint")
+    return streams.read_accepted(spark, f"{out}/events")
+
+
+def stream_hourly_event_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_hourly_event_counts")
+    streams.hourly_counts_stream(spark, table_path(data_dir, "offer_events"), f"{out}/counts",
+                                 f"{out}/late", f"{out}/_checkpoint")
+    return streams.read_hourly_counts(spark, f"{out}/counts")
+
+
+def stream_offer_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_offer_counts")
+    streams.offer_counts_stream(spark, table_path(data_dir, "offer_events"), f"{out}/counts",
+                                f"{out}/_checkpoint")
+    return streams.read_offer_counts(spark, f"{out}/counts", read_table(spark, data_dir, "offers"))
+
+
+def stream_customer_spend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_customer_spend")
+    streams.customer_spend_stream(spark, table_path(data_dir, "offer_events"), f"{out}/spend",
+                                  f"{out}/_checkpoint")
+    return streams.read_customer_spend(spark, f"{out}/spend")
+
+
+def stream_offer_funnel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_offer_funnel")
+    streams.offer_funnel_stream(spark, table_path(data_dir, "offer_events"),
+                                read_table(spark, data_dir, "offers"), f"{out}/funnel",
+                                f"{out}/_checkpoint")
+    return streams.read_offer_funnel(spark, f"{out}/funnel")
+
+
+def stream_merge_transcript_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_merge_transcript_feed")
+    log = ingest_offer_events(spark, data_dir, out=f"{out}/log")
+    streams.merge_feed_stream(spark, log, table_path(data_dir, "transcript_lines"), f"{out}/feed",
+                              f"{out}/feed_quarantine", f"{out}/_checkpoint")
+    return streams.read_merged_feed(spark, log, f"{out}/feed")
