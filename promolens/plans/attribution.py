@@ -446,7 +446,7 @@ SELECT w.receipt_id, w.person, w.offer_key, w.difficulty,
 FROM w LEFT JOIN a USING (receipt_id)
 """
 
-_BASELINE_ROWS_SQL = f"""
+BASELINE_ROWS_SQL = f"""
 WITH f AS ({_FUNNEL_CORE_SQL}),
 iv AS (SELECT person, view_h AS lo, coalesce(complete_h, end_h) AS hi FROM f
        WHERE viewed AND view_h <= coalesce(complete_h, end_h)),
@@ -456,7 +456,7 @@ WHERE NOT EXISTS (SELECT 1 FROM iv WHERE iv.person = p.person AND p.time BETWEEN
 """
 
 BASELINE_SPEND_SQL = f"""
-WITH b AS ({_BASELINE_ROWS_SQL}),
+WITH b AS ({BASELINE_ROWS_SQL}),
 cp AS ({CLEAN_PROFILES_SQL})
 SELECT cp.gender, cp.age_group, cp.income_range, count(*) AS n_purchases,
   CAST(sum(b.amount) AS DECIMAL(18,2)) AS total_amount, count(DISTINCT b.person) AS n_customers
