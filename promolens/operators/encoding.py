@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.operators.joins import broadcast_if_small
 
 
 def dense_sorted_codes(df: DataFrame, col: str, code_col: str = "code",
@@ -29,7 +28,7 @@ def dense_sorted_codes(df: DataFrame, col: str, code_col: str = "code",
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     numbered = values.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_prefix").orderBy(F.col(col))))
-    return (numbered.join(broadcast_if_small(offsets), "_prefix")
+    return (numbered.join(offsets, "_prefix")
             .select(F.col(col), (F.col("_offset") + F.col("_rank")).cast("long").alias(code_col)))
 
 

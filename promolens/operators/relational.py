@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promolens.operators.joins import broadcast_if_small
 
 
 def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -77,7 +76,7 @@ def numbered_sort(df: DataFrame, order: list[Column], buckets: list[tuple[Column
         F.lit(0)).alias("_offset"))
     numbered = keyed.withColumn("_rank", F.row_number().over(
         Window.partitionBy(*names).orderBy(*order)))
-    out = numbered.join(broadcast_if_small(offsets), names, "left")
+    out = numbered.join(offsets, names, "left")
     return (out.withColumn(position, (F.col("_offset") + F.col("_rank")).cast("long"))
             .drop(*names, "_offset", "_rank"))
 

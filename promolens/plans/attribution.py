@@ -23,7 +23,6 @@ from promolens import DEFAULT_AS_OF
 from promolens.functions import payload
 from promolens.functions.bins import encode
 from promolens.functions.vocab import CHANNELS, EVENT_COMPLETED, EVENT_VIEWED, OFFER_TYPES
-from promolens.operators.joins import broadcast_if_small
 from promolens.plans.cleaning import CLEAN_PROFILES_SQL, clean_profiles
 from promolens.plans.events import hourly_purchases, receipts_raw, responses
 
@@ -32,9 +31,9 @@ SEGMENT = ["gender", "age_group", "income_range"]
 
 
 def _catalogue(offers: DataFrame) -> DataFrame:
-    return broadcast_if_small(offers.select(
+    return offers.select(
         F.col("id").alias("offer_key"), "offer_type", "difficulty", "reward", "duration",
-        "channels"))
+        "channels")
 
 
 def receipt_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
@@ -240,7 +239,7 @@ def recommend_offer(events: DataFrame, offers: DataFrame, profiles: DataFrame,
                 .select(F.col("offer_key").alias("all_offer_key"),
                         F.col("influence_rate").alias("all_rate"),
                         F.col("n_receipts").alias("all_n")))
-    s = broadcast_if_small(best_seg).alias("s")
+    s = best_seg.alias("s")
     p = people.alias("p")
     cond = None
     for c in SEGMENT:

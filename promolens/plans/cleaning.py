@@ -23,7 +23,6 @@ from promolens.functions.vocab import (
     OFFER_TYPES, TENURE_EDGES,
 )
 from promolens.operators.encoding import dense_sorted_codes, min_max_scale
-from promolens.operators.joins import broadcast_if_small
 from promolens.plans.events import events_of
 
 CLEAN_OFFER_COLUMNS = ["offer_id", "offer_key", "offer_type", "difficulty", "offer_reward",
@@ -39,7 +38,7 @@ FACT_COLUMNS = ["event_id", "customer_id", "event", "time_h", "offer_id", "amoun
 def clean_offers(offers: DataFrame) -> DataFrame:
     """Encode and scale the offer catalogue (one row per offer)."""
     codes = dense_sorted_codes(offers, "id", "offer_id")
-    base = offers.join(broadcast_if_small(codes), "id").select(
+    base = offers.join(codes, "id").select(
         F.col("offer_id").cast("int").alias("offer_id"),
         F.col("id").alias("offer_key"),
         encode(F.col("offer_type"), OFFER_TYPES).cast("int").alias("offer_type"),
@@ -65,7 +64,7 @@ def valid_profiles(profiles: DataFrame) -> DataFrame:
                    & F.col("gender").isin([g for _, g in GENDERS])
                    & F.col("income").isNotNull() & ~F.isnan(F.col("income"))
                    & joined.isNotNull())
-            .dropDuplicates(["id"])
+            .distinct()
             .withColumn("member_since", joined))
 
 
@@ -89,9 +88,8 @@ def clean_profiles(profiles: DataFrame, as_of: str = DEFAULT_AS_OF,
 
 
 def _flattened_responses(events: DataFrame) -> DataFrame:
-    rows = events_of(events, [EVENT_VIEWED, EVENT_COMPLETED])
-    return rows.select(
-        "event_id", "person",
+    return events_of(
+        events, [EVENT_VIEWED, EVENT_COMPLETED], "person",
         F.when(F.col("event") == EVENT_COMPLETED, F.lit(1)).otherwise(F.lit(2)).alias("event"),
         F.col("time").alias("time_h"),
         payload.offer_key_or(F.col("value"), "N/A").alias("offer_key"),
@@ -104,7 +102,7 @@ def clean_events(events: DataFrame, offers: DataFrame, profiles: DataFrame) -> D
     """Offer views (2) and completions (1) with flattened payload, offer and customer codes."""
     offer_codes = clean_offers(offers).select("offer_key", "offer_id")
     flat = _flattened_responses(events)
-    with_offer = flat.join(broadcast_if_small(offer_codes), "offer_key", "left")
+    with_offer = flat.join(offer_codes, "offer_key", "left")
     return with_offer.join(customer_codes(profiles), "person", "left").select(
         "event_id", "person", "customer_id", "event", "time_h", "offer_key", "offer_id",
         "amount", "reward")
@@ -125,7 +123,7 @@ def build_fact(offers: DataFrame, profiles: DataFrame, events: DataFrame,
         F.col("age_group").isNotNull() & F.col("income_range").isNotNull()
         & F.col("member_type").isNotNull())
     flat = _flattened_responses(events)
-    fact = (flat.join(broadcast_if_small(offers_c), "offer_key")
+    fact = (flat.join(offers_c, "offer_key")
             .join(people, "person"))
     return fact.select(*FACT_COLUMNS).dropna(how="any")
 

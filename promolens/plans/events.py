@@ -11,33 +11,38 @@ from promolens.functions.vocab import (
 )
 
 
-def events_of(events: DataFrame, labels: list[str]) -> DataFrame:
-    """Rows whose event is exactly one of ``labels``, each event_id once.
-
-    The filter runs before the de-duplication so it reaches the Parquet scan and
-    only matching rows are shuffled by event_id. Copies of an event_id are
-    identical, so keeping any one of them is exact.
+def events_of(events: DataFrame, labels: list[str], *cols) -> DataFrame:
+    """Rows whose event is exactly one of ``labels``, projected to ``cols``
+    (names or expressions; all columns by default), each event_id once.
+
+    The filter runs first so it reaches the Parquet scan. Copies of an event_id
+    are identical in every column, so de-duplicating the projected scalar
+    columns is exact; it plans as a hash aggregate with map-side combining,
+    where de-duplicating on the key alone would drag the payload map through a
+    sort-based aggregate.
     """
-    return events.where(F.col("event").isin(labels)).dropDuplicates(["event_id"])
+    rows = events.where(F.col("event").isin(labels))
+    if cols:
+        return rows.select(F.col("event_id"), *cols).distinct()
+    return rows.dropDuplicates(["event_id"])
 
 
 def receipts_raw(events: DataFrame) -> DataFrame:
     """Offer receipts with their offer key, each event_id once."""
-    return (events_of(events, [EVENT_RECEIVED])
-            .select("event_id", "person", "time", payload.offer_key(F.col("value")).alias("offer_key")))
+    return events_of(events, [EVENT_RECEIVED], "person", "time",
+                     payload.offer_key(F.col("value")).alias("offer_key"))
 
 
 def responses(events: DataFrame) -> DataFrame:
     """Offer views and completions with their offer key, each event_id once."""
-    return (events_of(events, [EVENT_VIEWED, EVENT_COMPLETED])
-            .select("event_id", "person", "event", "time",
-                    payload.offer_key(F.col("value")).alias("offer_key")))
+    return events_of(events, [EVENT_VIEWED, EVENT_COMPLETED], "person", "event", "time",
+                     payload.offer_key(F.col("value")).alias("offer_key"))
 
 
 def purchases(events: DataFrame) -> DataFrame:
     """Purchases with their amount as money, each event_id once."""
-    return (events_of(events, [EVENT_TRANSACTION])
-            .select("event_id", "person", "time", payload.amount(F.col("value")).alias("amount")))
+    return events_of(events, [EVENT_TRANSACTION], "person", "time",
+                     payload.amount(F.col("value")).alias("amount"))
 
 
 def hourly_purchases(events: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from promolens.functions.scalars import truncate_to_int
 from promolens.functions.vocab import (
     AGE_EDGES, AGE_UNKNOWN, EVENT_COMPLETED, EVENT_LABELS, EVENT_VIEWED, GENDERS, INCOME_EDGES,
 )
-from promolens.operators.joins import broadcast_if_small
 from promolens.plans.events import events_of, purchases
 
 CLEAN_GENDERS = [g for _, g in GENDERS]
@@ -86,9 +85,9 @@ def age_vs_total_spend(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def rewards_paid_by_offer(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Completions, completing customers and rewards paid per catalogue offer."""
-    done = events_of(events, [EVENT_COMPLETED]).select(
-        "person", payload.offer_key(F.col("value")).alias("offer_key"),
-        F.coalesce(payload.reward(F.col("value")), F.lit(0)).alias("reward"))
+    done = events_of(events, [EVENT_COMPLETED],
+                     "person", payload.offer_key(F.col("value")).alias("offer_key"),
+                     F.coalesce(payload.reward(F.col("value")), F.lit(0)).alias("reward"))
     agg = done.groupBy("offer_key").agg(
         F.count(F.lit(1)).alias("n_completed"), F.countDistinct("person").alias("n_customers"),
         F.sum("reward").cast("long").alias("rewards_paid"))
@@ -101,9 +100,9 @@ def rewards_paid_by_offer(events: DataFrame, offers: DataFrame) -> DataFrame:
 
 def daily_event_counts(events: DataFrame) -> DataFrame:
     """Events, customers and spend per test day and event label."""
-    rows = events_of(events, EVENT_LABELS).select(
-        F.floor(F.col("time") / 24).cast("int").alias("day"), "event", "person",
-        F.coalesce(payload.amount(F.col("value")), F.lit(0).cast(payload.MONEY)).alias("amount"))
+    rows = events_of(events, EVENT_LABELS,
+                     F.floor(F.col("time") / 24).cast("int").alias("day"), "event", "person",
+                     F.coalesce(payload.amount(F.col("value")), F.lit(0).cast(payload.MONEY)).alias("amount"))
     return rows.groupBy("day", "event").agg(
         F.count(F.lit(1)).alias("n_events"), F.countDistinct("person").alias("n_customers"),
         F.sum("amount").cast(payload.MONEY).alias("total_amount")).orderBy("day", "event")
@@ -120,9 +119,9 @@ def approx_amount_quantiles(events: DataFrame, profiles: DataFrame,
 
 def approx_distinct_viewers(events: DataFrame, offers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Views per catalogue offer, with a HyperLogLog++ estimate of distinct viewers."""
-    views = events_of(events, [EVENT_VIEWED]).select(
-        "person", payload.offer_key(F.col("value")).alias("offer_key"))
-    cat = broadcast_if_small(offers.select(F.col("id").alias("offer_key")))
+    views = events_of(events, [EVENT_VIEWED], "person",
+                      payload.offer_key(F.col("value")).alias("offer_key"))
+    cat = offers.select(F.col("id").alias("offer_key"))
     return views.join(cat, "offer_key").groupBy("offer_key").agg(
         F.count(F.lit(1)).alias("n_views"),
         F.approx_count_distinct("person", rsd).alias("approx_viewers"))
