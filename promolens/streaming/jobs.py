@@ -194,52 +194,73 @@ FUNNEL_SCHEMA = T.StructType([
 
 _FUNNEL_STATE = T.StructType([
     T.StructField("receipt_ids", T.ArrayType(T.LongType())),
+    T.StructField("receipt_offers", T.ArrayType(T.StringType())),
     T.StructField("starts", T.ArrayType(T.LongType())),
     T.StructField("ends", T.ArrayType(T.LongType())),
+    T.StructField("view_offers", T.ArrayType(T.StringType())),
     T.StructField("view_hours", T.ArrayType(T.LongType())),
+    T.StructField("complete_offers", T.ArrayType(T.StringType())),
     T.StructField("complete_hours", T.ArrayType(T.LongType()))])
 
 
 def funnel_updater(received: str = EVENT_RECEIVED, viewed: str = EVENT_VIEWED,
                    completed: str = EVENT_COMPLETED):
-    """The per-(person, offer) state function for ``applyInPandasWithState``.
-
-    Built as a closure so that it ships to Python workers by value: executors
-    need pandas, not this package.
+    """The per-customer state function for ``applyInPandasWithState``.
+
+    The state of a customer is their receipts and the (offer, hour) pairs in
+    which they viewed or completed an offer; there is at most one pair per
+    offer and test hour, so even a very busy account has bounded state. Only
+    the offers touched by the incoming rows are re-emitted. Built as a closure
+    so that it ships to Python workers by value: executors need pandas, not
+    this package.
     """
     columns = [f.name for f in FUNNEL_SCHEMA.fields]
 
-    def funnel_rows(person, offer_key, receipts, views, completes):
-        ordered = sorted(receipts.items(), key=lambda kv: (kv[1][0], kv[0]))
-        rows = []
-        for i, (rid, (start, end)) in enumerate(ordered):
-            nxt = ordered[i + 1][1][0] if i + 1 < len(ordered) else None
+    def rows_for(person, offer_key, receipts, views, completes):
+        ordered = sorted(receipts, key=lambda r: (r[1], r[0]))
+        out = []
+        for i, (rid, start, end) in enumerate(ordered):
+            nxt = ordered[i + 1][1] if i + 1 < len(ordered) else None
             inside_v = [h for h in views if start <= h <= end and (nxt is None or h < nxt)]
             inside_c = [h for h in completes if start <= h <= end and (nxt is None or h < nxt)]
             v = min(inside_v) if inside_v else None
             c = min(inside_c) if inside_c else None
-            rows.append((rid, person, offer_key, v, c, v is not None, c is not None,
-                         v is not None and c is not None and v <= c))
-        return rows
+            out.append((rid, person, offer_key, v, c, v is not None, c is not None,
+                        v is not None and c is not None and v <= c))
+        return out
 
     def update(key, batches, state):
-        person, offer_key = key
+        (person,) = key
+        receipts, views, completes = {}, set(), set()
         if state.exists:
-            ids, starts, ends, vh, ch = state.get
-            receipts = {int(r): (int(s), int(e)) for r, s, e in zip(ids, starts, ends)}
-            views, completes = set(int(h) for h in vh), set(int(h) for h in ch)
-        else:
-            receipts, views, completes = {}, set(), set()
+            rids, roffers, starts, ends, voffers, vhours, coffers, chours = state.get
+            receipts = {int(r): (o, int(s), int(e)) for r, o, s, e in zip(rids, roffers, starts, ends)}
+            views = set(zip(voffers, (int(h) for h in vhours)))
+            completes = set(zip(coffers, (int(h) for h in chours)))
+        touched = set()
         for pdf in batches:
-            rec = pdf[(pdf.event == received) & pdf.end_h.notna()]
-            receipts.update({int(r): (int(s), int(e))
-                             for r, s, e in zip(rec.event_id, rec.time, rec.end_h)})
-            views.update(int(h) for h in pdf.time[pdf.event == viewed])
-            completes.update(int(h) for h in pdf.time[pdf.event == completed])
-        ids = list(receipts)
-        state.update((ids, [receipts[i][0] for i in ids], [receipts[i][1] for i in ids],
-                      sorted(views), sorted(completes)))
-        rows = funnel_rows(person, offer_key, receipts, views, completes)
+            for rid, label, hour, offer_key, end in zip(
+                    pdf.event_id.tolist(), pdf.event.tolist(), pdf.time.tolist(),
+                    pdf.offer_key.tolist(), pdf.end_h.tolist()):
+                touched.add(offer_key)
+                if label == received:
+                    if pd.notna(end):
+                        receipts[int(rid)] = (offer_key, int(hour), int(end))
+                elif label == viewed:
+                    views.add((offer_key, int(hour)))
+                elif label == completed:
+                    completes.add((offer_key, int(hour)))
+        rids = list(receipts)
+        vs, cs = sorted(views), sorted(completes)
+        state.update((rids, [receipts[r][0] for r in rids], [receipts[r][1] for r in rids],
+                      [receipts[r][2] for r in rids], [o for o, _ in vs], [h for _, h in vs],
+                      [o for o, _ in cs], [h for _, h in cs]))
+        rows = []
+        for offer_key in touched:
+            mine = [(r, s, e) for r, (o, s, e) in receipts.items() if o == offer_key]
+            if mine:
+                rows += rows_for(person, offer_key, mine, [h for o, h in views if o == offer_key],
+                                 [h for o, h in completes if o == offer_key])
         if rows:
             yield pd.DataFrame(rows, columns=columns)
 
@@ -251,20 +272,20 @@ def offer_funnel_stream(spark: SparkSession, source: str, offers: DataFrame, tab
     """Per-receipt funnel rows, re-emitted whenever a receipt, view or completion
     of the same person and offer arrives, late rows included.
 
-    State is one small record per (person, offer): its receipts and the hours
-    with views and completions (at most one entry per test hour), so a busy
-    account cannot grow a key beyond the test's length.
+    Receipts are keyed by event_id and responses by (offer, hour) in the
+    state, so repeated deliveries and bursts within an hour change nothing.
     """
     cat = F.broadcast(offers.select(F.col("id").alias("offer_key"), "duration"))
     s = read_log_stream(spark, source, max_files_per_trigger).where(
         F.col("event").isin(EVENT_RECEIVED, EVENT_VIEWED, EVENT_COMPLETED))
-    rows = s.select("event_id", "person", "event", "time",
-                    payload.offer_key(F.col("value")).alias("offer_key")) \
-        .where(F.col("offer_key").isNotNull()) \
-        .join(cat, "offer_key", "left") \
-        .withColumn("end_h", (F.col("time") + F.col("duration") * F.lit(24)).cast("long")) \
-        .drop("duration")
-    out = rows.groupBy("person", "offer_key").applyInPandasWithState(
+    rows = (s.select(F.when(F.col("event") == EVENT_RECEIVED, F.col("event_id")).alias("event_id"),
+                     "person", "event", "time",
+                     payload.offer_key(F.col("value")).alias("offer_key"))
+            .where(F.col("offer_key").isNotNull())
+            .join(cat, "offer_key", "left")
+            .withColumn("end_h", (F.col("time") + F.col("duration") * F.lit(24)).cast("long"))
+            .drop("duration"))
+    out = rows.groupBy("person").applyInPandasWithState(
         funnel_updater(), outputStructType=FUNNEL_SCHEMA, stateStructType=_FUNNEL_STATE,
         outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
     return _changelog_query(out, table, checkpoint)
