@@ -1,0 +1,24 @@
+"""Broadcast of small dimensions, behind a size check.
+
+A dimension such as the offer catalogue has a handful of distinct join keys;
+joining it by a shuffle would send every event with the same key to one task.
+It is broadcast instead, but only after counting (at most ``max_rows + 1``
+rows of) its raw source table, so the size bound is checked, not assumed.
+Larger sides are returned unhinted and adaptive execution decides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_MAX_ROWS = 100_000
+
+
+def broadcast_dimension(derived: DataFrame, source: DataFrame | None = None,
+                        max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """Hint ``derived`` for broadcast when ``source`` (default ``derived``), which
+    has at least as many rows, holds at most ``max_rows`` rows."""
+    probe = derived if source is None else source
+    small = probe.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(derived) if small else derived

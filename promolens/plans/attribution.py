@@ -23,6 +23,7 @@ from promolens import DEFAULT_AS_OF
 from promolens.functions import payload
 from promolens.functions.bins import encode
 from promolens.functions.vocab import CHANNELS, EVENT_COMPLETED, EVENT_VIEWED, OFFER_TYPES
+from promolens.operators.joins import broadcast_dimension
 from promolens.plans.cleaning import CLEAN_PROFILES_SQL, clean_profiles
 from promolens.plans.events import hourly_purchases, receipts_raw, responses
 
@@ -31,9 +32,9 @@ SEGMENT = ["gender", "age_group", "income_range"]
 
 
 def _catalogue(offers: DataFrame) -> DataFrame:
-    return offers.select(
+    return broadcast_dimension(offers.select(
         F.col("id").alias("offer_key"), "offer_type", "difficulty", "reward", "duration",
-        "channels")
+        "channels"))
 
 
 def receipt_windows(events: DataFrame, offers: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from promolens.functions.vocab import (
     OFFER_TYPES, TENURE_EDGES,
 )
 from promolens.operators.encoding import dense_sorted_codes, min_max_scale
+from promolens.operators.joins import broadcast_dimension
 from promolens.plans.events import events_of
 
 CLEAN_OFFER_COLUMNS = ["offer_id", "offer_key", "offer_type", "difficulty", "offer_reward",
@@ -102,7 +103,7 @@ def clean_events(events: DataFrame, offers: DataFrame, profiles: DataFrame) -> D
     """Offer views (2) and completions (1) with flattened payload, offer and customer codes."""
     offer_codes = clean_offers(offers).select("offer_key", "offer_id")
     flat = _flattened_responses(events)
-    with_offer = flat.join(offer_codes, "offer_key", "left")
+    with_offer = flat.join(broadcast_dimension(offer_codes, offers), "offer_key", "left")
     return with_offer.join(customer_codes(profiles), "person", "left").select(
         "event_id", "person", "customer_id", "event", "time_h", "offer_key", "offer_id",
         "amount", "reward")
@@ -123,7 +124,7 @@ def build_fact(offers: DataFrame, profiles: DataFrame, events: DataFrame,
         F.col("age_group").isNotNull() & F.col("income_range").isNotNull()
         & F.col("member_type").isNotNull())
     flat = _flattened_responses(events)
-    fact = (flat.join(offers_c, "offer_key")
+    fact = (flat.join(broadcast_dimension(offers_c, offers), "offer_key")
             .join(people, "person"))
     return fact.select(*FACT_COLUMNS).dropna(how="any")
 

@@ -17,6 +17,7 @@ from promolens.functions.scalars import truncate_to_int
 from promolens.functions.vocab import (
     AGE_EDGES, AGE_UNKNOWN, EVENT_COMPLETED, EVENT_LABELS, EVENT_VIEWED, GENDERS, INCOME_EDGES,
 )
+from promolens.operators.joins import broadcast_dimension
 from promolens.plans.events import events_of, purchases
 
 CLEAN_GENDERS = [g for _, g in GENDERS]
@@ -121,7 +122,7 @@ def approx_distinct_viewers(events: DataFrame, offers: DataFrame, rsd: float = 0
     """Views per catalogue offer, with a HyperLogLog++ estimate of distinct viewers."""
     views = events_of(events, [EVENT_VIEWED], "person",
                       payload.offer_key(F.col("value")).alias("offer_key"))
-    cat = offers.select(F.col("id").alias("offer_key"))
+    cat = broadcast_dimension(offers.select(F.col("id").alias("offer_key")))
     return views.join(cat, "offer_key").groupBy("offer_key").agg(
         F.count(F.lit(1)).alias("n_views"),
         F.approx_count_distinct("person", rsd).alias("approx_viewers"))
