@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm import (
-    decontaminate, licenses, line_dedup, mixture, packing, quality_model, quality_rules, simhash, toxicity,
+    decontaminate, licenses, line_dedup, mixture, packing, quality_model, quality_rules, simhash,
+    suffix_dedup, toxicity,
 )
 from promolens.llm.common import read_table
 from promolens.llm.labels import held_out
@@ -79,3 +80,11 @@ def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def substring_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that also stand elsewhere."""
+    found = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

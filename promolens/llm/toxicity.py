@@ -1,10 +1,12 @@
 """Toxicity: a convolutional text classifier over hashed word embeddings.
 
-A text's words are hashed to rows of an embedding table. Filters one, two and three
+A word is the sum of two rows of an embedding table, one picked by the hash of the whole
+word and one by that of its first letters, so that inflected forms are known by their
+stem. Filters one, two and three
 words wide slide over them, the largest answer of each filter is kept, and a logistic
 layer turns these into a score from 0 to 1. Embeddings and filters are trained in
 numpy on a bounded sample of labelled texts. For scoring, each filter's answer to each
-table row is worked out beforehand, so a filter costs one lookup per word.
+table row is worked out beforehand, so a filter only adds up looked-up numbers.
 
 The score never depends on language. Beside it stands a verdict whose threshold is
 calibrated by language on the sample, so that each language has the same rate of false
@@ -28,14 +30,16 @@ from promolens.llm.common import stored
 from promolens.llm.labels import training_labels
 from promolens.llm.words import chunks, hashed_words
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 15  # half of the rows for words, half for stems
+STEM_BYTES = 4
 PAD = BUCKETS
 DIMENSIONS, FILTERS, WIDTHS = 12, 6, (1, 2, 3)
 SAMPLE_PER_CLASS = 3000
 SAMPLE_CHARS = 100_000
-EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.02, 1e-4
+STEPS, BATCH, RATE, DECAY = 300, 64, 0.02, 1e-4
 FALSE_ALARMS = 0.002
 MIN_CALIBRATION = 200
+DAMPING = 1e-3  # keeps words seen once from moving far
 
 
 class Model(NamedTuple):
@@ -47,26 +51,28 @@ class Model(NamedTuple):
 
 
 def padded_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows of all words with padding after each text, and where the texts begin."""
-    hashes, counts = hashed_words(texts)
+    """Table rows (word, stem) of all words with padding after each text, and where the texts begin."""
+    hashes, counts, stems = hashed_words(texts, STEM_BYTES)
     gap = max(WIDTHS)
     starts = np.cumsum(counts + gap) - (counts + gap)
-    ids = np.full(int((counts + gap).sum()), PAD, np.int64)
-    ids[np.arange(len(hashes)) + np.repeat(np.arange(len(counts)) * gap, counts)] = hashes >> np.uint64(49)
+    ids = np.full((int((counts + gap).sum()), 2), PAD, np.uint16)
+    at = np.arange(len(hashes)) + np.repeat(np.arange(len(counts)) * gap, counts)
+    ids[at, 0] = hashes >> np.uint64(50)
+    ids[at, 1] = (stems >> np.uint64(50)) + np.uint64(BUCKETS // 2)
     return ids, starts
 
 
 def _responses(answers: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Every filter's answer at every word: the sum of its offsets' lookups."""
-    out, column = [], 0
-    for width in WIDTHS:
-        total = None
+    words = answers.take(ids[:, 0], axis=0)
+    words += answers.take(ids[:, 1], axis=0)
+    out, column = np.zeros((len(ids), FILTERS * len(WIDTHS)), np.float32), 0
+    for k, width in enumerate(WIDTHS):
+        own = out[:, k * FILTERS:(k + 1) * FILTERS]
         for offset in range(width):
-            part = answers[:, column:column + FILTERS].take(np.r_[ids[offset:], np.full(offset, PAD)], axis=0)
-            total = part if total is None else total + part
+            own[:len(ids) - offset] += words[offset:, column:column + FILTERS]
             column += FILTERS
-        out.append(total)
-    return np.concatenate(out, axis=1)
+    return out
 
 
 def _sigmoid(x):
@@ -84,47 +90,48 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Model:
     maximum get a gradient, as max pooling has it."""
     rng = np.random.default_rng(seed)
     columns = FILTERS * sum(WIDTHS)
-    p = {"e": rng.normal(0, 0.3, (BUCKETS + 1, DIMENSIONS)), "f": rng.normal(0, 0.3, (DIMENSIONS, columns)),
+    p = {"e": rng.normal(0, 0.05, (BUCKETS + 1, DIMENSIONS)), "f": rng.normal(0, 0.3, (DIMENSIONS, columns)),
          "b": np.zeros(FILTERS * len(WIDTHS)), "w": rng.normal(0, 0.3, FILTERS * len(WIDTHS)), "c": np.zeros(1)}
     p = {k: v.astype(np.float32) for k, v in p.items()}
     p["e"][PAD] = 0
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     # Each class weighs the same, whatever its share.
     weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
-    step = 0
-    for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(len(texts)), -(-len(texts) // BATCH)):
-            ids = np.concatenate([texts[i] for i in batch])
-            starts = np.cumsum([0, *(len(texts[i]) for i in batch[:-1])])
-            responses = _responses(p["e"] @ p["f"], ids)
-            top = np.maximum.reduceat(responses, starts, axis=0)
-            text = np.repeat(np.arange(len(batch)), np.diff(np.r_[starts, len(ids)]))
-            hidden = np.maximum(top + p["b"], 0)
-            error = (_sigmoid(hidden @ p["w"] + p["c"]) - labels[batch]) * weight[batch] / len(batch)
-            back = np.outer(error, p["w"]) * (hidden > 0)
-            grad = {"w": hidden.T @ error, "c": error.sum(keepdims=True), "b": back.sum(0),
-                    "e": np.zeros_like(p["e"]), "f": np.zeros_like(p["f"])}
-            ends = np.r_[ids, np.full(max(WIDTHS), PAD)]
-            column = 0
-            for k, width in enumerate(WIDTHS):
-                for j in range(FILTERS):
-                    unit = k * FILTERS + j
-                    at = np.flatnonzero(responses[:, unit] == top[text, unit])
-                    at = at[np.unique(text[at], return_index=True)[1]]
-                    for offset in range(width):
-                        c = column + offset * FILTERS + j
-                        words = ends[at + offset]
-                        grad["f"][:, c] += back[:, unit] @ p["e"][words]
-                        np.add.at(grad["e"], words, np.outer(back[:, unit], p["f"][:, c]))
-                column += width * FILTERS
-            grad["e"][PAD] = 0
-            step += 1
-            for k in p:
-                g = grad[k] + DECAY * p[k]
-                first[k] = 0.9 * first[k] + 0.1 * g
-                second[k] = 0.99 * second[k] + 0.01 * g * g
-                p[k] -= RATE * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
-            p["e"][PAD] = 0
+    column = np.concatenate([np.arange(FILTERS) + FILTERS * sum(WIDTHS[:k]) for k in range(len(WIDTHS))])
+    width = np.repeat(WIDTHS, FILTERS)
+    queue = np.zeros(0, np.int64)
+    for step in range(1, STEPS + 1):
+        if len(queue) < BATCH:
+            queue = np.r_[queue, rng.permutation(len(texts))]
+        batch, queue = queue[:BATCH], queue[BATCH:]
+        ids = np.concatenate([texts[i] for i in batch])
+        starts = np.cumsum([0, *(len(texts[i]) for i in batch[:-1])])
+        responses = _responses(p["e"] @ p["f"], ids)
+        top = np.maximum.reduceat(responses, starts, axis=0)
+        hidden = np.maximum(top + p["b"], 0)
+        error = (_sigmoid(hidden @ p["w"] + p["c"]) - labels[batch]) * weight[batch] / len(batch)
+        back = np.outer(error, p["w"]) * (hidden > 0)
+        grad = {"w": hidden.T @ error, "c": error.sum(keepdims=True), "b": back.sum(0),
+                "e": np.zeros_like(p["e"]), "f": np.zeros_like(p["f"])}
+        lengths = np.diff(np.r_[starts, len(ids)])
+        at, unit = np.nonzero(responses == np.repeat(top, lengths, axis=0))
+        text = np.repeat(np.arange(len(batch)), lengths)[at]
+        one = np.unique(text * len(width) + unit, return_index=True)[1]  # of equal maxima the first
+        at, unit, text = at[one], unit[one], text[one]
+        ends = np.concatenate([ids, np.full((max(WIDTHS), 2), PAD, ids.dtype)])
+        for offset in range(max(WIDTHS)):
+            use = width[unit] > offset
+            c, g = column[unit[use]] + offset * FILTERS, back[text[use], unit[use]]
+            for rows in ends[at[use] + offset].T:
+                np.add.at(grad["f"].T, c, g[:, None] * p["e"][rows])
+                np.add.at(grad["e"], rows, g[:, None] * p["f"].T[c])
+        grad["e"][PAD] = 0
+        for k in p:
+            g = grad[k] + DECAY * p[k]
+            first[k] += 0.1 * (g - first[k])
+            second[k] += 0.01 * (g * g - second[k])
+            p[k] -= RATE * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + DAMPING)
+        p["e"][PAD] = 0
     return Model((p["e"] @ p["f"]).astype(np.float32), p["b"], p["w"], float(p["c"][0]), {})
 
 
@@ -150,15 +157,14 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
 
     def encode(batches):
         for batch in batches:
-            rows = [padded_ids([(t or "").encode("utf-8", "replace")])[0].astype(np.uint16 if BUCKETS < 65535 else np.int32)
-                    for t in batch["text"]]
+            rows = [padded_ids([(t or "").encode("utf-8", "replace")])[0] for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "lang": batch["lang"],
                                 "ids": [r.tobytes() for r in rows]})
 
     texts = docs.select("doc_id", "text", "lang").where(F.length("text") <= SAMPLE_CHARS).join(sample, "doc_id")
     rows = texts.mapInPandas(encode, "doc_id long, label int, lang string, ids binary").toPandas()
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
-    ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in rows["ids"]]
+    ids = [np.frombuffer(x, np.uint16).reshape(-1, 2) for x in rows["ids"]]
     y = rows["label"].to_numpy(np.float64)
     if len(set(y)) < 2:
         share = float(y.mean()) if len(y) else 0.0

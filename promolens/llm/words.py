@@ -25,8 +25,11 @@ def chunks(texts: Sequence[str | None], limit: int = CHUNK_BYTES) -> Iterator[li
         yield group
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs of letters and digits, A-Z lower-cased), and how many each text has."""
+def hashed_words(texts: list[bytes], stem: int = 0) -> tuple[np.ndarray, ...]:
+    """Hashes of all words (runs of letters and digits, A-Z lower-cased), and how many each text has.
+
+    With ``stem``, hashes of the words' first ``stem`` bytes follow.
+    """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     inside = _LETTER[data]
     edges = np.flatnonzero(np.diff(np.r_[False, inside].view(np.int8)))
@@ -34,10 +37,16 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends_of_texts = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.r_[0, np.searchsorted(starts, ends_of_texts)])
     if not len(starts):
-        return np.zeros(0, np.uint64), counts
+        return (np.zeros(0, np.uint64), counts) + ((np.zeros(0, np.uint64),) if stem else ())
     lengths = ends - starts
     letters = np.flatnonzero(inside)
     first = np.cumsum(lengths) - lengths
     within = np.arange(len(letters)) - np.repeat(first, lengths)
-    sums = np.add.reduceat(_FOLD[data[letters]] * _POWERS[within & 63], first)
-    return (sums ^ (sums >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9), counts
+    values = _FOLD[data[letters]] * _POWERS[within & 63]
+    if not stem:
+        return _mixed(np.add.reduceat(values, first)), counts
+    return _mixed(np.add.reduceat(values, first)), counts, _mixed(np.add.reduceat(np.where(within < stem, values, np.uint64(0)), first))
+
+
+def _mixed(sums: np.ndarray) -> np.ndarray:
+    return (sums ^ (sums >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
