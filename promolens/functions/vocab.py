@@ -40,5 +40,5 @@ MEMBER_TYPES = [(1, "new"), (2, "regular"), (3, "loyal")]
 AGE_UNKNOWN = 118
 
 # Start of the offer test; event ``time`` counts whole hours from here.
-TEST_START = "2019-09-02 00:00:00"
+TEST_START = "2019-09-02 00:00:00+00:00"
 TEST_HOURS = 720

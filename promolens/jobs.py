@@ -45,8 +45,13 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(i.offer_events, i.offers, i.profiles)
 
 
-def build_fact(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _fact(spark, data_dir, as_of)
+def build_fact(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+               out: str | None = None) -> DataFrame:
+    """Write the fact table to ``out`` (a new folder by default) and return the stored table."""
+    fact = _fact(spark, data_dir, as_of)
+    out = out or run_dir(spark, "build_fact")
+    fact.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(fact.schema).parquet(out)
 
 
 # -- reports ----------------------------------------------------------------

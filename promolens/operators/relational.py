@@ -1,58 +1,9 @@
-"""Projection, filter, sort and preview operators."""
+"""Sort and preview operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-
-def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def reorder_columns(df: DataFrame, cols: list[str],
-                    missing_type: T.DataType = T.StringType()) -> DataFrame:
-    """Columns in the given order; a name the frame lacks becomes a typed null column."""
-    present = set(df.columns)
-    return df.select(*[F.col(c) if c in present else F.lit(None).cast(missing_type).alias(c)
-                       for c in cols])
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename; names the frame lacks are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def add_constants(df: DataFrame, values: dict) -> DataFrame:
-    return df.withColumns({name: F.lit(v) for name, v in values.items()})
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == F.lit(value))
-
-
-def exclude_values(df: DataFrame, col: str, values: list) -> DataFrame:
-    """Drop rows whose value is listed; rows with a null value are kept."""
-    return df.where(~F.coalesce(F.col(col).isin(values), F.lit(False)))
-
-
-def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or NaN) in any of ``cols`` (all columns by default)."""
-    return df.dropna(how="any", subset=cols)
-
-
-def sort_rows(df: DataFrame, by: list[str], ascending: list[bool]) -> DataFrame:
-    """Full sort with nulls last in either direction."""
-    order: list[Column] = []
-    for c, asc in zip(by, ascending):
-        order.append(F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last())
-    return df.orderBy(*order)
 
 
 def numbered_sort(df: DataFrame, order: list[Column], buckets: list[tuple[Column, bool]],
@@ -76,9 +27,11 @@ def numbered_sort(df: DataFrame, order: list[Column], buckets: list[tuple[Column
         F.lit(0)).alias("_offset"))
     numbered = keyed.withColumn("_rank", F.row_number().over(
         Window.partitionBy(*names).orderBy(*order)))
-    out = numbered.join(offsets, names, "left")
+    # Null buckets (a missing sort value) match too, so every row gets its position.
+    offsets = offsets.withColumnsRenamed({n: f"{n}_at" for n in names})
+    out = numbered.join(offsets, [F.col(n).eqNullSafe(F.col(f"{n}_at")) for n in names])
     return (out.withColumn(position, (F.col("_offset") + F.col("_rank")).cast("long"))
-            .drop(*names, "_offset", "_rank"))
+            .drop(*names, *[f"{n}_at" for n in names], "_offset", "_rank").orderBy(position))
 
 
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None,

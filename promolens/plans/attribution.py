@@ -23,7 +23,6 @@ from promolens import DEFAULT_AS_OF
 from promolens.functions import payload
 from promolens.functions.bins import encode
 from promolens.functions.vocab import CHANNELS, EVENT_COMPLETED, EVENT_VIEWED, OFFER_TYPES
-from promolens.operators.joins import broadcast_dimension
 from promolens.plans.cleaning import CLEAN_PROFILES_SQL, clean_profiles
 from promolens.plans.events import hourly_purchases, receipts_raw, responses
 
@@ -32,9 +31,9 @@ SEGMENT = ["gender", "age_group", "income_range"]
 
 
 def _catalogue(offers: DataFrame) -> DataFrame:
-    return broadcast_dimension(offers.select(
+    return offers.select(
         F.col("id").alias("offer_key"), "offer_type", "difficulty", "reward", "duration",
-        "channels"))
+        "channels")
 
 
 def receipt_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
@@ -273,8 +272,10 @@ def informational_influence(events: DataFrame, offers: DataFrame) -> DataFrame:
         F.count_if(F.col("viewed")).alias("n_viewed"),
         F.count_if(F.col("amount").isNotNull()).alias("n_buying"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(payload.MONEY).alias("amount"))
-    return info_keys.join(agg, "offer_key").select(
-        "offer_key", "n_receipts", "n_viewed", "n_buying", "amount")
+    counts = ["n_receipts", "n_viewed", "n_buying"]
+    return info_keys.join(agg, "offer_key", "left").select(
+        "offer_key", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("amount", F.lit(0)).cast(payload.MONEY).alias("amount"))
 
 
 def channel_response_rates(events: DataFrame, offers: DataFrame) -> DataFrame:

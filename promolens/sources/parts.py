@@ -26,7 +26,9 @@ def read_parts(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())])
     try:
         return spark.read.schema(full).parquet(table)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

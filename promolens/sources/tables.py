@@ -21,8 +21,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table with its declared schema; a column that is not stored raises."""
+    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,6 @@ from promolens.plans import ingest
 from promolens.sources import OFFER_EVENTS_SCHEMA, TRANSCRIPT_LINES_SCHEMA, parts
 from promolens.streaming.sinks import latest, run_available, write_batch
 
-# How far back in logged_at a copy of an event is still recognised. The log
-# spans a 30-day test plus up to ten days of late delivery, so this keeps the
-# de-duplication exact while letting Spark drop state for older events.
-DEDUP_HORIZON = "45 days"
 LATE_AFTER_HOURS = 24
 
 
@@ -42,8 +38,12 @@ def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def _dedup(stream: DataFrame) -> DataFrame:
-    """Each event_id once across batches, with state bounded by a logged_at watermark."""
-    return stream.withWatermark("logged_at", DEDUP_HORIZON).dropDuplicates(["event_id", "logged_at"])
+    """Each event_id once across batches, however late it is logged.
+
+    Without a watermark no row is too late; the state holds every event_id, on the
+    executors' disks when the session uses the RocksDB state store.
+    """
+    return stream.dropDuplicates(["event_id"])
 
 
 # -- accepted log -----------------------------------------------------------------
