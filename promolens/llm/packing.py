@@ -19,6 +19,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame
 
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 1 << 21
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 # The split pattern that belongs to the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as the pattern above understands it.
@@ -38,6 +40,20 @@ SCHEMA = ("input_ids array<int>, cu_seqlens array<int>, position_resets array<in
           "doc_ids array<bigint>, piece_starts array<bigint>, n_tokens int")
 
 
+class _Words(dict):
+    """Token ids of words as bytes, worked out when a word is first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.encode(word)).tobytes()
+        if len(self) < CACHED_WORDS:  # frequent words come early, so a full cache stays as it is
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Byte-pair encoding with a bounded cache of words.
 
@@ -50,16 +66,16 @@ class Encoder:
         table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.separator = max(table.values()) + 1
-        self.known: dict[str, bytes] = {}
+        self.known = _Words(self.encoding.encode_ordinary)
 
     def encode(self, text: str) -> np.ndarray:
-        chunks = _CHUNKS.findall(text)
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for word in set(chunks).difference(known):
-            known[word] = np.array(self.encoding.encode_ordinary(word), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, _CHUNKS.findall(text))), np.int32)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(ranks: bytes) -> Encoder:
+    """One encoder for each Python worker, so that its words stay known from task to task."""
+    return Encoder(ranks)
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -147,11 +163,11 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_
     document each segment comes from and at which of its tokens it begins.
     """
     def pack(batches):
-        encoder, ids, tokens, held = Encoder(vocabulary), [], [], 0
+        encoder, ids, tokens, held = shared_encoder(vocabulary), [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids.append(doc_id)
-                tokens.append(np.append(encoder.encode(text.as_py() or ""), np.int32(encoder.separator)))
+                tokens.append(np.append(encoder.encode(text or ""), np.int32(encoder.separator)))
                 held += len(tokens[-1])
                 if held >= window_tokens:
                     yield _pack_window(ids, tokens, capacity)
