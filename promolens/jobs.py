@@ -118,6 +118,7 @@ window_spend = _attr("window_spend")
 informational_influence = _attr("informational_influence")
 channel_response_rates = _attr("channel_response_rates")
 offer_resend_overlaps = _attr("offer_resend_overlaps")
+offer_conversion_latency = _attr("offer_conversion_latency")
 uninfluenced_rewards = _attr("uninfluenced_rewards")
 customer_response_profile = _attr("customer_response_profile")
 baseline_spend = _attr_seg("baseline_spend")

@@ -297,6 +297,32 @@ def channel_response_rates(events: DataFrame, offers: DataFrame) -> DataFrame:
                       F.try_divide(F.col("n_viewed").cast("double"), F.col("n_receipts")).alias("view_rate"))
 
 
+def offer_conversion_latency(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """How fast each catalogue offer works: hours to the first view and from view to completion.
+
+    Medians come from counts per whole hour, of which a window has few, so no
+    task holds an offer's receipts. Completions that no view came before have no latency.
+    """
+    funnel = funnel_with_offer(events, offers).select(
+        "offer_key", "viewed", "influenced", F.when(F.col("viewed"), F.col("view_h") - F.col("start_h")).alias("to_view"),
+        F.when(F.col("influenced"), F.col("complete_h") - F.col("view_h")).alias("to_completion"))
+    hours = funnel.groupBy("offer_key", "to_view", "to_completion").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("viewed").alias("viewed"), F.count_if("influenced").alias("influenced"))
+
+    def mean(c: str) -> Column:
+        return F.try_divide(F.sum(F.col(c) * F.col("n")).cast("double"), F.sum(F.when(F.col(c).isNotNull(), F.col("n"))))
+
+    per = hours.groupBy("offer_key").agg(
+        F.sum("n").alias("n_receipts"), F.sum("viewed").alias("n_viewed"), F.sum("influenced").alias("n_influenced"),
+        mean("to_view").alias("mean_hours_to_view"), F.percentile("to_view", F.lit(0.5), F.col("n")).alias("median_hours_to_view"),
+        mean("to_completion").alias("mean_hours_view_to_completion"),
+        F.percentile("to_completion", F.lit(0.5), F.col("n")).alias("median_hours_view_to_completion"))
+    counts = ["n_receipts", "n_viewed", "n_influenced"]
+    return offers.select(F.col("id").alias("offer_key"), "offer_type").join(per, "offer_key", "left").select(
+        "offer_key", "offer_type", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        "mean_hours_to_view", "median_hours_to_view", "mean_hours_view_to_completion", "median_hours_view_to_completion")
+
+
 def offer_resend_overlaps(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Per offer: receipts, customers, resends and resends while the previous copy was valid."""
     windows = receipt_windows(events, offers)

@@ -26,6 +26,18 @@ def test_informational_offer_that_was_never_sent_has_zeros(spark):
     assert rows == {"sent": (1, 1, 0), "unsent": (0, 0, 0)}
 
 
+def test_latency_counts_whole_hours_and_skips_completions_without_a_view(spark):
+    offers = spark.createDataFrame([("sent", "bogo", 5, 5, 3.0, []), ("unsent", "bogo", 5, 5, 3.0, [])], OFFERS_SCHEMA)
+    events = []
+    for i, (viewed, completed) in enumerate([(2, 10), (4, 5), (None, 6), (9, 9)]):
+        for k, (event, hour) in enumerate([("received", 0), ("viewed", viewed), ("completed", completed)]):
+            if hour is not None:
+                events.append(_event(10 * i + k, f"offer {event}", hour, person=f"p{i}"))
+    found = {r.offer_key: r[2:] for r in attribution.offer_conversion_latency(
+        spark.createDataFrame(events, OFFER_EVENTS_SCHEMA), offers).collect()}
+    assert found == {"sent": (4, 3, 3, 5.0, 4.0, 3.0, 1.0), "unsent": (0, 0, 0, None, None, None, None)}
+
+
 def test_oldest_profiles_come_sorted_with_missing_ages_last(spark):
     ages = [("b", None), ("c", 40), ("a", None), ("d", 90)]
     profiles = spark.createDataFrame([(i, a, "F", 1.0, 20180101) for i, a in ages], PROFILES_SCHEMA)
