@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens import DEFAULT_AS_OF
 from promolens.ml import compare, features, knn, models, spend_model
-from promolens.plans import attribution, audits, cleaning, ingest, reports, spend
+from promolens.plans import attribution, audits, campaigns, cleaning, ingest, reports, spend
 from promolens.session import run_dir
 from promolens.streaming import jobs as streams
 from promolens.sources import parts
@@ -127,6 +127,33 @@ recommend_offer = _attr_seg("recommend_offer")
 incremental_spend_by_segment = _attr_seg("incremental_spend_by_segment")
 
 
+# -- what offers earn ---------------------------------------------------------
+
+def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return campaigns.attribute_purchases(i.offer_events, i.offers)
+
+
+def completion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return campaigns.completion_audit(i.offer_events, i.offers)
+
+
+def segment_offer_lift(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return campaigns.segment_offer_lift(i.offer_events, i.offers, i.profiles, as_of)
+
+
+def offer_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return campaigns.offer_holdout_lift(i.offer_events, i.offers, i.profiles)
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return campaigns.backtest_recommendations(i.offer_events, i.offers, i.profiles, as_of)
+
+
 # -- audits -----------------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -350,6 +377,21 @@ def merge_transcript_feed(spark: SparkSession, data_dir: str, out: str | None =
     return ingest.read_merged(spark, table)
 
 
+def campaign_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                    out: str | None = None) -> DataFrame:
+    """From raw deliveries to the answers: ingest, merge the later feed, store the facts once, report.
+
+    Every step writes below ``out``; running it again on the same deliveries gives the same tables.
+    """
+    out = out or run_dir(spark, "campaign_report")
+    offers = ingest_offers(spark, data_dir, f"{out}/offers")
+    profiles = ingest_profiles(spark, data_dir, f"{out}/profiles")
+    log = merge_transcript_feed(spark, data_dir, f"{out}/log")
+    fact = cleaning.build_fact(offers, ingest.as_delivered_profiles(profiles), ingest.as_delivered_events(log), as_of)
+    fact.write.mode("overwrite").parquet(f"{out}/fact")
+    return campaigns.campaign_report(spark.read.schema(fact.schema).parquet(f"{out}/fact"))
+
+
 # -- streaming ----------------------------------------------------------------
 # Each job streams the table's files from the data folder, runs until every
 # available file is processed, and returns the sink's current table.

@@ -173,7 +173,7 @@ def baseline_purchases(events: DataFrame, offers: DataFrame) -> DataFrame:
     return hourly.join(covered, ["person", "time"], "left_anti")
 
 
-def _segments(profiles: DataFrame, as_of: str) -> DataFrame:
+def segments(profiles: DataFrame, as_of: str) -> DataFrame:
     return clean_profiles(profiles, as_of).select("person", *SEGMENT, "member_type")
 
 
@@ -183,7 +183,7 @@ def baseline_spend(events: DataFrame, offers: DataFrame, profiles: DataFrame,
 
     Customers without a clean profile form one group whose segment is all null.
     """
-    base = baseline_purchases(events, offers).join(_segments(profiles, as_of), "person", "left")
+    base = baseline_purchases(events, offers).join(segments(profiles, as_of), "person", "left")
     return (base.groupBy(*SEGMENT)
             .agg(F.sum("n_purchases").cast("long").alias("n_purchases"),
                  F.sum("amount").cast(payload.MONEY).alias("total_amount"),
@@ -207,7 +207,7 @@ def segment_response_rates(events: DataFrame, offers: DataFrame, profiles: DataF
     """View, completion and influence rates by segment and offer type code."""
     funnel = funnel_with_offer(events, offers).withColumn(
         "offer_type", encode(F.col("offer_type"), OFFER_TYPES).cast("int"))
-    seg = funnel.join(_segments(profiles, as_of), "person")
+    seg = funnel.join(segments(profiles, as_of), "person")
     return _rates(seg, [*SEGMENT, "offer_type"])
 
 
@@ -220,7 +220,7 @@ def recommend_offer(events: DataFrame, offers: DataFrame, profiles: DataFrame,
     per offer; they are joined to the customers by a checked broadcast, with
     null-safe equality so null bins match null bins.
     """
-    people = _segments(profiles, as_of)
+    people = segments(profiles, as_of)
     funnel = funnel_with_offer(events, offers).select("person", "offer_key", "influenced")
     rec = funnel.join(people, "person")
     by_seg = (rec.groupBy(*SEGMENT, "offer_key")
@@ -245,7 +245,8 @@ def recommend_offer(events: DataFrame, offers: DataFrame, profiles: DataFrame,
     for c in SEGMENT:
         term = F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}"))
         cond = term if cond is None else cond & term
-    joined = p.join(s, cond, "left").crossJoin(F.broadcast(best_all))
+    # An outer join keeps every customer when there are no receipts to learn from.
+    joined = p.join(s, cond, "left").join(F.broadcast(best_all), F.lit(True), "left")
     seg_hit = F.col("s.offer_key").isNotNull()
     return joined.select(
         F.col("p.person").alias("person"),
@@ -361,10 +362,10 @@ def customer_response_profile(events: DataFrame, offers: DataFrame) -> DataFrame
 
 
 def incremental_spend_by_segment(events: DataFrame, offers: DataFrame, profiles: DataFrame,
-                                 as_of: str = DEFAULT_AS_OF, test_hours: int = 720) -> DataFrame:
+                                 as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Extra spend offers cause, per segment.
 
-    For each customer the test's hours split into *influenced* hours (inside
+    For each customer the log's hours split into *influenced* hours (inside
     some influence interval) and *baseline* hours. Per segment the spend rate
     per customer-hour is measured in both, and ``incremental_amount`` is
     ``(influenced rate - baseline rate) x influenced hours``: the spend the
@@ -372,23 +373,27 @@ def incremental_spend_by_segment(events: DataFrame, offers: DataFrame, profiles:
     Customers without a clean profile form the all-null segment.
     """
     funnel = funnel_with_offer(events, offers)
+    log = F.broadcast(events.agg((F.max("time") + 1).alias("log_hours")))
     intervals = influence_intervals(funnel)
-    covered = (intervals.select("person", F.explode(F.sequence(
-        F.greatest(F.col("lo"), F.lit(0)), F.least(F.col("hi"), F.lit(test_hours - 1)))).alias("time"))
-        .distinct())
-    hours = covered.groupBy("person").agg(F.count(F.lit(1)).alias("influenced_hours"))
+    # Overlapping intervals count once: each adds the hours after all that began before it.
+    starts = intervals.groupBy("person", "lo").agg(F.max("hi").alias("hi")).crossJoin(log).withColumn(
+        "hi", F.least("hi", F.col("log_hours") - 1))
+    reached = F.max("hi").over(Window.partitionBy("person").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1))
+    hours = starts.withColumn("added", F.col("hi") - F.greatest("lo", reached + 1) + 1).groupBy("person").agg(
+        F.sum(F.greatest("added", F.lit(0))).alias("influenced_hours"))
     hourly = hourly_purchases(events)
-    tagged = hourly.join(covered.withColumn("_in", F.lit(True)), ["person", "time"], "left")
+    covered = purchases_in_intervals(intervals, hourly).select("person", "time", F.lit(True).alias("_in")).distinct()
+    tagged = hourly.join(covered, ["person", "time"], "left")
     spend = tagged.groupBy("person").agg(
         F.sum(F.when(F.col("_in"), F.col("amount"))).alias("influenced_amount"),
         F.sum(F.when(F.col("_in").isNull(), F.col("amount"))).alias("baseline_amount"))
     people = (funnel.select("person").union(hourly.select("person")).distinct()
               .join(hours, "person", "left").join(spend, "person", "left")
-              .join(_segments(profiles, as_of), "person", "left"))
+              .join(segments(profiles, as_of), "person", "left").crossJoin(log))
     per_person = people.select(
         *SEGMENT, "person",
         F.coalesce(F.col("influenced_hours"), F.lit(0)).alias("influenced_hours"),
-        (F.lit(test_hours) - F.coalesce(F.col("influenced_hours"), F.lit(0))).alias("baseline_hours"),
+        (F.col("log_hours") - F.coalesce(F.col("influenced_hours"), F.lit(0))).alias("baseline_hours"),
         F.coalesce(F.col("influenced_amount"), F.lit(0)).cast("double").alias("influenced_amount"),
         F.coalesce(F.col("baseline_amount"), F.lit(0)).cast("double").alias("baseline_amount"))
     agg = per_person.groupBy(*SEGMENT).agg(
@@ -412,12 +417,12 @@ def incremental_spend_by_segment(events: DataFrame, offers: DataFrame, profiles:
 
 _OFFER_KEY_SQL = "coalesce(value['offer_id'], value['offer id'])"
 
-_PURCHASES_SQL = """
+PURCHASES_SQL = """
 SELECT DISTINCT event_id, person, time, try_cast(value['amount'] AS DECIMAL(18,2)) AS amount
 FROM offer_events WHERE event = 'transaction'
 """
 
-_WINDOWS_CORE_SQL = f"""
+WINDOWS_CORE_SQL = f"""
 SELECT r.event_id AS receipt_id, r.person, r.offer_key, o.offer_type, r.time AS start_h,
   CAST(trunc(r.time + o.duration * 24) AS BIGINT) AS end_h,
   lead(r.time) OVER (PARTITION BY r.person, r.offer_key ORDER BY r.time, r.event_id) AS next_receipt_h,
@@ -432,11 +437,11 @@ JOIN offers o ON o.id = r.offer_key
 
 OFFER_WINDOWS_SQL = f"""
 SELECT receipt_id, person, offer_key, offer_type, start_h, end_h, next_receipt_h
-FROM ({_WINDOWS_CORE_SQL})
+FROM ({WINDOWS_CORE_SQL})
 """
 
-_FUNNEL_CORE_SQL = f"""
-WITH w AS ({_WINDOWS_CORE_SQL}),
+FUNNEL_CORE_SQL = f"""
+WITH w AS ({WINDOWS_CORE_SQL}),
 e AS (SELECT DISTINCT event_id, person, event, time, {_OFFER_KEY_SQL} AS offer_key
       FROM offer_events WHERE event IN ('offer viewed', 'offer completed')),
 m AS (
@@ -454,12 +459,12 @@ FROM w JOIN m USING (receipt_id)
 
 OFFER_FUNNEL_SQL = f"""
 SELECT receipt_id, person, offer_key, view_h, complete_h, viewed, completed, influenced
-FROM ({_FUNNEL_CORE_SQL})
+FROM ({FUNNEL_CORE_SQL})
 """
 
 WINDOW_SPEND_SQL = f"""
-WITH w AS ({_WINDOWS_CORE_SQL}),
-p AS ({_PURCHASES_SQL}),
+WITH w AS ({WINDOWS_CORE_SQL}),
+p AS ({PURCHASES_SQL}),
 h AS (SELECT w.receipt_id, p.time, sum(p.amount) AS amt, count(*) AS n
       FROM w JOIN p ON p.person = w.person AND p.time BETWEEN w.start_h AND w.end_h
       GROUP BY w.receipt_id, p.time),
@@ -474,10 +479,10 @@ FROM w LEFT JOIN a USING (receipt_id)
 """
 
 BASELINE_ROWS_SQL = f"""
-WITH f AS ({_FUNNEL_CORE_SQL}),
+WITH f AS ({FUNNEL_CORE_SQL}),
 iv AS (SELECT person, view_h AS lo, coalesce(complete_h, end_h) AS hi FROM f
        WHERE viewed AND view_h <= coalesce(complete_h, end_h)),
-p AS ({_PURCHASES_SQL})
+p AS ({PURCHASES_SQL})
 SELECT p.* FROM p
 WHERE NOT EXISTS (SELECT 1 FROM iv WHERE iv.person = p.person AND p.time BETWEEN iv.lo AND iv.hi)
 """
@@ -492,7 +497,7 @@ GROUP BY cp.gender, cp.age_group, cp.income_range
 """
 
 SEGMENT_RESPONSE_RATES_SQL = f"""
-WITH f AS ({_FUNNEL_CORE_SQL}),
+WITH f AS ({FUNNEL_CORE_SQL}),
 cp AS ({CLEAN_PROFILES_SQL})
 SELECT cp.gender, cp.age_group, cp.income_range,
   CASE f.offer_type WHEN 'bogo' THEN 1 WHEN 'discount' THEN 2 WHEN 'informational' THEN 3 END AS offer_type,
@@ -506,7 +511,7 @@ GROUP BY ALL
 """
 
 RECOMMEND_OFFER_SQL = f"""
-WITH f AS ({_FUNNEL_CORE_SQL}),
+WITH f AS ({FUNNEL_CORE_SQL}),
 cp AS ({CLEAN_PROFILES_SQL}),
 r AS (SELECT cp.gender, cp.age_group, cp.income_range, f.offer_key, f.influenced
       FROM f JOIN cp ON cp.person = f.person),
@@ -529,8 +534,8 @@ CROSS JOIN ob
 """
 
 INFORMATIONAL_INFLUENCE_SQL = f"""
-WITH f AS ({_FUNNEL_CORE_SQL}),
-p AS ({_PURCHASES_SQL}),
+WITH f AS ({FUNNEL_CORE_SQL}),
+p AS ({PURCHASES_SQL}),
 b AS (SELECT f.receipt_id, sum(p.amount) AS amount FROM f JOIN p ON p.person = f.person
         AND p.time BETWEEN f.view_h AND f.end_h
       WHERE f.viewed AND f.offer_type = 'informational' GROUP BY f.receipt_id)
@@ -542,7 +547,7 @@ GROUP BY f.offer_key
 """
 
 CHANNEL_RESPONSE_RATES_SQL = f"""
-WITH f AS ({_FUNNEL_CORE_SQL}),
+WITH f AS ({FUNNEL_CORE_SQL}),
 c(channel) AS (VALUES ('web'), ('email'), ('mobile'), ('social')),
 x AS (SELECT c.channel, f.viewed, f.completed, f.influenced FROM f JOIN c
       ON list_contains(f.channels, c.channel))
@@ -559,19 +564,19 @@ OFFER_RESEND_OVERLAPS_SQL = f"""
 SELECT offer_key, count(*) AS n_receipts, count(DISTINCT person) AS n_customers,
   count(*) FILTER (WHERE resent) AS n_resent,
   count(*) FILTER (WHERE resent AND start_h <= prev_end_h) AS n_overlapping
-FROM ({_WINDOWS_CORE_SQL}) GROUP BY offer_key
+FROM ({WINDOWS_CORE_SQL}) GROUP BY offer_key
 """
 
 UNINFLUENCED_REWARDS_SQL = f"""
 SELECT offer_key, count(*) AS n_receipts, count(*) FILTER (WHERE completed) AS n_completed,
   count(*) FILTER (WHERE completed AND NOT influenced) AS n_uninfluenced,
   CAST(count(*) FILTER (WHERE completed AND NOT influenced) * max(reward) AS BIGINT) AS rewards_uninfluenced
-FROM ({_FUNNEL_CORE_SQL}) WHERE offer_type IN ('bogo', 'discount') GROUP BY offer_key
+FROM ({FUNNEL_CORE_SQL}) WHERE offer_type IN ('bogo', 'discount') GROUP BY offer_key
 """
 
 CUSTOMER_RESPONSE_PROFILE_SQL = f"""
-WITH f AS ({_FUNNEL_CORE_SQL}),
-p AS ({_PURCHASES_SQL}),
+WITH f AS ({FUNNEL_CORE_SQL}),
+p AS ({PURCHASES_SQL}),
 s AS (SELECT person, count(*) AS n_purchases, sum(amount) AS total_spend FROM p GROUP BY person)
 SELECT f.person, count(*) AS n_receipts, count(*) FILTER (WHERE viewed) AS n_viewed,
   count(*) FILTER (WHERE completed) AS n_completed, count(*) FILTER (WHERE influenced) AS n_influenced,

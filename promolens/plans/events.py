@@ -55,3 +55,25 @@ def hourly_purchases(events: DataFrame) -> DataFrame:
     return (purchases(events).groupBy("person", "time")
             .agg(F.count(F.lit(1)).alias("n_purchases"),
                  F.sum("amount").cast(payload.MONEY).alias("amount")))
+
+
+def joined_log(events: DataFrame, offers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every event once, whatever its label, beside its offer and its customer as delivered."""
+    value = F.col("value")
+    log = events.select("event_id", "person", "event", "time", payload.offer_key(value).alias("offer_key"),
+                        payload.amount(value).alias("amount"), payload.reward(value).alias("reward")).distinct()
+    catalogue = offers.select(F.col("id").alias("offer_key"), "offer_type", "difficulty",
+                              F.col("reward").alias("offer_reward"), "duration", "channels")
+    people = profiles.withColumnRenamed("id", "person").distinct()
+    return log.join(catalogue, "offer_key", "left").join(people, "person", "left").select(
+        *log.columns, *catalogue.columns[1:], "age", "gender", "income", "became_member_on")
+
+
+JOINED_LOG_SQL = """
+WITH e AS (SELECT DISTINCT event_id, person, event, time, coalesce(value['offer_id'], value['offer id']) AS offer_key,
+             try_cast(value['amount'] AS DECIMAL(18,2)) AS amount,
+             try_cast(trunc(try_cast(value['reward'] AS DOUBLE)) AS INTEGER) AS reward FROM offer_events)
+SELECT e.*, o.offer_type, o.difficulty, o.reward AS offer_reward, o.duration, o.channels,
+  p.age, p.gender, p.income, p.became_member_on
+FROM e LEFT JOIN offers o ON o.id = e.offer_key LEFT JOIN (SELECT DISTINCT * FROM profiles) p ON p.id = e.person
+"""

@@ -28,13 +28,12 @@ def ordered_counts(fact: DataFrame, col: str, labels: list[tuple[int, str]],
 
     ``share`` is 100 × n_events over all fact rows, rounded half to even to one
     decimal. The grouped result is tiny (one row per code), so the total is a
-    window over it, and the label table joins by broadcast.
+    window over it and the fact table is read once.
     """
     spark = fact.sparkSession
     order = spark.createDataFrame(labels, f"{col} int, label string")
-    counts = _counts(fact, [col])
-    total = fact.agg(F.count(F.lit(1)).alias("_total"))
-    out = order.join(counts, col, "left").crossJoin(F.broadcast(total))
+    counts = _counts(fact, [col]).withColumn("_total", F.sum("n_events").over(Window.partitionBy()))
+    out = order.join(counts, col, "left")
     cols = [F.col(col), "label", "n_events", "n_customers"]
     if with_share:
         cols.append(F.when(F.col("n_events").isNull(), F.lit(None).cast("double")).otherwise(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promolens.sources.schemas import TABLE_SCHEMAS
@@ -46,13 +47,19 @@ def read_transcript_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType,
-                    mode: str = "PERMISSIVE") -> DataFrame:
+                    mode: str = "FAILFAST") -> DataFrame:
     """One row per JSON line, lists and objects included, with a declared schema.
 
-    ``mode="FAILFAST"`` raises on the first malformed line; the default keeps
-    malformed lines as all-null rows (add a ``_corrupt_record`` field to the
-    schema to keep their text).
+    A declared field that no line has raises, so a renamed field never turns into
+    nulls. By default a malformed line fails the read; ``mode="PERMISSIVE"`` keeps it
+    as an all-null row (add a ``_corrupt_record`` field to the schema to keep its text).
     """
+    keys = F.json_object_keys("value")
+    found = spark.read.text(path).agg(*[F.max(F.array_contains(keys, f)).alias(f) for f in schema.fieldNames()],
+                                      F.count(F.lit(1)).alias("lines")).first()
+    missing = [f for f, seen in zip(schema.fieldNames(), found) if not seen]
+    if missing and found[-1]:
+        raise ValueError(f"no line of {path} has the fields {missing}")
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
@@ -68,3 +75,9 @@ class Inputs:
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(read_offers(spark, data_dir), read_profiles(spark, data_dir),
                   read_offer_events(spark, data_dir))
+
+
+def load_json_inputs(spark: SparkSession, offers: str, profiles: str, offer_events: str) -> Inputs:
+    """The three inputs from JSON-lines files or folders, one path each."""
+    paths = {"offers": offers, "profiles": profiles, "offer_events": offer_events}
+    return Inputs(*[read_json_lines(spark, path, TABLE_SCHEMAS[name]) for name, path in paths.items()])
