@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens import DEFAULT_AS_OF
 from promolens.ml import compare, features, knn, models, spend_model
 from promolens.plans import attribution, audits, campaigns, cleaning, ingest, reports, spend
-from promolens.session import run_dir
+from promolens.session import cut_lineage, run_dir
 from promolens.streaming import jobs as streams
 from promolens.sources import parts
 from promolens.sources import (
@@ -311,12 +311,10 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = _fact(spark, data_dir)
+    """All six models on both feature sets; each set is worked out once for all its models."""
     sets = {
-        "parity": (features.train_test_split(features.feature_table(fact)),
-                   features.PARITY_FEATURES),
-        "leak_free": (features.train_test_split(features.feature_table_leak_free(fact)),
-                      features.LEAK_FREE_FEATURES),
+        "parity": (cut_lineage(_split_features(spark, data_dir)), features.PARITY_FEATURES),
+        "leak_free": (cut_lineage(_split_features(spark, data_dir, leak_free=True)), features.LEAK_FREE_FEATURES),
     }
     return compare.compare_models(sets)
 
