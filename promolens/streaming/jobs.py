@@ -275,7 +275,7 @@ def offer_funnel_stream(spark: SparkSession, source: str, offers: DataFrame, tab
     Receipts are keyed by event_id and responses by (offer, hour) in the
     state, so repeated deliveries and bursts within an hour change nothing.
     """
-    cat = F.broadcast(offers.select(F.col("id").alias("offer_key"), "duration"))
+    cat = offers.select(F.col("id").alias("offer_key"), "duration")
     s = read_log_stream(spark, source, max_files_per_trigger).where(
         F.col("event").isin(EVENT_RECEIVED, EVENT_VIEWED, EVENT_COMPLETED))
     rows = (s.select(F.when(F.col("event") == EVENT_RECEIVED, F.col("event_id")).alias("event_id"),
