@@ -33,7 +33,8 @@ def exact_words(text: Column) -> Column:
 
 def coarse_words(text: Column) -> Column:
     """The same number of words, also lower-cased beyond ASCII: faster, equal wherever exact words are."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ς"), F.lit("σ"))  # which sigma depends on what follows
+    return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
 def winnow(words: Column, window: int) -> Column:
@@ -80,8 +81,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "size", F.explode(winnow(coarse_words(F.col("window")), size)).alias("f"))
         marks = own if marks is None else marks.union(own)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), coarse_words(F.col("text")).alias("w"))
-    # Every document has one row of size 0 that carries its word count past the join.
-    kept = F.array(F.struct(F.lit(0).alias("size"), F.size("w").cast("long").alias("f")))
+    # Every document has one row of size 0 that carries its word count past the join; the hash
+    # above the count spreads these rows over all tasks.
+    spread = F.shiftleft(F.xxhash64("doc_id", "text_hash"), POSITION_BITS)
+    kept = F.array(F.struct(F.lit(0).alias("size"), spread.bitwiseOR(F.size("w").cast("long")).alias("f")))
     for size in sizes:
         kept = F.concat(kept, F.transform(winnow(F.col("w"), size), lambda f: F.struct(F.lit(size).alias("size"), f.alias("f"))))
     rows = keyed.select("doc_id", "text_hash", F.inline(kept))
@@ -93,7 +96,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = stored(found.where("size = 0 or hit"), "decontaminate")
 
     key = ["doc_id", "text_hash"]
-    counts = found.where("size = 0").select(*key, F.col("f").alias("n_words"))
+    counts = found.where("size = 0").select(*key, F.col("f").bitwiseAND(F.lit(mask)).alias("n_words"))
     spots = found.where("size > 0").distinct().groupBy(*key, "size").agg(
         F.collect_list(F.col("f").bitwiseAND(F.lit(mask)).cast("int")).alias("at"))
     spots = stored(spots, "decontaminate")

@@ -14,7 +14,7 @@ the stretch of text that holds all its strings:
 
 Stretches of an anchor with more occurrences than a shard should hold are spread over
 all tasks, each of which sends sorted digests of its strings; digests are merged by
-range, and a string repeats if binary search finds its digest more than once.
+range, and a string repeats if binary search finds its digest at more than one place.
 
 Defined results: a null text counts as empty; texts shorter than ``length`` are kept
 whole; repeated rows are copies of each other; ids are carried as they are.
@@ -34,6 +34,7 @@ from promolens.llm.common import stored
 LENGTH = 200
 SHARD_STRETCHES = 5000
 POSITION_BITS = 21
+RANGE_DIGESTS = 1 << 21
 _U = np.uint64
 
 
@@ -186,10 +187,23 @@ def repeated_starts(texts: list[bytes], places: np.ndarray, length: int) -> tupl
     return out & (ends - np.arange(len(codes)) >= length), starts
 
 
-def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal runs covered by strings of ``length`` bytes at the sorted ``starts``."""
-    new = np.r_[True, starts[1:] > starts[:-1] + length]
-    return starts[new], starts[np.r_[new[1:], True]] + length
+def _runs(keys: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, start, end) of the maximal runs that strings of ``length`` bytes at these places cover."""
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + length)
+    return keys[new], starts[new], starts[np.r_[new[1:], np.ones(min(len(new), 1), bool)]] + length
+
+
+def _merge_digests(digests: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the digests, which of them stand at several places, and the first of each in that order."""
+    order = np.argsort(digests, kind="stable")
+    digests = digests[order]
+    place = (keys + starts * np.int64(0x9E3779B97F4A7C1))[order]
+    first = np.searchsorted(digests, np.unique(digests))
+    several = np.minimum.reduceat(place, first) != np.maximum.reduceat(place, first)
+    return order, np.repeat(several, np.diff(np.r_[first, len(digests)])), first
 
 
 def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -287,43 +301,45 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int =
     sorted_ = stretches.where(F.col("size") <= shard_stretches).groupBy(
         F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(sort_shard, spans)
 
-    # Anchors too frequent for a shard: digests of their strings, merged by range.
-    ranges = 64
+    # Anchors too frequent for a shard: digests of their strings, merged by range. A task reports the
+    # repeats it sees itself and passes on one place for each digest, so however often a
+    # string occurs, its range gets it once from each batch.
+    busy = stretches.where(F.col("size") > shard_stretches)
+    bits = max(6, (busy.count() * length // RANGE_DIGESTS).bit_length())
+
     def digest(batches):
         for batch in batches:
-            digests, places = [], []
+            digests, keys, starts = [], [], []
             for key, start, body in zip(batch["key"], batch["start"], batch["body"]):
                 if len(body) >= length:
                     h = _gram_hashes(np.frombuffer(body, np.uint8), length)
                     digests.append(h)
-                    places.append(np.column_stack([np.full(len(h), key), start + np.arange(len(h))]))
+                    keys.append(np.full(len(h), key))
+                    starts.append(start + np.arange(len(h)))
             if digests:
-                h, p = np.concatenate(digests), np.concatenate(places)
-                order = np.argsort(h)
-                h, p = h[order], p[order]
-                edge = np.searchsorted(h, np.arange(1, ranges, dtype=_U) << _U(58))
-                for r, (x, y) in enumerate(zip(np.split(h, edge), np.split(p, edge))):
-                    if len(x):
-                        yield pd.DataFrame({"range": [r], "digests": [x.tobytes()], "keys": [y[:, 0].tobytes()], "starts": [y[:, 1].tobytes()]})
-
-    frequent = stretches.where(F.col("size") > shard_stretches)
-    frequent = frequent.mapInPandas(digest, "range int, digests binary, keys binary, starts binary")
+                h, k, s = np.concatenate(digests), np.concatenate(keys), np.concatenate(starts)
+                order, again, first = _merge_digests(h, k, s)
+                found = _runs(k[order][again], s[order][again], length)
+                one = order[first]
+                h, k, s = h[one], k[one], s[one]
+                part = (h >> _U(64 - bits)).astype(np.int64)
+                edges = np.flatnonzero(np.diff(part)) + 1
+                split = [[x.tobytes() for x in np.split(column, edges)] for column in (h, k, s)]
+                yield pd.DataFrame({"range": part[np.r_[0, edges]], "digests": split[0], "keys": split[1], "starts": split[2],
+                                    "found": [[dict(zip(("key", "start", "end"), x)) for x in zip(*(c.tolist() for c in found))],
+                                              *[[] for _ in edges]]})
+
+    digested = stored(busy.mapInPandas(
+        digest, f"range long, digests binary, keys binary, starts binary, found array<struct<{spans}>>"),
+        "suffix-dedup")
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         h, k, s = (np.frombuffer(b"".join(group[c]), t) for c, t in (("digests", _U), ("keys", np.int64), ("starts", np.int64)))
-        place = k + s * np.int64(0x9E3779B97F4A7C1)
-        order = np.lexsort((place, h))
-        h, k, s, place = h[order], k[order], s[order], place[order]
-        first, last = np.searchsorted(h, h, "left"), np.searchsorted(h, h, "right") - 1
-        again = place[first] != place[last]
-        k, s = k[again], s[again]
-        order = np.lexsort((s, k))
-        k, s = k[order], s[order]
-        new = np.r_[True, (k[1:] != k[:-1]) | (s[1:] > s[:-1] + length)] if len(k) else np.zeros(0, bool)
-        return pd.DataFrame({"key": k[new], "start": s[new], "end": s[np.r_[new[1:], True] if len(k) else new] + length})
-
-    merged = frequent.groupBy("range").applyInPandas(merge, spans)
-    return whole.union(sorted_).union(merged)
+        order, again, _ = _merge_digests(h, k, s)
+        return pd.DataFrame(dict(zip(("key", "start", "end"), _runs(k[order][again], s[order][again], length))))
+
+    merged = digested.select("range", "digests", "keys", "starts").groupBy("range").applyInPandas(merge, spans)
+    return whole.union(sorted_).union(digested.selectExpr("inline(found)")).union(merged)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -37,7 +37,7 @@ def texts(passage):
     rng = random.Random(3)
     out = ["\n".join(sentence(rng, rng.randint(3, 30)) for _ in range(rng.randint(1, 9))) for _ in range(60)]
     out += [out[0], out[0], out[1].replace(" ", "  ", 3), out[2] + " more", f"{out[3]}\n{passage}", f"{passage}\n{out[4]}"]
-    out += [None, None, "", " \t\n", "one", "Two words", "ab " * 400, "x" * 900, out[5] * 40, "ÉCOLE école 日本語 " * 30]
+    out += [None, None, "", " \t\n", "one", "Two words", "ab " * 400, "x" * 900, out[5] * 40, "ΟΔΟΣ'one two three four five six seven eight nine", "ÉCOLE école 日本語 " * 30]
     return out
 
 
@@ -125,6 +125,7 @@ def test_components_of_a_chain_and_a_star(spark):
 @pytest.mark.parametrize("items", [["long"], ["long", "short"], []])
 def test_decontamination(spark, docs, rows, passage, items):
     bench = [(1, passage), (2, "Ends: " + " ".join(passage.split()[20:45]))] if "long" in items else []
+    bench += [(6, "ΟΔΟΣ one two three four five six seven eight nine")] if "long" in items else []
     bench += [(3, "two WORDS"), (4, None), (5, "...")] if "short" in items else []
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     windows = collections.defaultdict(set)
