@@ -7,10 +7,11 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens import DEFAULT_AS_OF
-from promolens.ml import compare, features, knn, models, spend_model
+from promolens.ml import compare, features, influence, knn, models, spend_model
 from promolens.plans import attribution, audits, campaigns, cleaning, ingest, reports, spend
 from promolens.session import cut_lineage, run_dir
 from promolens.streaming import jobs as streams
@@ -328,6 +329,17 @@ def fit_spend_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     return spend_model.fit_spend_model(rows)
 
 
+def predict_influence(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                      out: str | None = None) -> DataFrame:
+    """Learn who is influenced by which offer, save the model to ``out`` and score everyone with it."""
+    i = load_inputs(spark, data_dir)
+    people = cleaning.clean_profiles(i.profiles, as_of)
+    funnel = attribution.offer_funnel(i.offer_events, i.offers)
+    out = out or run_dir(spark, "predict_influence")
+    influence.train_influence(influence.receipts_to_learn(funnel, people, i.offers)).save(out)
+    return influence.predict_influence(PipelineModel.load(out), people, i.offers)
+
+
 # -- validated ingestion ------------------------------------------------------
 
 def _write_ingested(result, out: str) -> DataFrame:
@@ -405,6 +417,7 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, out: str | No
     out = out or run_dir(spark, "stream_hourly_event_counts")
     streams.hourly_counts_stream(spark, table_path(data_dir, "offer_events"), f"{out}/counts",
                                  f"{out}/late", f"{out}/_checkpoint")
+    streams.close_hourly_counts(spark, f"{out}/counts", f"{out}/_checkpoint")
     return streams.read_hourly_counts(spark, f"{out}/counts")
 
 

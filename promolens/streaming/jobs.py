@@ -16,7 +16,7 @@ from promolens.functions.vocab import (
 )
 from promolens.plans import ingest
 from promolens.sources import OFFER_EVENTS_SCHEMA, TRANSCRIPT_LINES_SCHEMA, parts
-from promolens.streaming.sinks import latest, run_available, write_batch
+from promolens.streaming.sinks import batch_part, latest, run_available, write_batch
 
 LATE_AFTER_HOURS = 24
 
@@ -141,6 +141,8 @@ def read_customer_spend(spark: SparkSession, table: str) -> DataFrame:
     return latest(spark, table, CUSTOMER_SPEND_SCHEMA, ["person"])
 
 
+HOURLY_KEY = ["time", "event"]
+LAST_PART = "last"  # sorts behind all numbered parts
 HOURLY_SCHEMA = T.StructType([T.StructField("time", T.LongType()),
                               T.StructField("event", T.StringType()),
                               T.StructField("n_events", T.LongType()),
@@ -154,12 +156,13 @@ def _event_ts() -> F.Column:
 
 def hourly_counts_stream(spark: SparkSession, source: str, table: str, late_table: str,
                          checkpoint: str, max_files_per_trigger: int | None = None):
-    """Events and spend per test hour and label, closing an hour a day after it ends.
+    """Events and spend per test hour and label, each hour written to ``table`` once.
 
     A row logged more than a day after its event time goes to ``late_table``
     instead of the counts. The counts are keyed by event time with a 24-hour
-    watermark, so an hour's state is dropped (and its row final) once the
-    stream has moved a day past it.
+    watermark: once the stream has moved a day past an hour, its state is dropped
+    and the hour is published. Hours still open when the log ends are published by
+    :func:`close_hourly_counts`. Running counts are kept beside the checkpoint.
     """
     s = read_log_stream(spark, source, max_files_per_trigger).where(F.col("event").isin(EVENT_LABELS))
     delay_h = (F.unix_micros("logged_at") - F.unix_micros(_event_ts())) / F.lit(3.6e9)
@@ -177,11 +180,33 @@ def hourly_counts_stream(spark: SparkSession, source: str, table: str, late_tabl
         F.count(F.lit(1)).alias("n_events"),
         F.sum(F.coalesce(payload.amount(F.col("value")), F.lit(0).cast(payload.MONEY)))
         .cast(payload.MONEY).alias("total_amount")).drop("event_ts")
-    return _changelog_query(agg, table, f"{checkpoint}/counts")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{checkpoint}/running", batch_id)
+        running = latest(spark, f"{checkpoint}/running", HOURLY_SCHEMA, HOURLY_KEY)
+        newest = running.agg(F.max("time")).first()[0]
+        closed = running.where(F.col("time") <= F.lit(newest) - LATE_AFTER_HOURS)
+        parts.write_part(_not_published(closed, table, batch_part(batch_id)), table, batch_part(batch_id))
+
+    return run_available(agg.writeStream.outputMode("update").foreachBatch(publish), f"{checkpoint}/counts")
+
+
+def _not_published(counts: DataFrame, table: str, before: str) -> DataFrame:
+    done = parts.read_parts(counts.sparkSession, table, HOURLY_SCHEMA).where(F.col(parts.BATCH) < before)
+    return counts.join(done.select(*HOURLY_KEY), HOURLY_KEY, "left_anti")
+
+
+def close_hourly_counts(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Publish the hours still open, once no more rows are expected.
+
+    They form a part of their own, which another call replaces if the log did go on.
+    """
+    running = latest(spark, f"{checkpoint}/running", HOURLY_SCHEMA, HOURLY_KEY)
+    parts.write_part(_not_published(running, table, LAST_PART), table, LAST_PART)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return latest(spark, table, HOURLY_SCHEMA, ["time", "event"])
+    return parts.read_parts(spark, table, HOURLY_SCHEMA).drop(parts.BATCH)
 
 
 # -- offer funnel, kept current per (person, offer) -------------------------------

@@ -4,10 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from promolens import jobs
-from promolens.ml import compare, features, knn, models
+from promolens.ml import compare, features, influence, knn, models
+from promolens.plans import attribution, cleaning
+from promolens.sources import load_inputs
 from tests.oracle import check, duck
 
 SQL_CASES = [
@@ -117,6 +120,35 @@ def test_models_separate_two_clusters(spark, model):
     assert pred.where("is_test").agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] == 1.0
 
 
+@pytest.mark.parametrize("name", ["svm_rff", "decision_tree", "naive_bayes", "random_forest", "logistic"])
+def test_reloaded_models_predict_the_same(spark, tmp_path, name):
+    df, columns = _two_clusters(spark), ["a", "b", "c"]
+    model = getattr(models, f"train_{name}")(df, columns)
+    model.save(str(tmp_path / "model"))
+    new = df.select("event_id", "is_test", (F.col("a") + 1).alias("a"), "b", "c")
+    again = models.predict(PipelineModel.load(str(tmp_path / "model")), new)
+    assert sorted(again.collect()) == sorted(models.predict(model, new).collect())
+
+
+def test_influence_model_beats_the_overall_share(spark, sf_dir):
+    i = load_inputs(spark, sf_dir)
+    people = cleaning.clean_profiles(i.profiles)
+    out = jobs.predict_influence(spark, sf_dir).cache()
+    assert out.count() == people.count() * i.offers.count()
+    ranked = out.groupBy("person").agg(F.sort_array(F.collect_list(F.struct(
+        "position", "p_influenced", "offer_key"))).alias("x")).limit(200).collect()
+    for r in ranked:
+        assert [x.position for x in r.x] == list(range(1, len(r.x) + 1))
+        assert list(r.x) == sorted(r.x, key=lambda x: (-x.p_influenced, x.offer_key))
+    segments = out.join(people, "person").groupBy(*influence.SEGMENT, "offer_key").agg(F.count_distinct("p_influenced").alias("n"))
+    assert segments.where("n > 1").count() == 0
+    receipts = attribution.offer_funnel(i.offer_events, i.offers).join(out, ["person", "offer_key"]).select(
+        features.is_test_row(F.col("receipt_id")).alias("test"), F.col("influenced").cast("double").alias("y"), "p_influenced").toPandas()
+    share, test = receipts[~receipts.test].y.mean(), receipts[receipts.test]
+    loss = lambda p: -np.mean(np.where(test.y == 1, np.log(p), np.log(1 - p)))
+    assert loss(test.p_influenced.clip(0.001, 0.999)) < loss(share)
+
+
 def test_kernel_models_beat_linear_on_a_ring(spark):
     # Made-up points: a disc labelled 1 inside a ring labelled 2.
     rng = np.random.default_rng(1)
@@ -142,8 +174,6 @@ def test_spend_model_laws(spark, sf_dir):
     out = jobs.fit_spend_model(spark, sf_dir)
     assert out.where(F.col("predicted_spend") < 0).count() == 0
     from promolens.ml import spend_model
-    from promolens.plans import attribution, cleaning
-    from promolens.sources import load_inputs
     i = load_inputs(spark, sf_dir)
     people = cleaning.clean_profiles(i.profiles).select("person", "gender", "age_group", "income_range", "member_type")
     types = cleaning.clean_offers(i.offers).select("offer_key", "offer_type")

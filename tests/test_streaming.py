@@ -94,6 +94,12 @@ def test_stateful_streams_in_many_batches(spark, tiny_dir, tmp_path):
           tiny_dir, ["person"])
     streams.hourly_counts_stream(spark, str(source), str(tmp_path / "h"), str(tmp_path / "late"),
                                  str(tmp_path / "ckh"), max_files_per_trigger=1)
+    # A day of hours is still open; the others are published for good.
+    published = {(r.time, r.event) for r in streams.read_hourly_counts(spark, str(tmp_path / "h")).collect()}
+    streams.close_hourly_counts(spark, str(tmp_path / "h"), str(tmp_path / "ckh"))
+    hours = {(r.time, r.event) for r in streams.read_hourly_counts(spark, str(tmp_path / "h")).collect()}
+    newest = max(hours)[0]
+    assert published == {x for x in hours if x[0] <= newest - streams.LATE_AFTER_HOURS} != set()
     check(streams.read_hourly_counts(spark, str(tmp_path / "h")), streams.STREAM_HOURLY_EVENT_COUNTS_SQL,
           tiny_dir, ["time", "event"])
 
