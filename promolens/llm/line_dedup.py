@@ -3,7 +3,7 @@
 Lines are normalised (lower case, single spaces, no outer spaces) and hashed to 128
 bits. Digests are grouped over all documents; the occurrence with the smallest
 document id, then the smallest offset, is kept and every other one is cut from its
-text. Short lines repeat for good reasons (headings, notices) and are left alone.
+text. Lines of any length count; only blank ones, which hold nothing to repeat, do not.
 
 Only digests are shuffled to find repeats, and a line that is in every document is
 one partial count per task, never one list.
@@ -23,18 +23,17 @@ from pyspark.sql import functions as F
 
 from promolens.llm.common import same, stored
 
-MIN_WORDS = 16
 _LINES = re.compile(r"[^\n]+")
 
 
-def _units(docs: DataFrame, min_words: int) -> DataFrame:
+def _units(docs: DataFrame) -> DataFrame:
     def of(batches):
         for batch in batches:
             rows = []
             for doc, key, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
                 for line in _LINES.finditer(text or ""):
                     words = line[0].lower().split()
-                    if len(words) >= min_words:
+                    if words:
                         digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
                         rows.append((doc, key, line.start(), line.end(), digest))
             yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "end", "digest"])
@@ -44,9 +43,9 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), "text_hash", "start", "end", "digest")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, end, kept_in): every line to cut and the document that keeps its text."""
-    units = stored(_units(docs, min_words), "line-dedup")
+    units = stored(_units(docs), "line-dedup")
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "start")
     first = units.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("final")).where(
         "first != final").select("digest", "first")
@@ -54,12 +53,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("kept_in")).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, the text that stays, n_removed (characters) and the removed spans.
 
     Spans are offsets in the original text, each with the document that keeps the line.
     """
-    cuts = repeated_lines(docs, min_words).groupBy("doc_id", "text_hash").agg(
+    cuts = repeated_lines(docs).groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "kept_in"))).alias("removed"))
     cuts = stored(cuts, "line-dedup").withColumnsRenamed({"doc_id": "d", "text_hash": "t"})
     own = docs.select("doc_id", "text")

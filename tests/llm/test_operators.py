@@ -179,6 +179,12 @@ def test_repeated_lines(docs, texts, passage):
     assert found[66].text is None and found[10].text == texts[10]
 
 
+def test_repeated_lines_of_any_length(spark):
+    data = [(1, "Contents\nfirst text\n\nContents"), (2, "contents\nsecond  text\n\nFirst text"), (3, "Second text")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "Contents\nfirst text\n\n", 2: "second  text\n\n", 3: ""}
+
+
 def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     rng = random.Random(1)
     sizes = {("web", "en", "a"): 400, ("web", "en", "b"): 20, ("web", "fr", "c"): 200, ("books", "en", "d"): 30}
