@@ -7,7 +7,8 @@ the smallest hash is its anchor; equal strings have equal anchors. Each anchor s
 the stretch of text that holds all its strings:
 
 * an anchor that occurs once has no repeats and is dropped;
-* stretches that are equal byte for byte are copies, and one of them stands for all;
+* stretches at different places that are equal byte for byte are copies, and one of them
+  stands for all;
 * the others go to shards by anchor. A shard sorts all suffixes of its stretches by
   Larsson-Sadakane refinement and measures common prefixes by Kasai's method; suffixes
   that share ``length`` bytes with a neighbour are repeats.
@@ -89,6 +90,22 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at[keep], value[keep]
 
 
+def _places(at: np.ndarray, value: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors of a text of ``size`` bytes to keep, and whether each stands for several.
+
+    Equal anchors of a short text can all have the whole text as their stretch. That is one
+    place and no copy, so one of them is kept; strings may still repeat within it.
+    """
+    whole = np.flatnonzero((at <= length - length // 2) & (at + length >= size))
+    several = np.zeros(len(at), bool)
+    if len(whole) < 2:
+        return np.arange(len(at)), several
+    _, first, times = np.unique(value[whole], return_index=True, return_counts=True)
+    several[whole[first]] = times > 1
+    keep = np.setdiff1d(np.arange(len(at)), np.delete(whole, first))
+    return keep, several[keep]
+
+
 def suffix_array(codes: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
     """All positions sorted by the text from there to the end of its stretch.
 
@@ -208,6 +225,7 @@ def _merge_digests(digests: np.ndarray, keys: np.ndarray, starts: np.ndarray) ->
 
 def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
     reach = length - length // 2
+    columns = ("key", "at", "anchor", "stretch", "several")
 
     def of(batches):
         for batch in batches:
@@ -216,17 +234,19 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
                 raw = (text or "").encode("utf-8", "replace")
                 if len(raw) >= length:
                     at, value = anchors(np.frombuffer(raw, np.uint8), length)
+                    keep, several = _places(at, value, len(raw), length)
+                    at, value = at[keep], value[keep]
                     stretch = [xxhash.xxh3_64_intdigest(raw[i:j]) for i, j in
                                zip(np.maximum(at - reach, 0).tolist(), (at + length).tolist())]
-                    parts.append((np.full(len(at), key), at, value.view(np.int64), np.array(stretch, _U).view(np.int64)))
+                    parts.append((np.full(len(at), key), at, value.view(np.int64), np.array(stretch, _U).view(np.int64), several))
                 if len(parts) == 1000:
-                    yield pd.DataFrame(dict(zip(("key", "at", "anchor", "stretch"), map(np.concatenate, zip(*parts)))))
+                    yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
                     parts = []
             if parts:
-                yield pd.DataFrame(dict(zip(("key", "at", "anchor", "stretch"), map(np.concatenate, zip(*parts)))))
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
 
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInPandas(
-        of, "key long, at int, anchor long, stretch long")
+        of, "key long, at int, anchor long, stretch long, several boolean")
 
 
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -247,8 +267,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int =
     """(key, start, end): stretches to remove, overlapping ones included; key is a hash of id and text."""
     reach = length - length // 2
     found = stored(_find_anchors(docs, length), "suffix-dedup")
-    again = found.groupBy("anchor").agg(F.count("*").alias("size"), (F.min("stretch") != F.max("stretch")).alias("differ")).where("size > 1")
-    found = stored(found.join(again, "anchor"), "suffix-dedup")
+    # A lone stretch that holds its anchor several times is no copy, but is sorted like those that differ.
+    again = found.groupBy("anchor").agg(
+        F.count("*").alias("size"), ((F.min("stretch") != F.max("stretch")) | (F.count("*") == 1)).alias("differ"),
+        F.max("several").alias("several")).where("size > 1 or several").drop("several")
+    found = stored(found.drop("several").join(again, "anchor"), "suffix-dedup")
     # One place stands for all equal stretches. Its own copies are repeats as a whole.
     kinds = stored(found.where("differ").groupBy("anchor", "stretch", "size").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "at")).alias("place")), "suffix-dedup")

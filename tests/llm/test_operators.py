@@ -149,9 +149,8 @@ def test_decontamination(spark, docs, rows, passage, items):
     assert decontaminate.remove_contaminated(docs, benchmark).count() == sum(n for k, n in expected.items() if not k[2])
 
 
-@pytest.mark.parametrize("stretches", [5000, 2])  # with 2, nearly every anchor counts as too frequent for a shard
-def test_repeated_substrings(docs, rows, stretches):
-    seen, length = collections.Counter(), 200
+def expected_repeats(rows, length=200):
+    seen = collections.Counter()
     raw = [(d, t.encode()) for d, t in rows]
     for _, b in raw:
         seen.update(b[i:i + length] for i in range(len(b) - length + 1))
@@ -163,12 +162,35 @@ def test_repeated_substrings(docs, rows, stretches):
                 gone[i:i + length] = True
         starts = int((gone[:-1] & ~np.r_[False, gone[:-2]]).sum()) if len(b) else 0
         expected[doc, len(b), starts, bytes(np.frombuffer(b, np.uint8)[~gone[:-1]])] += 1
-    suffix_dedup.repeated_spans.__defaults__, saved = (length, stretches), suffix_dedup.repeated_spans.__defaults__
+    return expected
+
+
+def found_repeats(docs):
+    return collections.Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept))
+                               for r in suffix_dedup.remove_repeats(docs).collect())
+
+
+@pytest.mark.parametrize("stretches", [5000, 2])  # with 2, nearly every anchor counts as too frequent for a shard
+def test_repeated_substrings(docs, rows, stretches):
+    suffix_dedup.repeated_spans.__defaults__, saved = (200, stretches), suffix_dedup.repeated_spans.__defaults__
     try:
-        found = suffix_dedup.remove_repeats(docs).collect()
+        found = found_repeats(docs)
     finally:
         suffix_dedup.repeated_spans.__defaults__ = saved
-    assert collections.Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in found) == expected
+    assert found == expected_repeats(rows)
+
+
+def test_repeated_substrings_of_short_periodic_texts(spark):
+    rng, rows = random.Random(8), []
+    for i in range(400):
+        period = "".join(rng.choices("abcdefgh", k=rng.randint(1, 90)))
+        inner = (period * 300)[:rng.randint(100, 300)]
+        size = max(len(inner), rng.randint(200, 310))
+        before = rng.randint(0, size - len(inner))
+        noise = "".join(rng.choices("ijklmnop", k=size))
+        rows.append((i, noise[:before] + inner + noise[before + len(inner):]))
+    rows += [rows[0], (400, rows[1][1])]  # a repeated row and a copy
+    assert found_repeats(spark.createDataFrame(rows, "doc_id long, text string")) == expected_repeats(rows)
 
 
 def test_repeated_lines(docs, texts, passage):
