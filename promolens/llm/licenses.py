@@ -1,16 +1,19 @@
 """Licence scans: known licence sentences, then ordered rules over their sequence.
 
-A text is cut into sentences, each is normalised to lower-case words, and those that
-equal a known licence sentence become its identifier. A licence is found where its
-rule's identifiers follow each other in the document's sequence. Everything is one
-projection of built-in functions, so nothing is shuffled.
+A text is normalised to lower-case words, and every known licence sentence in them
+becomes its identifier, however its lines are wrapped, punctuated or marked as comments.
+A licence is found where its rule's identifiers follow each other in the document's
+sequence. Everything is one projection of built-in functions, so nothing is shuffled.
 
 Defined results: null and empty texts hold no licence; repeated rows get equal results;
-a sentence repeated in a row counts once in the sequence.
+a sentence repeated in a row counts once in the sequence; where one known sentence
+begins another, the longer one counts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +32,26 @@ SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-use": "you may not use this file except in compliance with the License",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "gpl3-notice-later": "This work is licensed under the GNU General Public License, version 3 or later",
+    "gpl-free": "free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+    "gpl3-free": "free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "General Public License as published by the Free Software Foundation, version 3",
+    "gpl-hope": "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                   "or promote products derived from this software without specific prior written permission",
+    "bsd-endorse": "nor the names of its contributors may be used to endorse or promote products derived from this "
+                   "software without specific prior written permission",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
+    "cc-by-nc-name": "Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-name": "Creative Commons Attribution 4.0 International License",
+    "cc-by-sa-name": "Creative Commons Attribution-ShareAlike 4.0 International License",
     "cc0": "To the extent possible under law, the author has waived all copyright and related rights to this work",
+    "cc0-waived": "has waived all copyright and related or neighboring rights to",
+    "cc0-dedicated": "dedicated all copyright and related and neighboring rights to this software to the public domain",
     "reserved": "All rights reserved",
 }
 
@@ -54,29 +65,36 @@ RULES = (
     ("MIT", ("mit-grant",)),
     ("Apache-2.0", ("apache-notice",)),
     ("GPL-3.0-only", ("gpl3-notice",)),
+    ("GPL-3.0-only", ("gpl3-free",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
+    ("GPL-3.0-or-later", ("gpl3-notice-later",)),
     ("BSD-2-Clause", ("bsd-grant",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
+    ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
+    ("CC-BY-4.0", ("cc-by-name",)),
+    ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
     ("CC0-1.0", ("cc0",)),
+    ("CC0-1.0", ("cc0-waived",)),
+    ("CC0-1.0", ("cc0-dedicated",)),
     ("proprietary", ("reserved",)),
 )
 
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n|\n(?=\p{Lu})"
-
 
-def normalised(sentence: Column) -> Column:
+def normalised(text: str) -> str:
     """Lower-case words with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return re.sub(r"[\W_]+", " ", text.lower()).strip()
 
 
 def sentence_ids(text: Column, sentences=None) -> Column:
     """Identifiers of the known sentences of a text, in order, without immediate repeats."""
-    sentences = sentences or SENTENCES
-    known = F.create_map(*[x for k, v in sentences.items() for x in (normalised(F.lit(v)), F.lit(k))])
-    found = F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s: known[normalised(s)])
-    return let(F.filter(found, lambda x: x.isNotNull()),
+    known = {normalised(v): k for k, v in (sentences or SENTENCES).items()}
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    longest_first = "|".join(sorted(known, key=len, reverse=True))
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    found = F.regexp_extract_all(words, F.lit(f" ({longest_first})(?= )"), F.lit(1))
+    return let(F.transform(found, lambda x: names[x]),
                lambda ids: F.filter(ids, lambda x, i: ~x.eqNullSafe(F.get(ids, i - 1))))
 
 

@@ -269,3 +269,57 @@ def test_license_rules_need_their_sentences_in_order(spark):
     found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(data, "doc_id long, text string")).collect()}
     assert found[1].sentence_ids == ["mit-grant", "mit-condition"] and found[1].licenses == ["MIT"]
     assert [found[i].licenses for i in (2, 3, 4)] == [["Apache-2.0"], [], []]
+
+
+# The usual headers of the licences; names and years are made up for the test.
+HEADERS = {
+    "MIT": """Copyright (c) 2020 Ada Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this
+Software and associated documentation files (the "Software"), to deal in the
+Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software, and to permit persons to whom the Software is furnished to do so, subject to
+the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "Apache-2.0": """# Copyright 2020 Ada Example
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at""",
+    "GPL-3.0-or-later": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of""",
+    "GPL-3.0-only": """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU General Public License as published by the Free Software Foundation, version 3.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-4.0": "Example Atlas (c) 2020 by Ada Example is licensed under CC BY 4.0. To view a copy, visit",
+    "CC-BY-SA-4.0": "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC0-1.0": "To the extent possible under law, Ada Example has waived all copyright and related or neighboring rights to Atlas.",
+    "proprietary": "Copyright 2020 Ada Example, all rights reserved.",
+}
+
+
+def test_licenses_of_their_usual_headers_and_of_every_rule(spark):
+    assert set(HEADERS) == {name for name, _ in licenses.RULES}
+    data = [*HEADERS.items(), *[(f"{i} {name}", ".\n".join(licenses.SENTENCES[x] for x in ids))
+                                for i, (name, ids) in enumerate(licenses.RULES)]]
+    data += [("none", HEADERS["GPL-3.0-or-later"].replace("version 3", "version 2"))]
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(spark.createDataFrame(data, "doc_id string, text string")).collect()}
+    assert found.pop("none") == []
+    assert {k: v[:1] for k, v in found.items()} == {k: [k.split()[-1]] for k in found}
