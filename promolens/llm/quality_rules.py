@@ -5,7 +5,10 @@ inside the scan stage: no shuffle, no Python workers, and one task never holds
 more than one document.
 
 Defined results: a null or empty text has no words, fails the base rule and is
-rejected. Extra columns of the input are never read. Repeated rows get equal results.
+rejected. Repeated rows get equal results. The ``lang`` column, if there is one, tells which
+rules suit a text: stop words are only asked of languages that the list covers, and text
+written without spaces is counted in pairs of characters, whose length is not judged. A text
+without a language is taken for a covered one. Other extra columns are never read.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ class Rule(NamedTuple):
     high: float
 
 
-# Function words of English, French, German and Spanish.
+# Function words of these languages.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in a is that was for on are with as be this at by from or an it not "
     "le la les de des et un une est que qui en du pour dans pas sur au "
@@ -34,6 +38,9 @@ STOP_WORDS = (
     "el los las y por con es lo una del se su al"
 ).split()
 
+UNSPACED_LANGUAGES = ("zh", "ja", "th", "lo", "km", "my")
+UNSPACED_PAIRS = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{1,2})"
+
 DEFAULT_RULES = (
     Rule("mean_word_length", 2.0, 14.0),
     Rule("symbol_ratio", 0.0, 0.08),
@@ -88,9 +95,16 @@ def _duplicate_lines(text: Column) -> Column:
                                          (F.size(x) - F.size(F.array_distinct(x))).alias("dups")))
 
 
-def measures(text: Column) -> Column:
-    """All counts and ratios of a text as one struct, each computed once."""
+def _language(docs: DataFrame) -> Column:
+    """Language code without region, in lower case; empty if unknown."""
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    return F.lower(F.regexp_extract(F.coalesce(lang, F.lit("")), "^[A-Za-z]+", 0))
+
+
+def measures(text: Column, lang: Column) -> Column:
+    """All counts and ratios of a text as one struct, each computed once; null where one does not suit the language."""
     full = F.coalesce(text, F.lit(""))
+    unspaced = lang.isin(*UNSPACED_LANGUAGES)
 
     def build(w: Column) -> Column:
         return F.struct(
@@ -99,19 +113,20 @@ def measures(text: Column) -> Column:
             F.length(F.regexp_replace(full, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
             _duplicate_lines(full).alias("line_counts"),
             _repeat_words(w).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("n_stop"))
+            F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).alias("n_stop"))
 
     def ratios(m: Column) -> Column:
         over = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
         return F.struct(
             m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
             m["line_counts"]["dups"].cast("long").alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
-            over(m["word_chars"], m["n_words"]).alias("mean_word_length"),
+            F.when(~unspaced, over(m["word_chars"], m["n_words"])).alias("mean_word_length"),
             over(m["n_symbols"], m["word_chars"]).alias("symbol_ratio"),
-            over(m["n_stop"], m["n_words"]).alias("stop_word_ratio"),
+            F.when(lang.isin("", *STOP_WORD_LANGUAGES), over(m["n_stop"], m["n_words"])).alias("stop_word_ratio"),
             over(m["line_counts"]["dups"], m["line_counts"]["lines"]).alias("dup_line_ratio"))
 
-    return let(let(spaced_words(text), build), ratios)
+    spaced = F.when(unspaced, F.regexp_replace(full, UNSPACED_PAIRS, " $1 ")).otherwise(full)
+    return let(let(spaced_words(spaced), build), ratios)
 
 
 def base_failed(m: Column) -> Column:
@@ -120,17 +135,17 @@ def base_failed(m: Column) -> Column:
 
 
 def compile_rules(m: Column, rules=DEFAULT_RULES) -> Column:
-    """The threshold table as one boolean expression over the measures."""
+    """The threshold table as one boolean expression over the measures; a null measure passes."""
     passed = ~base_failed(m)
     for rule in rules:
-        passed = passed & m[rule.measure].between(rule.low, rule.high)
+        passed = passed & F.coalesce(m[rule.measure].between(rule.low, rule.high), F.lit(True))
     return passed
 
 
 def score_quality(docs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """One row per document: doc_id, the measures, ``base_failed`` and ``kept``."""
     m = F.col("m")
-    return docs.select("doc_id", measures(F.col("text")).alias("m")).select(
+    return docs.select("doc_id", measures(F.col("text"), _language(docs)).alias("m")).select(
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         base_failed(m).alias("base_failed"), compile_rules(m, rules).alias("kept"),
         "m.mean_word_length", "m.symbol_ratio", "m.stop_word_ratio", "m.dup_line_ratio")
@@ -138,4 +153,4 @@ def score_quality(docs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 
 def keep_quality(docs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """The documents that pass every rule, with all their columns."""
-    return docs.where(let(measures(F.col("text")), lambda m: compile_rules(m, rules)))
+    return docs.where(let(measures(F.col("text"), _language(docs)), lambda m: compile_rules(m, rules)))

@@ -77,6 +77,19 @@ def test_quality_measures(docs, rows):
     assert quality_rules.keep_quality(docs).count() == sum(r.kept for r in found) > 0
 
 
+def test_quality_rules_suit_the_language(spark):
+    rng = random.Random(5)
+    made_up = lambda letters, n, gap=" ": gap.join("".join(rng.choices(letters, k=6)) for _ in range(n))
+    data = [("russian", made_up("абвгдежзиклмнопрст", 90), "ru"), ("polish", made_up("aąbcćdeęłńoóśźż", 90), "pl"),
+            ("chinese", made_up("的一是不了人我在有他这中大来上国", 90, "，"), "zh-CN"), ("capitals", made_up("BCDFGHKLM", 90, " THE "), "en"),
+            ("no stop words", made_up("bcdfghklm", 90), "en"), ("no language", made_up("bcdfghklm", 90), None),
+            ("short chinese", made_up("的一是不了人我在有他", 9, ""), "zh")]
+    docs = spark.createDataFrame(data, "doc_id string, text string, lang string")
+    kept = {r.doc_id for r in quality_rules.keep_quality(docs).collect()}
+    assert kept == {"russian", "polish", "chinese", "capitals"}
+    assert quality_rules.keep_quality(docs.drop("lang")).where("doc_id = 'capitals'").count() == 1
+
+
 def brute_fingerprint(text):
     words = words_of(ascii_lower(text))
     if not words:
