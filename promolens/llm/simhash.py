@@ -8,8 +8,8 @@ every 23-bit word within 3 bits. A fingerprint is copied to each anchor within
 anchor nearest to either of the two, and only rows of one anchor are compared.
 
 Defined results: equal texts share one fingerprint and are compared once; null and
-empty texts have fingerprint zero, linked like any other; a document without an id
-gets its component from the documents with one, or null if there are none.
+empty texts have fingerprint zero, linked like any other; documents without an id are
+compared like others, and a component in which none has an id is named null.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.common import stored
+from promolens.llm.common import same, stored
 from promolens.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -69,17 +69,18 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) with the fingerprint as a signed 64-bit number."""
+    """(doc_id, text_hash, fp) with the fingerprint as a signed 64-bit number."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def of(batches):
         for batch in batches:
             fps = np.array([fingerprint(t, words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "fp": fps})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "text_hash": batch["text_hash"].to_numpy(), "fp": fps})
 
     # A null id would turn the column into floats, which lose digits of large ids: it travels as text.
-    cast = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return cast.mapInPandas(of, "doc_id string, fp long").select(F.col("doc_id").cast(kind).alias("doc_id"), "fp")
+    cast = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return cast.mapInPandas(of, "doc_id string, text_hash long, fp long").select(
+        F.col("doc_id").cast(kind).alias("doc_id"), "text_hash", "fp")
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -165,28 +166,42 @@ def link_fingerprints(fps: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame
             .applyInPandas(compare, "a long, b long").distinct())
 
 
+def _components(each: DataFrame, distance: int) -> DataFrame:
+    """(fp, component, first): every distinct fingerprint, its component and the first document of that fingerprint.
+
+    Fingerprints are the nodes, so documents need no id to be linked. Documents rank by id,
+    those without one last, then by text.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    classes = stored(each.groupBy("fp").agg(F.min(rank).alias("first")), "simhash")
+    found = connected_components(link_fingerprints(classes.select("fp", F.col("fp").alias("node")), distance))
+    return classes.join(found.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", F.coalesce("component", "fp").alias("component"), "first")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
     component_id is the smallest doc_id reachable over links of at most ``distance`` bits.
     """
     each = stored(fingerprints(docs, words), "simhash")
-    classes = stored(each.groupBy("fp").agg(F.min("doc_id").alias("node")), "simhash")
-    found = connected_components(link_fingerprints(classes.where("node is not null"), distance))
-    # Classes without any id can only take the component of a linked class; they have no node of their own.
-    named = classes.join(found, "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id"))
+    parts = stored(_components(each, distance), "simhash")
+    names = parts.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
+    named = parts.join(names, "component").select("fp", "component_id")
     return each.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_representatives(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """One document of each near-duplicate component, the one with the smallest id, with all its columns.
+    """One document of each near-duplicate component, with all its columns.
 
-    Repeated rows of one id become one row. Documents without an id can't be told
-    apart from their copies and are all kept.
+    It is the one with the smallest id, then the smallest text hash; a document without an
+    id stands only for a component in which none has one. Different texts that share an id
+    are different documents, repeated rows are one.
     """
-    found = near_duplicates(docs.where("doc_id is not null"), words, distance)
-    chosen = stored(found.where("doc_id = component_id").select("doc_id").distinct(), "simhash")
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+    parts = _components(stored(fingerprints(docs, words), "simhash"), distance)
+    chosen = stored(parts.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_text")), "simhash")
+    own = docs.withColumn("_hash", F.xxhash64("text"))
+    kept = own.join(chosen, same(own["doc_id"], F.col("_id")) & (own["_hash"] == F.col("_text")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_hash"]).drop("_hash")

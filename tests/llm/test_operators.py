@@ -114,6 +114,14 @@ def test_near_duplicates(docs, rows):
     assert sorted(kept) == sorted({smallest[c] for c in component} - {None})
 
 
+def test_near_duplicates_without_ids_and_with_shared_ids(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 80) for _ in range(3))
+    docs = spark.createDataFrame([(None, a), (None, a), (None, a.replace(" ", "  ")), (1, b), (1, c), (1, c), (None, c), (2, b)], "doc_id long, text string")
+    kept = [(r.doc_id, " ".join(r.text.split())) for r in simhash.keep_representatives(docs).collect()]
+    assert collections.Counter(kept) == collections.Counter([(None, a), (1, b), (1, c)])
+
+
 def test_every_pair_within_the_distance_shares_an_anchor():
     rng = np.random.default_rng(1)
     left = rng.integers(-2**63, 2**63 - 1, 500)
