@@ -43,14 +43,18 @@ def share_budget(nodes: DataFrame, budget: float, levels: Sequence[str], weights
     """Leaves with ``budget``, from leaves with ``tokens``.
 
     Siblings are ordered by how soon they run dry. The level to which all can be
-    filled in proportion to weight follows from running sums over that order.
+    filled in proportion to weight follows from running sums over that order. A node of
+    weight 0 is left out: it supplies nothing, neither to its siblings' budget nor to its family's.
     """
-    out = nodes.withColumn("budget", F.lit(float(budget)))
+    left_out = F.lit(False)
+    for depth in range(1, len(levels) + 1):
+        left_out = left_out | (_weight([F.col(c) for c in levels[:depth]], weights, alpha) == 0)
+    out = nodes.withColumn("budget", F.lit(float(budget))).withColumn(
+        "supply", F.when(left_out, 0.0).otherwise(F.col("tokens") * float(max_epochs)))
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
-        family = out.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.first("budget").alias("given"))
-        family = family.withColumn("w", _weight([F.col(c) for c in path], weights, alpha)).withColumn(
-            "cap", F.col("tokens") * float(max_epochs))
+        family = out.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum("supply").alias("cap"), F.first("budget").alias("given"))
+        family = family.withColumn("w", _weight([F.col(c) for c in path], weights, alpha))
         siblings = Window.partitionBy(*path[:-1]) if depth > 1 else Window.partitionBy(F.lit(0))
         order = siblings.orderBy(F.try_divide("cap", "w"), F.col(path[-1]))
         dry = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -62,8 +66,8 @@ def share_budget(nodes: DataFrame, budget: float, levels: Sequence[str], weights
         share = F.when(level.isNull(), F.col("cap")).otherwise(F.least("cap", level * F.col("w")))
         shares = family.select(*[F.col(c).alias(f"_{c}") for c in path], share.alias("share"))
         on = [out[c].eqNullSafe(shares[f"_{c}"]) for c in path]
-        out = out.join(shares, on).select(*levels, "tokens", F.col("share").alias("budget"))
-    return out
+        out = out.join(shares, on).select(*levels, "tokens", "supply", F.col("share").alias("budget"))
+    return out.drop("supply")
 
 
 def mix(docs: DataFrame, budget: float | None = None, levels: Sequence[str] = LEVELS,

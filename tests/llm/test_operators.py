@@ -242,6 +242,17 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     assert mixture.mix(docs.limit(0)).count() == 0
 
 
+def test_mixture_without_its_largest_source(spark):
+    rng = random.Random(1)
+    sizes = {("web", "en", "a"): 300, ("web", "en", "b"): 50, ("books", "en", "c"): 100}
+    data = [(i, sentence(rng, 20), *k) for i, k in enumerate(k for k, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(data, "doc_id long, text string, domain string, lang string, source string")
+    weights = {("web",): 0.8, ("books",): 0.2, ("web", "en", "a"): 0.0}
+    got = dict(map(tuple, mixture.mix(docs, budget=4000, weights=weights).groupBy("source").sum("n_tokens").collect()))
+    # Source b supplies 2,000 in two passes; what it lacks of its family's share falls to the books.
+    assert set(got) == {"b", "c"} and got["b"] == 2000 and 1980 <= got["c"] <= 2000
+
+
 def test_packing_round_trip(docs, rows):
     vocabulary = packing.read_vocabulary()
     packed = packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), vocabulary, capacity=256).toPandas()
