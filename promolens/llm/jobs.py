@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm import (
-    decontaminate, licenses, line_dedup, mixture, packing, quality_model, quality_rules, simhash,
-    suffix_dedup, toxicity,
+    alignment, decontaminate, licenses, line_dedup, mixture, packing, quality_model, quality_rules, sharding,
+    simhash, suffix_dedup, toxicity,
 )
 from promolens.llm.common import read_table
 from promolens.llm.labels import held_out
@@ -88,3 +88,26 @@ def substring_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.col("n_bytes") - F.length("kept")
     return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+SHARDS = 24
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Shard and slot of every document, and the shard it would have with one more.
+
+    A document's size counts its UTF-8 bytes and 8 more for its length.
+    """
+    text, tree = F.coalesce("text", F.lit("")), sharding.even_tree(shards)
+    placed = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), sharding.shard_of(F.col("doc_id"), tree).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), sharding.grow(tree)).alias("grown_shard"))
+    return sharding.number_rows(placed, "shard").select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece vocabulary cut every document, and how usual its overlaps are."""
+    found = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), alignment.read_vocabularies())
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
