@@ -20,18 +20,20 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.common import stored
 
-CACHED_WORDS, CACHED_LENGTH = 250_000, 48
-GROUP_CHARS = 1 << 20
+CACHED_WORDS, CACHED_LENGTH = 200_000, 48
+GROUP_BYTES, GROUP_LINKS = 1 << 19, 1 << 18
 FREQUENT_PAIRS = 1 << 21
 
 # A word starts at a space that follows something else; a lone last space stays with the word before it.
@@ -81,6 +83,18 @@ def overlaps(left_ends: np.ndarray, right_ends: np.ndarray) -> tuple[np.ndarray,
     return left, np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)
 
 
+def spell_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, last: np.ndarray) -> list[bytes]:
+    """``a1,a2|b1;a3|b2,b3`` for each word; ``last`` holds the groups that end a word."""
+    group, side = np.r_[a_group, b_group], np.repeat([0, 1], [len(a_ids), len(b_ids)])
+    order = np.argsort(2 * group + side, kind="stable")
+    group, side = group[order], side[order]
+    next_group = np.r_[group[1:] != group[:-1], True]
+    kind = np.where(next_group, 2, np.r_[side[1:] != side[:-1], False])
+    kind[next_group & np.isin(group, last)] = 3
+    ids = map(str, np.r_[a_ids, b_ids][order].tolist())
+    return "".join(chain.from_iterable(zip(ids, map(",|;\n".__getitem__, kind.tolist())))).encode().split(b"\n")[:-1]
+
+
 class Aligner:
     """Aligns texts word by word and remembers short words."""
 
@@ -112,25 +126,23 @@ class Aligner:
                 out[word] = None
         if not whole:
             return out
-        a_ids = np.fromiter(chain.from_iterable(left[i] for i in whole), np.int64)
-        b_ids = np.fromiter(chain.from_iterable(right[i] for i in whole), np.int64)
+        a_counts, b_counts = (np.array([len(ids[i]) for i in whole]) for ids in (left, right))
+        a_ids = np.fromiter(chain.from_iterable(left[i] for i in whole), np.int64, a_counts.sum())
+        b_ids = np.fromiter(chain.from_iterable(right[i] for i in whole), np.int64, b_counts.sum())
+        del left, right
         a_ends, b_ends = np.cumsum(self.left_lengths[a_ids]), np.cumsum(self.right_lengths[b_ids])
         a_group, b_group = group_ends(a_ends, b_ends)
+        b_until = np.cumsum(b_counts)
+        spelled = spell_groups(a_ids, b_ids, a_group, b_group, b_until - 1)
+        closing = np.r_[0, np.cumsum(np.bincount(b_group, minlength=len(b_ids)) > 0)]  # groups closed by each right token
+        n_groups = np.diff(closing[np.r_[0, b_until]])
         link_a, link_b = overlaps(a_ends, b_ends)
         pairs = pair_codes(a_ids[link_a], b_ids[link_b], len(self.right_bytes)).astype(pair_type(self.left_bytes, self.right_bytes))
-        links_until = np.searchsorted(link_a, np.cumsum([len(left[i]) for i in whole]))
-        a_group, b_group = a_group.tolist(), b_group.tolist()
-        at_a = at_b = at_link = 0
-        for i, link_end in zip(whole, links_until.tolist()):
-            a, b = left[i], right[i]
-            groups: dict[int, tuple[list, list]] = {}
-            for token, group in zip(a, a_group[at_a:at_a + len(a)]):
-                groups.setdefault(group, ([], []))[0].append(str(token))
-            for token, group in zip(b, b_group[at_b:at_b + len(b)]):
-                groups[group][1].append(str(token))
-            spelled = ";".join(f"{','.join(x)}|{','.join(y)}" for x, y in groups.values())
-            out[words[i]] = (len(a), len(b), len(groups), spelled.encode(), pairs[at_link:link_end].tobytes())
-            at_a, at_b, at_link = at_a + len(a), at_b + len(b), link_end
+        until = np.searchsorted(link_a, np.cumsum(a_counts)) * pairs.itemsize
+        raw, begin = pairs.tobytes(), 0
+        for i, n_a, n_b, n, groups, end in zip(whole, a_counts.tolist(), b_counts.tolist(), n_groups.tolist(), spelled, until.tolist()):
+            out[words[i]] = (n_a, n_b, n, groups, raw[begin:end])
+            begin = end
         return out
 
     def align(self, texts: list[str | None]) -> list[tuple]:
@@ -163,6 +175,12 @@ def pair_type(left: list, right: list) -> type:
     return np.int32 if len(left) * len(right) < 2**31 else np.int64
 
 
+def slices(batch: pa.RecordBatch, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The batch cut where ``group``, one ascending number per row, changes."""
+    cuts = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(group)].tolist()
+    return (batch.slice(begin, end - begin) for begin, end in zip(cuts, cuts[1:]) if begin < end)
+
+
 @lru_cache(maxsize=1)
 def shared_aligner(byte_level: str, pieces: bytes) -> Aligner:
     """One aligner for each Python worker, so that its words stay known from task to task."""
@@ -180,15 +198,13 @@ def token_groups(docs: DataFrame, vocabularies: tuple[str, bytes]) -> DataFrame:
     def groups(batches):
         aligner = shared_aligner(*vocabularies)
         for batch in batches:
-            rows, ids, texts = (c.to_pylist() for c in batch.columns)
-            sizes = np.cumsum([len(t or "") for t in texts]) // GROUP_CHARS
-            for same_group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
-                found = aligner.align([texts[i] for i in same_group])
+            sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            for part in slices(batch, sizes // GROUP_BYTES):
+                found = aligner.align(part.column("text").to_pylist())
                 pairs = [np.sort(np.frombuffer(f[4], wide)) for f in found]
                 offsets = np.r_[0, np.cumsum([len(p) for p in pairs])]
                 yield pa.record_batch({
-                    "row": pa.array([rows[i] for i in same_group], pa.int64()),
-                    "doc_id": pa.array([ids[i] for i in same_group], batch.schema.field("doc_id").type),
+                    "row": part.column("row"), "doc_id": part.column("doc_id"),
                     **{name: pa.array([f[k] for f in found], pa.int64()) for k, name in enumerate(("n_a", "n_b", "n_groups"))},
                     "groups_sha256": pa.array([hashlib.sha256(f[3]).hexdigest() if f[0] else "" for f in found]),
                     "pairs": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(pairs)))})
@@ -220,7 +236,8 @@ def align_tokenizers(docs: DataFrame, vocabularies: tuple[str, bytes], frequent:
 
     def look_up(batches):
         pairs, n, best = table.value
-        for batch in batches:
+        parts = (part for batch in batches for part in slices(batch, batch.column("pairs").offsets.to_numpy()[1:] // GROUP_LINKS))
+        for batch in parts:
             lists = batch.column("pairs")
             values, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
             at = np.minimum(np.searchsorted(pairs, values), max(len(pairs) - 1, 0))
