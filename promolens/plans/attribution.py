@@ -6,12 +6,12 @@ window, and before the same offer is sent again, belong to that receipt. A
 customer is *influenced* when they viewed the offer no later than they
 completed it.
 
-Scale notes. Every range condition is paired with an equi-key that contains
-the person, so no join degenerates into a nested loop. Events are first reduced
-to one row per (person, hour) or (person, offer, hour): the test has a bounded
-number of hours, so even a very busy shared account contributes a bounded
-number of rows per key. Purchase ranges are joined through day buckets, which
-splits a busy person's work across many join keys.
+Scale notes. Receipts, views and completions are first reduced to one row per
+person, offer and hour. Each hour then carries the newest receipt up to it, and
+purchases meet influence intervals in a running count of open intervals, so
+neither needs a range join, and even a very busy shared account brings no more rows
+into one window than the log has hours. Only spending per window joins by range,
+keyed by person and day.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from promolens import DEFAULT_AS_OF
 from promolens.functions import payload
 from promolens.functions.bins import encode
-from promolens.functions.vocab import CHANNELS, EVENT_COMPLETED, EVENT_VIEWED, OFFER_TYPES
+from promolens.functions.vocab import CHANNELS, EVENT_COMPLETED, EVENT_RECEIVED, EVENT_VIEWED, OFFER_TYPES
 from promolens.plans.cleaning import CLEAN_PROFILES_SQL, clean_profiles
-from promolens.plans.events import hourly_purchases, receipts_raw, responses
+from promolens.plans.events import hourly_purchases, offer_log, purchases
 
 HOURS_PER_BUCKET = 24
 SEGMENT = ["gender", "age_group", "income_range"]
@@ -36,22 +36,62 @@ def _catalogue(offers: DataFrame) -> DataFrame:
         "channels")
 
 
-def receipt_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
-    """Receipts of catalogue offers with their window and offer attributes.
+def receipt_hours(log: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per person, offer and hour with a receipt: what followed, and the neighbouring receipts.
+
+    ``log`` comes from :func:`promolens.plans.events.offer_log`. A view or completion
+    belongs to the newest receipt up to its hour, if it is still valid then. Of several
+    receipts in an hour (``first_id`` to ``last_id``) the last one gets the responses.
+    """
+    received, pair = F.col("event") == EVENT_RECEIVED, ["person", "offer_key"]
+    hours = log.groupBy(*pair, "time").agg(
+        F.min(F.when(received, F.col("event_id"))).alias("first_id"), F.max(F.when(received, F.col("event_id"))).alias("last_id"),
+        F.max(F.col("event") == EVENT_VIEWED).alias("has_view"), F.max(F.col("event") == EVENT_COMPLETED).alias("has_complete"))
+    newest = F.last(F.when(F.col("last_id").isNotNull(), F.col("time")), ignorenulls=True).over(
+        Window.partitionBy(*pair).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    end_h = lambda start: (start + F.col("duration") * F.lit(24)).cast("long")
+    valid = F.col("time") <= end_h(F.col("start_h"))
+    spans = (hours.withColumn("start_h", newest).where(F.col("start_h").isNotNull())
+             .join(offers.select(F.col("id").alias("offer_key"), "duration"), "offer_key")
+             .groupBy(*pair, "start_h", "duration").agg(
+                 F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"),
+                 F.min(F.when(F.col("has_view") & valid, F.col("time"))).alias("view_h"),
+                 F.min(F.when(F.col("has_complete") & valid, F.col("time"))).alias("complete_h")))
+    order = Window.partitionBy(*pair).orderBy("start_h")
+    return spans.select(*pair, "start_h", end_h(F.col("start_h")).alias("end_h"), "first_id", "last_id", "view_h", "complete_h",
+                        F.lead("start_h").over(order).alias("next_h"), end_h(F.lag("start_h").over(order)).alias("prev_end_h"))
+
+
+def receipts_with_funnel(log: DataFrame, offers: DataFrame, followed: DataFrame | None = None) -> DataFrame:
+    """Every receipt of a catalogue offer: its window, its neighbours, its offer's attributes and its funnel.
 
     ``next_receipt_h`` is the next receipt of the same person and offer in
     ``(time, event_id)`` order, and ``prev_end_h`` the end of the previous one.
+    ``followed`` limits the rows that responses and neighbours are taken from (all of ``log`` by default).
     """
-    rec = receipts_raw(events).join(_catalogue(offers), "offer_key")
-    order = Window.partitionBy("person", "offer_key").orderBy("time", "event_id")
-    end_h = (F.col("time") + F.col("duration") * F.lit(24)).cast("long")
-    return rec.select(
-        F.col("event_id").alias("receipt_id"), "person", "offer_key", "offer_type",
-        F.col("time").alias("start_h"), end_h.alias("end_h"),
-        F.lead("time").over(order).alias("next_receipt_h"),
-        F.lag(end_h).over(order).alias("prev_end_h"),
-        F.lag("time").over(order).isNotNull().alias("resent"),
-        "difficulty", "reward", "channels")
+    received = (log.where(F.col("event") == EVENT_RECEIVED)
+                .select(F.col("event_id").alias("receipt_id"), "person", "offer_key", F.col("time").alias("start_h")).distinct())
+    hours = receipt_hours(log if followed is None else followed, offers).drop("end_h")
+    first, last = F.col("receipt_id") == F.col("first_id"), F.col("receipt_id") == F.col("last_id")
+    view_h, complete_h = (F.when(last, F.col(c)) for c in ("view_h", "complete_h"))
+    end_h = (F.col("start_h") + F.col("duration") * F.lit(24)).cast("long")
+    return received.join(_catalogue(offers), "offer_key").join(hours, ["person", "offer_key", "start_h"]).select(
+        "receipt_id", "person", "offer_key", "offer_type", "start_h", end_h.alias("end_h"),
+        F.when(last, F.col("next_h")).otherwise(F.col("start_h")).alias("next_receipt_h"),
+        F.when(first, F.col("prev_end_h")).otherwise(end_h).alias("prev_end_h"),
+        (~first | F.col("prev_end_h").isNotNull()).alias("resent"), "difficulty", "reward", "channels",
+        view_h.alias("view_h"), complete_h.alias("complete_h"),
+        view_h.isNotNull().alias("viewed"), complete_h.isNotNull().alias("completed"),
+        F.coalesce(view_h <= complete_h, F.lit(False)).alias("influenced"))
+
+
+FUNNEL = ["receipt_id", "person", "offer_key", "view_h", "complete_h", "viewed", "completed", "influenced"]
+
+
+def receipt_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """Receipts of catalogue offers with their window, neighbours and offer attributes."""
+    received = offer_log(events, [EVENT_RECEIVED])
+    return receipts_with_funnel(received, offers).drop(*FUNNEL[3:])
 
 
 def offer_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
@@ -60,45 +100,14 @@ def offer_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
         "receipt_id", "person", "offer_key", "offer_type", "start_h", "end_h", "next_receipt_h")
 
 
-def _response_hours(events: DataFrame) -> DataFrame:
-    """Hours in which a person viewed or completed an offer, one row per (person, offer, hour)."""
-    return (responses(events)
-            .groupBy("person", "offer_key", "time")
-            .agg(F.max((F.col("event") == EVENT_VIEWED).cast("int")).alias("has_view"),
-                 F.max((F.col("event") == EVENT_COMPLETED).cast("int")).alias("has_complete")))
-
-
-def funnel_from_windows(windows: DataFrame, events: DataFrame) -> DataFrame:
-    """Per receipt: first view and completion inside its window and before the resend."""
-    hours = _response_hours(events)
-    w = windows.alias("w")
-    h = hours.alias("h")
-    inside = ((F.col("h.time") >= F.col("w.start_h")) & (F.col("h.time") <= F.col("w.end_h"))
-              & (F.col("w.next_receipt_h").isNull() | (F.col("h.time") < F.col("w.next_receipt_h"))))
-    joined = w.join(h, (F.col("w.person") == F.col("h.person"))
-                    & (F.col("w.offer_key") == F.col("h.offer_key")) & inside, "left")
-    agg = joined.groupBy(F.col("w.person").alias("person"), F.col("w.offer_key").alias("offer_key"),
-                         F.col("w.receipt_id").alias("receipt_id")).agg(
-        F.min(F.when(F.col("h.has_view") == 1, F.col("h.time"))).alias("view_h"),
-        F.min(F.when(F.col("h.has_complete") == 1, F.col("h.time"))).alias("complete_h"))
-    return agg.select(
-        "receipt_id", "person", "offer_key", "view_h", "complete_h",
-        F.col("view_h").isNotNull().alias("viewed"),
-        F.col("complete_h").isNotNull().alias("completed"),
-        F.coalesce(F.col("view_h") <= F.col("complete_h"), F.lit(False)).alias("influenced"))
+def funnel_with_offer(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """The funnel beside each receipt's window and offer attributes."""
+    return receipts_with_funnel(offer_log(events, [EVENT_RECEIVED]), offers, offer_log(events))
 
 
 def offer_funnel(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Per receipt: view_h, complete_h and whether the customer was influenced."""
-    return funnel_from_windows(offer_windows(events, offers), events)
-
-
-def funnel_with_offer(events: DataFrame, offers: DataFrame) -> DataFrame:
-    """The funnel beside each receipt's window and offer attributes."""
-    windows = receipt_windows(events, offers)
-    funnel = funnel_from_windows(windows.select(
-        "receipt_id", "person", "offer_key", "start_h", "end_h", "next_receipt_h"), events)
-    return funnel.join(windows.drop("person", "offer_key"), "receipt_id")
+    return funnel_with_offer(events, offers).select(*FUNNEL)
 
 
 def _day_buckets(lo: Column, hi: Column) -> Column:
@@ -164,13 +173,27 @@ def influence_intervals(funnel: DataFrame) -> DataFrame:
             .where(F.col("lo") <= F.col("hi")))
 
 
+def purchases_by_influence(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Purchases per person and hour, with ``influenced`` true inside any of the person's intervals.
+
+    Each interval opens at ``lo`` and closes after ``hi``; a running count tells how many are open.
+    """
+    steps = intervals.select("person", F.inline(F.array(
+        F.struct(F.col("lo").alias("time"), F.lit(1).alias("step")), F.struct((F.col("hi") + 1).alias("time"), F.lit(-1).alias("step")))))
+    timeline = (purchases(events).select("person", "time", F.lit(0).alias("step"), "amount", F.lit(1).alias("bought"))
+                .unionByName(steps, allowMissingColumns=True)
+                .groupBy("person", "time").agg(F.sum("step").alias("step"), F.count("bought").alias("n_purchases"),
+                                               F.sum("amount").cast(payload.MONEY).alias("amount")))
+    opened = F.sum("step").over(Window.partitionBy("person").orderBy("time")
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return timeline.withColumn("influenced", opened > 0).where("n_purchases > 0").drop("step")
+
+
 def baseline_purchases(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Hourly purchase rows that fall inside no influence interval of their person."""
-    funnel = funnel_with_offer(events, offers)
-    intervals = influence_intervals(funnel)
-    hourly = hourly_purchases(events)
-    covered = purchases_in_intervals(intervals, hourly).select("person", "time").distinct()
-    return hourly.join(covered, ["person", "time"], "left_anti")
+    funnel = receipt_hours(offer_log(events), offers).select(
+        F.col("last_id").alias("receipt_id"), "person", "view_h", "complete_h", "end_h", F.col("view_h").isNotNull().alias("viewed"))
+    return purchases_by_influence(events, influence_intervals(funnel)).where(~F.col("influenced")).drop("influenced")
 
 
 def segments(profiles: DataFrame, as_of: str) -> DataFrame:
@@ -381,12 +404,10 @@ def incremental_spend_by_segment(events: DataFrame, offers: DataFrame, profiles:
     reached = F.max("hi").over(Window.partitionBy("person").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1))
     hours = starts.withColumn("added", F.col("hi") - F.greatest("lo", reached + 1) + 1).groupBy("person").agg(
         F.sum(F.greatest("added", F.lit(0))).alias("influenced_hours"))
-    hourly = hourly_purchases(events)
-    covered = purchases_in_intervals(intervals, hourly).select("person", "time", F.lit(True).alias("_in")).distinct()
-    tagged = hourly.join(covered, ["person", "time"], "left")
-    spend = tagged.groupBy("person").agg(
-        F.sum(F.when(F.col("_in"), F.col("amount"))).alias("influenced_amount"),
-        F.sum(F.when(F.col("_in").isNull(), F.col("amount"))).alias("baseline_amount"))
+    hourly = purchases_by_influence(events, intervals)
+    spend = hourly.groupBy("person").agg(
+        F.sum(F.when(F.col("influenced"), F.col("amount"))).alias("influenced_amount"),
+        F.sum(F.when(~F.col("influenced"), F.col("amount"))).alias("baseline_amount"))
     people = (funnel.select("person").union(hourly.select("person")).distinct()
               .join(hours, "person", "left").join(spend, "person", "left")
               .join(segments(profiles, as_of), "person", "left").crossJoin(log))

@@ -27,16 +27,18 @@ def events_of(events: DataFrame, labels: list[str], *cols) -> DataFrame:
     return rows.dropDuplicates(["event_id"])
 
 
-def receipts_raw(events: DataFrame) -> DataFrame:
-    """Offer receipts with their offer key, each event_id once."""
-    return events_of(events, [EVENT_RECEIVED], "person", "time",
-                     payload.offer_key(F.col("value")).alias("offer_key"))
+OFFER_LABELS = [EVENT_RECEIVED, EVENT_VIEWED, EVENT_COMPLETED]
+
 
+def offer_log(events: DataFrame, labels: list[str] = OFFER_LABELS) -> DataFrame:
+    """Offer events as (event_id, person, event, time, offer_key); copies of a row are left in."""
+    return events.where(F.col("event").isin(labels)).select(
+        "event_id", "person", "event", "time", payload.offer_key(F.col("value")).alias("offer_key"))
 
-def responses(events: DataFrame) -> DataFrame:
-    """Offer views and completions with their offer key, each event_id once."""
-    return events_of(events, [EVENT_VIEWED, EVENT_COMPLETED], "person", "event", "time",
-                     payload.offer_key(F.col("value")).alias("offer_key"))
+
+def receipts_raw(events: DataFrame) -> DataFrame:
+    """Offer receipts with their offer key, each event_id once."""
+    return offer_log(events, [EVENT_RECEIVED]).drop("event").distinct()
 
 
 def purchases(events: DataFrame) -> DataFrame:
