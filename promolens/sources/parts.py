@@ -9,6 +9,8 @@ the part being rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -16,9 +18,9 @@ from pyspark.sql.utils import AnalysisException
 BATCH = "batch"
 
 
-def write_part(df: DataFrame, table: str, part_id) -> None:
-    """Replace part ``part_id`` of ``table`` with ``df``."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={part_id}")
+def write_part(df: DataFrame, table: str, part_id, folders: Sequence[str] = ()) -> None:
+    """Replace part ``part_id`` of ``table`` with ``df``, in a folder per value of the columns ``folders``."""
+    df.write.mode("overwrite").partitionBy(*folders).parquet(f"{table.rstrip('/')}/{BATCH}={part_id}")
 
 
 def read_parts(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

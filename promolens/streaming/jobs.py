@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from promolens.functions import payload
 from promolens.functions.vocab import (
     EVENT_COMPLETED, EVENT_LABELS, EVENT_RECEIVED, EVENT_TRANSACTION, EVENT_VIEWED, TEST_START,
 )
 from promolens.plans import ingest
+from promolens.plans.attribution import FUNNEL, receipts_with_funnel
+from promolens.plans.events import offer_log
 from promolens.sources import OFFER_EVENTS_SCHEMA, TRANSCRIPT_LINES_SCHEMA, parts
 from promolens.streaming.sinks import batch_part, latest, run_available, write_batch
 
@@ -217,103 +217,45 @@ FUNNEL_SCHEMA = T.StructType([
     T.StructField("complete_h", T.LongType()), T.StructField("viewed", T.BooleanType()),
     T.StructField("completed", T.BooleanType()), T.StructField("influenced", T.BooleanType())])
 
-_FUNNEL_STATE = T.StructType([
-    T.StructField("receipt_ids", T.ArrayType(T.LongType())),
-    T.StructField("receipt_offers", T.ArrayType(T.StringType())),
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("view_offers", T.ArrayType(T.StringType())),
-    T.StructField("view_hours", T.ArrayType(T.LongType())),
-    T.StructField("complete_offers", T.ArrayType(T.StringType())),
-    T.StructField("complete_hours", T.ArrayType(T.LongType()))])
-
-
-def funnel_updater(received: str = EVENT_RECEIVED, viewed: str = EVENT_VIEWED,
-                   completed: str = EVENT_COMPLETED):
-    """The per-customer state function for ``applyInPandasWithState``.
-
-    The state of a customer is their receipts and the (offer, hour) pairs in
-    which they viewed or completed an offer; there is at most one pair per
-    offer and test hour, so even a very busy account has bounded state. Only
-    the offers touched by the incoming rows are re-emitted. Built as a closure
-    so that it ships to Python workers by value: executors need pandas, not
-    this package.
-    """
-    columns = [f.name for f in FUNNEL_SCHEMA.fields]
-
-    def rows_for(person, offer_key, receipts, views, completes):
-        ordered = sorted(receipts, key=lambda r: (r[1], r[0]))
-        out = []
-        for i, (rid, start, end) in enumerate(ordered):
-            nxt = ordered[i + 1][1] if i + 1 < len(ordered) else None
-            inside_v = [h for h in views if start <= h <= end and (nxt is None or h < nxt)]
-            inside_c = [h for h in completes if start <= h <= end and (nxt is None or h < nxt)]
-            v = min(inside_v) if inside_v else None
-            c = min(inside_c) if inside_c else None
-            out.append((rid, person, offer_key, v, c, v is not None, c is not None,
-                        v is not None and c is not None and v <= c))
-        return out
-
-    def update(key, batches, state):
-        (person,) = key
-        receipts, views, completes = {}, set(), set()
-        if state.exists:
-            rids, roffers, starts, ends, voffers, vhours, coffers, chours = state.get
-            receipts = {int(r): (o, int(s), int(e)) for r, o, s, e in zip(rids, roffers, starts, ends)}
-            views = set(zip(voffers, (int(h) for h in vhours)))
-            completes = set(zip(coffers, (int(h) for h in chours)))
-        touched = set()
-        for pdf in batches:
-            for rid, label, hour, offer_key, end in zip(
-                    pdf.event_id.tolist(), pdf.event.tolist(), pdf.time.tolist(),
-                    pdf.offer_key.tolist(), pdf.end_h.tolist()):
-                touched.add(offer_key)
-                if label == received:
-                    if pd.notna(end):
-                        receipts[int(rid)] = (offer_key, int(hour), int(end))
-                elif label == viewed:
-                    views.add((offer_key, int(hour)))
-                elif label == completed:
-                    completes.add((offer_key, int(hour)))
-        rids = list(receipts)
-        vs, cs = sorted(views), sorted(completes)
-        state.update((rids, [receipts[r][0] for r in rids], [receipts[r][1] for r in rids],
-                      [receipts[r][2] for r in rids], [o for o, _ in vs], [h for _, h in vs],
-                      [o for o, _ in cs], [h for _, h in cs]))
-        rows = []
-        for offer_key in touched:
-            mine = [(r, s, e) for r, (o, s, e) in receipts.items() if o == offer_key]
-            if mine:
-                rows += rows_for(person, offer_key, mine, [h for o, h in views if o == offer_key],
-                                 [h for o, h in completes if o == offer_key])
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
-
-    return update
+OFFER_LOG_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("person", T.StringType()),
+    T.StructField("event", T.StringType()), T.StructField("time", T.LongType()),
+    T.StructField("offer_key", T.StringType()), T.StructField("bucket", T.IntegerType())])
+PERSON_BUCKETS = 16
 
 
 def offer_funnel_stream(spark: SparkSession, source: str, offers: DataFrame, table: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None):
-    """Per-receipt funnel rows, re-emitted whenever a receipt, view or completion
-    of the same person and offer arrives, late rows included.
-
-    Receipts are keyed by event_id and responses by (offer, hour) in the
-    state, so repeated deliveries and bursts within an hour change nothing.
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        buckets: int = PERSON_BUCKETS):
+    """Per-receipt funnel rows, written again when an event of the same person and offer may change them.
+
+    Offer events are kept beside the checkpoint, in buckets of persons and in order
+    of time. A batch can only change receipts that were still valid at its events, so
+    it reads the buckets of its persons, from one validity period before its earliest
+    event to one after its latest, and works out the receipts of the touched persons and offers
+    anew with the same plan as the batch job. Copies and late rows need no special care.
     """
-    cat = offers.select(F.col("id").alias("offer_key"), "duration")
-    s = read_log_stream(spark, source, max_files_per_trigger).where(
-        F.col("event").isin(EVENT_RECEIVED, EVENT_VIEWED, EVENT_COMPLETED))
-    rows = (s.select(F.when(F.col("event") == EVENT_RECEIVED, F.col("event_id")).alias("event_id"),
-                     "person", "event", "time",
-                     payload.offer_key(F.col("value")).alias("offer_key"))
-            .where(F.col("offer_key").isNotNull())
-            .join(cat, "offer_key", "left")
-            .withColumn("end_h", (F.col("time") + F.col("duration") * F.lit(24)).cast("long"))
-            .drop("duration"))
-    out = rows.groupBy("person").applyInPandasWithState(
-        funnel_updater(), outputStructType=FUNNEL_SCHEMA, stateStructType=_FUNNEL_STATE,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-    return _changelog_query(out, table, checkpoint)
+    kept = f"{checkpoint}/offer_log"
+    longest = offers.agg(F.ceil(F.max(F.col("duration") * 24)).cast("long")).first()[0] or 0
+    near = F.col("time").between(F.col("_from") - longest, F.col("_to") + longest)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("person"), F.lit(buckets)).cast("int")
+        log = offer_log(batch).where(F.col("offer_key").isNotNull()).withColumn("bucket", bucket)
+        parts.write_part(log.repartition("bucket").sortWithinPartitions("bucket", "time"), kept, batch_part(batch_id), ["bucket"])
+        history = parts.read_parts(spark, kept, OFFER_LOG_SCHEMA)
+        arrived = history.where(F.col(parts.BATCH) == batch_part(batch_id))
+        found = arrived.agg(F.collect_set("bucket"), F.min("time"), F.max("time")).first()
+        if not found[0]:
+            return
+        touched = arrived.groupBy("person", "offer_key").agg(F.min("time").alias("_from"), F.max("time").alias("_to"))
+        known = (history.where(F.col("bucket").isin(found[0]) & F.col("time").between(found[1] - longest, found[2] + longest))
+                 .join(touched, ["person", "offer_key"]).where(near))
+        changed = known.where(F.col("time") <= F.col("_to")).drop("_from", "_to", "bucket", parts.BATCH)
+        write_batch(receipts_with_funnel(changed, offers, known).select(*FUNNEL), table, batch_id)
+
+    stream = read_log_stream(spark, source, max_files_per_trigger)
+    return run_available(stream.writeStream.foreachBatch(update), f"{checkpoint}/stream")
 
 
 def read_offer_funnel(spark: SparkSession, table: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Streaming jobs: their final tables equal the batch results, also when the log
 arrives in many files, with a stop and restart, and with a replayed batch."""
 
+import collections
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from promolens import jobs
 from promolens.plans import attribution, ingest, spend
-from promolens.sources import read_table
+from promolens.sources import OFFER_EVENTS_SCHEMA, OFFERS_SCHEMA, read_table
 from promolens.streaming import jobs as streams
 from tests.oracle import check
 
@@ -104,6 +107,47 @@ def test_stateful_streams_in_many_batches(spark, tiny_dir, tmp_path):
           tiny_dir, ["time", "event"])
 
 
+def _event(event_id, person, event, hour, offer):
+    return event_id, person, event, hour, {"offer_id": offer}, dt.datetime(2019, 9, 2)
+
+
+def test_funnel_stream_with_late_rows_a_busy_pair_and_a_restart(spark, tmp_path):
+    # A made-up log: one account is sent the same offer every few hours; views arrive before their receipts, and late.
+    offers = spark.createDataFrame([("o", "bogo", 5, 5, 2.0, ["web"]), ("p", "discount", 5, 5, 1.0, ["web"])], OFFERS_SCHEMA)
+    rng = random.Random(3)
+    rows = [_event(i, "busy" if i % 3 else f"c{i % 7}", rng.choice(["offer received", "offer viewed", "offer completed"]),
+                   rng.randint(0, 200), rng.choice("op")) for i in range(900)]
+    rows += rows[:30]
+    rng.shuffle(rows)
+    source, staging = tmp_path / "log", tmp_path / "staging"
+    source.mkdir()
+    staging.mkdir()
+    args = (spark, str(source), offers, str(tmp_path / "f"), str(tmp_path / "ck"))
+    for i in range(6):
+        file = _single_file(spark.createDataFrame(rows[i * 155:(i + 1) * 155], OFFER_EVENTS_SCHEMA), str(staging), f"log-{i}.parquet")
+        os.rename(file, source / f"log-{i}.parquet")
+        if i in (2, 5):
+            streams.offer_funnel_stream(*args, max_files_per_trigger=1)
+            commits = sorted(int(p) for p in os.listdir(tmp_path / "ck/stream/commits") if p.isdigit())
+            for name in (str(commits[-1]), f".{commits[-1]}.crc"):  # as if it stopped before noting its last batch
+                (tmp_path / "ck/stream/commits" / name).unlink(missing_ok=True)
+    streams.offer_funnel_stream(*args)
+    log = spark.createDataFrame(rows, OFFER_EVENTS_SCHEMA)
+    expected = collections.Counter(map(tuple, attribution.offer_funnel(log, offers).collect()))
+    assert collections.Counter(map(tuple, streams.read_offer_funnel(spark, str(tmp_path / "f")).collect())) == expected
+    plain = [(i, p, e, t, v["offer_id"]) for i, p, e, t, v, _ in set((*r[:4], tuple(r[4].items()), r[5]) for r in rows) for v in [dict(v)]]
+    receipts = sorted((r for r in plain if r[2] == "offer received"), key=lambda r: (r[1], r[4], r[3], r[0]))
+    by_hand = collections.Counter()
+    for i, (rid, person, _, start, offer) in enumerate(receipts):
+        following = receipts[i + 1] if i + 1 < len(receipts) and receipts[i + 1][1::3] == (person, offer) else None
+        end = min(start + {"o": 48, "p": 24}[offer], following[3] - 1 if following else 10**9)
+        first = {e: min((t for _, p, e2, t, o in plain if (p, e2, o) == (person, e, offer) and start <= t <= end), default=None)
+                 for e in ("offer viewed", "offer completed")}
+        v, c = first["offer viewed"], first["offer completed"]
+        by_hand[rid, person, offer, v, c, v is not None, c is not None, v is not None and c is not None and v <= c] += 1
+    assert expected == by_hand
+
+
 def test_feed_files_in_any_order(spark, tiny_dir, tmp_path):
     lines = read_table(spark, tiny_dir, "transcript_lines").toPandas()
     source = tmp_path / "feed"
