@@ -3,11 +3,14 @@
 A text is normalised to lower-case words, and every known licence sentence in them
 becomes its identifier, however its lines are wrapped, punctuated or marked as comments.
 A licence is found where its rule's identifiers follow each other in the document's
-sequence. Everything is one projection of built-in functions, so nothing is shuffled.
+sequence. A rule uses up the sentences it matches, so a text is not also taken for a
+licence whose wording is part of its own. Everything is one projection of built-in
+functions, so nothing is shuffled.
 
 Defined results: null and empty texts hold no licence; repeated rows get equal results;
 a sentence repeated in a row counts once in the sequence; where one known sentence
-begins another, the longer one counts.
+begins another, the longer one counts. Extra columns are ignored, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,6 +41,23 @@ SENTENCES = {
                 "License, or (at your option) any later version",
     "gpl3-free": "free software: you can redistribute it and/or modify it under the terms of the GNU "
                  "General Public License as published by the Free Software Foundation, version 3",
+    "gpl2-free": "free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "General Public License as published by the Free Software Foundation; either version 2 of the "
+                 "License, or (at your option) any later version",
+    "lgpl21-free": "free software; you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation; either version 2.1 "
+                   "of the License, or (at your option) any later version",
+    "lgpl3-free": "free software: you can redistribute it and/or modify it under the terms of the GNU "
+                  "Lesser General Public License as published by the Free Software Foundation, either version 3 of "
+                  "the License, or (at your option) any later version",
+    "agpl3-free": "free software: you can redistribute it and/or modify it under the terms of the GNU "
+                  "Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                  "the License, or (at your option) any later version",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                 "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                 "in all copies",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "gpl-hope": "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
@@ -68,6 +88,13 @@ RULES = (
     ("GPL-3.0-only", ("gpl3-free",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
     ("GPL-3.0-or-later", ("gpl3-notice-later",)),
+    ("GPL-2.0-or-later", ("gpl2-free",)),
+    ("LGPL-2.1-or-later", ("lgpl21-free",)),
+    ("LGPL-3.0-or-later", ("lgpl3-free",)),
+    ("AGPL-3.0-or-later", ("agpl3-free",)),
+    ("MPL-2.0", ("mpl2-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("Unlicense", ("unlicense",)),
     ("BSD-2-Clause", ("bsd-grant",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-4.0", ("cc-by",)),
@@ -80,6 +107,8 @@ RULES = (
     ("CC0-1.0", ("cc0-dedicated",)),
     ("proprietary", ("reserved",)),
 )
+# What a text is only taken for when no licence is found in it.
+WITHOUT_LICENSE = "proprietary"
 
 
 def normalised(text: str) -> str:
@@ -98,9 +127,19 @@ def sentence_ids(text: Column, sentences=None) -> Column:
                lambda ids: F.filter(ids, lambda x, i: ~x.eqNullSafe(F.get(ids, i - 1))))
 
 
+def _matched(ids: Column, rules) -> Column:
+    """Licences of the rules that match, in order; each takes its sentences out of the sequence."""
+    table = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f" {' '.join(own)} ").alias("ids")) for name, own in rules])
+    start = F.struct(F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("found"))
+    apply = lambda state, rule: F.when(state["left"].contains(rule["ids"]), F.struct(
+        F.replace(state["left"], rule["ids"], F.lit(" - ")).alias("left"),
+        F.array_append(state["found"], rule["name"]).alias("found"))).otherwise(state)
+    return F.when(F.size(ids) > 0, F.aggregate(table, start, apply, lambda state: F.array_distinct(state["found"]))).otherwise(start["found"])
+
+
 def scan_licenses(docs: DataFrame, sentences=None, rules=RULES) -> DataFrame:
     """One row per document: doc_id, licenses (most specific rule first) and the sentence identifiers."""
-    held = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    found = F.array(*[F.when(held.contains(f" {' '.join(ids)} "), F.lit(name)) for name, ids in rules])
+    found = let(_matched(F.col("sentence_ids"), rules),
+                lambda x: F.when(F.size(x) > 1, F.array_remove(x, WITHOUT_LICENSE)).otherwise(x))
     return docs.select("doc_id", sentence_ids(F.col("text"), sentences).alias("sentence_ids")).select(
-        "doc_id", F.array_distinct(F.filter(found, lambda x: x.isNotNull())).alias("licenses"), "sentence_ids")
+        "doc_id", found.alias("licenses"), "sentence_ids")

@@ -112,8 +112,9 @@ def mix(docs: DataFrame, budget: float | None = None, levels: Sequence[str] = LE
     cuts = cuts.select(*[F.col(c).alias(f"c{c}") for c in names], F.coalesce(
         "last", F.shiftleft(F.col("edge"), 64 - RANGE_BITS) - 1).alias("last"))
     plan = stored(plan.join(cuts, [F.col(c).eqNullSafe(F.col(f"c{c}")) for c in names], "left").select(
-        *names, "whole", "rest", "last"), "mixture")
+        *names, F.col("whole").alias("_passes"), F.col("last").alias("_cut")), "mixture")
     # Without a cut the rest is zero words or the whole leaf, of which nothing is left to take.
-    epochs = F.col("whole") + F.when(rank <= F.col("last"), 1).otherwise(0)
+    rank = F.xxhash64(F.lit(seed), F.col("_passes") + 1, F.col("doc_id"))
+    epochs = F.col("_passes") + F.when(rank <= F.col("_cut"), 1).otherwise(0)
     return docs.join(plan, on(docs)).withColumn("n_tokens", tokens).withColumn(
-        "epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(1), epochs)))).drop(*names, "whole", "rest", "last")
+        "epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(1), epochs)))).drop(*names, "_passes", "_cut")

@@ -6,9 +6,10 @@ more than one document.
 
 Defined results: a null or empty text has no words, fails the base rule and is
 rejected. Repeated rows get equal results. The ``lang`` column, if there is one, tells which
-rules suit a text: stop words are only asked of languages that the list covers, and text
-written without spaces is counted in pairs of characters, whose length is not judged. A text
-without a language is taken for a covered one. Other extra columns are never read.
+rules suit a text: stop words are only asked of languages that the list covers, and the length of
+words is not judged in languages written without spaces, whose texts the filter counts in pairs of
+characters. A text without a language is taken for a covered one. Other extra columns are never
+read, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -101,8 +102,11 @@ def _language(docs: DataFrame) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(lang, F.lit("")), "^[A-Za-z]+", 0))
 
 
-def measures(text: Column, lang: Column) -> Column:
-    """All counts and ratios of a text as one struct, each computed once; null where one does not suit the language."""
+def measures(text: Column, lang: Column, pairs: bool = False) -> Column:
+    """All counts and ratios of a text as one struct, each computed once; null where one does not suit the language.
+
+    With ``pairs``, text written without spaces is counted in pairs of characters instead of words between spaces.
+    """
     full = F.coalesce(text, F.lit(""))
     unspaced = lang.isin(*UNSPACED_LANGUAGES)
 
@@ -125,7 +129,7 @@ def measures(text: Column, lang: Column) -> Column:
             F.when(lang.isin("", *STOP_WORD_LANGUAGES), over(m["n_stop"], m["n_words"])).alias("stop_word_ratio"),
             over(m["line_counts"]["dups"], m["line_counts"]["lines"]).alias("dup_line_ratio"))
 
-    spaced = F.when(unspaced, F.regexp_replace(full, UNSPACED_PAIRS, " $1 ")).otherwise(full)
+    spaced = F.when(unspaced, F.regexp_replace(full, UNSPACED_PAIRS, " $1 ")).otherwise(full) if pairs else full
     return let(let(spaced_words(spaced), build), ratios)
 
 
@@ -143,7 +147,7 @@ def compile_rules(m: Column, rules=DEFAULT_RULES) -> Column:
 
 
 def score_quality(docs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """One row per document: doc_id, the measures, ``base_failed`` and ``kept``."""
+    """One row per document: doc_id, the measures over words between spaces, ``base_failed`` and ``kept``."""
     m = F.col("m")
     return docs.select("doc_id", measures(F.col("text"), _language(docs)).alias("m")).select(
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
@@ -152,5 +156,5 @@ def score_quality(docs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 
 
 def keep_quality(docs: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """The documents that pass every rule, with all their columns."""
-    return docs.where(let(measures(F.col("text"), _language(docs)), lambda m: compile_rules(m, rules)))
+    """The documents that pass every rule, with all their columns; good text without spaces is kept as well."""
+    return docs.where(let(measures(F.col("text"), _language(docs), pairs=True), lambda m: compile_rules(m, rules)))

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from promolens.llm import (
     decontaminate, licenses, line_dedup, mixture, packing, quality_model, quality_rules, simhash, suffix_dedup,
@@ -344,6 +345,29 @@ modification, are permitted provided that the following conditions are met:""",
     "CC-BY-SA-4.0": "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC0-1.0": "To the extent possible under law, Ada Example has waived all copyright and related or neighboring rights to Atlas.",
     "proprietary": "Copyright 2020 Ada Example, all rights reserved.",
+    "GPL-2.0-or-later": """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.""",
+    "LGPL-2.1-or-later": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "AGPL-3.0-or-later": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU Affero General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at""",
+    "ISC": """Copyright (c) 2020, Ada Example
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 
@@ -351,7 +375,32 @@ def test_licenses_of_their_usual_headers_and_of_every_rule(spark):
     assert set(HEADERS) == {name for name, _ in licenses.RULES}
     data = [*HEADERS.items(), *[(f"{i} {name}", ".\n".join(licenses.SENTENCES[x] for x in ids))
                                 for i, (name, ids) in enumerate(licenses.RULES)]]
-    data += [("none", HEADERS["GPL-3.0-or-later"].replace("version 3", "version 2"))]
-    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(spark.createDataFrame(data, "doc_id string, text string")).collect()}
-    assert found.pop("none") == []
-    assert {k: v[:1] for k, v in found.items()} == {k: [k.split()[-1]] for k in found}
+    data += [("none", "Published under version 9 of a license by the Free Software Foundation."), ("empty", ""), ("null", None),
+             ("two", HEADERS["MIT"] + "\n\n" + HEADERS["BSD-3-Clause"] + "\nCopyright 2020 Ada Example. All rights reserved."),
+             ("both", HEADERS["BSD-3-Clause"] + "\n" + HEADERS["MIT"] + HEADERS["BSD-2-Clause"]), ("long", "free words " * 50000 + HEADERS["ISC"])]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in data + data[:3]], "doc_id string, text string, licenses string")
+    found = licenses.scan_licenses(docs).collect()
+    assert len(found) == len(data) + 3
+    found = {r.doc_id: r.licenses for r in found}
+    assert [found.pop(x) for x in ("none", "empty", "null")] == [[], [], []]
+    assert found.pop("two") == ["MIT", "BSD-3-Clause"] and found.pop("long") == ["ISC"]
+    assert found.pop("both") == ["MIT", "BSD-3-Clause", "BSD-2-Clause"]
+    assert found == {k: [k.split()[-1]] for k in found}
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_quality_counts_are_the_same_in_every_language(spark):
+    text = "的一是不了人我在有他这中大来上国 一二三 " * 30 + "ภาษาไทย"
+    docs = spark.createDataFrame([(lang, text) for lang in ("zh", "ja", "th", "en", None)], "lang string, text string").withColumn("doc_id", F.col("lang"))
+    found = {tuple(r[1:7]) for r in quality_rules.score_quality(docs).collect()}
+    assert found == {(61, sum(map(len, text.split())), 0, 0, 60, True)}
+
+
+def test_mixture_of_documents_with_clashing_columns_nulls_and_repeats(spark):
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, 20), "web", "en", rng.choice("ab"), 1, 2, 3) for i in range(100)]
+    rows += rows[:5] + [(None, None, None, None, None, 1, 2, 3), (200, "", "web", None, "a", 1, 2, 3), (201, "long words " * 60000, "web", "en", "c", 1, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string, last int, whole int, rest int")
+    found = mixture.mix(docs)
+    assert found.columns == [*docs.columns, "n_tokens", "epoch"]
+    assert found.where("last = 1 and whole = 2 and rest = 3").count() == found.count() > 50
