@@ -41,21 +41,3 @@ def reward(value: Column) -> Column:
 
 def has_amount(value: Column) -> Column:
     return _entry(value, "amount").isNotNull()
-
-
-def flatten_payload(df, col: str = "value", offer_token: str | None = None,
-                    amount_default=None, reward_default=None):
-    """Lift payload entries into typed columns ``offer_key``, ``amount``, ``reward``.
-
-    ``offer_token`` replaces an absent or empty offer key; the defaults replace
-    an absent amount or reward (for example 0 in the response fact table).
-    """
-    value = F.col(col)
-    key = offer_key(value) if offer_token is None else offer_key_or(value, offer_token)
-    amt = amount(value)
-    rew = reward(value)
-    if amount_default is not None:
-        amt = F.coalesce(amt, F.lit(amount_default).cast(MONEY))
-    if reward_default is not None:
-        rew = F.coalesce(rew, F.lit(reward_default).cast("int"))
-    return df.withColumns({"offer_key": key, "amount": amt, "reward": rew})

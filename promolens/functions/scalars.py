@@ -10,21 +10,11 @@ def days_to_hours(c: Column) -> Column:
     return c * F.lit(24)
 
 
-def null_sentinel(c: Column, sentinel) -> Column:
-    """Turn a placeholder value (such as age 118) into null."""
-    return F.nullif(c, F.lit(sentinel))
-
-
 def truncate_to_int(c: Column) -> Column:
     """Float to whole number, toward zero."""
     return c.try_cast("long")
 
 
-def fill_empty(c: Column, token: str = "N/A") -> Column:
-    """Turn an empty string into ``token``; null stays null."""
-    return F.when(c == "", F.lit(token)).otherwise(c)
-
-
 def parse_int_date(c: Column) -> Column:
     """A ``yyyyMMdd`` number as a date; null when it spells no real date."""
     text = c.cast("string")
@@ -47,8 +37,3 @@ def multi_hot(c: Column, value: str) -> Column:
 
 def is_hex_key(c: Column, length: int = 32) -> Column:
     return F.coalesce(c.rlike(f"^[0-9a-f]{{{length}}}$"), F.lit(False))
-
-
-def hours_since_start(ts: Column, start: str) -> Column:
-    """Hours (fractional) from ``start`` (UTC) to a timestamp."""
-    return (F.unix_micros(ts) - F.unix_micros(F.to_timestamp(F.lit(start)))) / F.lit(3.6e9)

@@ -19,7 +19,11 @@ from promolens.sources import parts
 from promolens.sources import (
     TABLE_KEYS, TABLE_SCHEMAS, load_inputs, read_offer_events, read_profiles, read_table,
 )
-from promolens.sources.tables import table_path
+from promolens.sources.buckets import write_bucketed
+from promolens.sources.tables import read_stored, table_path
+
+
+FACT_BUCKETS = 16  # for larger logs, so many that a bucket fits an executor
 
 
 def _fact(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -48,11 +52,8 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                out: str | None = None) -> DataFrame:
-    """Write the fact table to ``out`` (a new folder by default) and return the stored table."""
-    fact = _fact(spark, data_dir, as_of)
-    out = out or run_dir(spark, "build_fact")
-    fact.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(fact.schema).parquet(out)
+    """Write the fact table to ``out`` (a new folder by default), in buckets of customers, and return the stored table."""
+    return write_bucketed(_fact(spark, data_dir, as_of), out or run_dir(spark, "build_fact"), "customer_id", FACT_BUCKETS)
 
 
 # -- reports ----------------------------------------------------------------
@@ -158,7 +159,7 @@ def backtest_recommendations(spark: SparkSession, data_dir: str, as_of: str = DE
 # -- audits -----------------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in TABLE_SCHEMAS}
+    return {name: read_stored(spark, data_dir, name) for name in TABLE_SCHEMAS}
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +281,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.scale_features(_split_features(spark, data_dir))
+    return features.scale_features(cut_lineage(_split_features(spark, data_dir)))
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
+import math
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 def dense_sorted_codes(df: DataFrame, col: str, code_col: str = "code",
                        prefix_len: int = 3) -> DataFrame:
@@ -32,44 +35,41 @@ def dense_sorted_codes(df: DataFrame, col: str, code_col: str = "code",
             .select(F.col(col), (F.col("_offset") + F.col("_rank")).cast("long").alias(code_col)))
 
 
-def fit_codes(df: DataFrame, col: str, code_col: str = "code",
-              order: list | None = None) -> DataFrame:
-    """A ``(value, code)`` dictionary: distinct values 1..n ascending, or a declared order."""
-    if order is not None:
-        spark = df.sparkSession
-        return spark.createDataFrame([(v, i + 1) for i, v in enumerate(order)],
-                                     f"{col} string, {code_col} int")
-    return dense_sorted_codes(df, col, code_col)
+class _Columns(Params):
+    """The columns to scale."""
+
+    columns = Param(Params._dummy(), "columns", "columns to scale", TypeConverters.toListString)
 
+    def __init__(self, **values):
+        super().__init__()
+        self._set(**values)
 
-def apply_codes(df: DataFrame, col: str, codes: DataFrame, code_col: str = "code",
-                out_col: str | None = None) -> DataFrame:
-    """Replace values with codes by a left join; unmatched values become null."""
-    out = out_col or col
-    joined = df.join(codes.withColumnRenamed(code_col, "_code"), col, "left")
-    return joined.withColumn(out, F.col("_code")).drop("_code") if out != col else \
-        joined.drop(col).withColumnRenamed("_code", col)
 
+class RangeScaler(Estimator, _Columns, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the smallest and largest value of columns; one aggregate over the rows given to ``fit``."""
 
-def min_max_scale(df: DataFrame, cols: list[str], stats: DataFrame | None = None) -> DataFrame:
-    """``(x - min) / (max - min)`` per column, constants fitted on ``stats`` (default ``df``).
+    def _fit(self, df: DataFrame) -> RangeScalerModel:
+        columns = self.getOrDefault("columns")
+        ranges = df.agg(*[f(F.col(c).cast("double")) for c in columns for f in (F.min, F.max)]).first()
+        known = [math.nan if x is None else x for x in ranges]
+        return RangeScalerModel(columns=columns, lows=known[::2], highs=known[1::2])
 
-    A column whose min equals its max becomes 0; null stays null. The fitted
-    constants are one row, joined to every row by a broadcast cross join.
+
+class RangeScalerModel(Model, _Columns, DefaultParamsReadable, DefaultParamsWritable):
+    """``(x - min) / (max - min)`` per column, with learned constants; it can be saved and applied to new rows.
+
+    A column whose min equals its max becomes 0; null stays null.
     """
-    source = df if stats is None else stats
-    aggs = []
-    for c in cols:
-        aggs += [F.min(F.col(c).cast("double")).alias(f"_min_{c}"),
-                 F.max(F.col(c).cast("double")).alias(f"_max_{c}")]
-    consts = source.agg(*aggs)
-    out = df.crossJoin(F.broadcast(consts))
-    scaled = {}
-    for c in cols:
-        lo, hi, x = F.col(f"_min_{c}"), F.col(f"_max_{c}"), F.col(c).cast("double")
-        scaled[c] = F.when(x.isNull(), F.lit(None).cast("double")) \
-            .when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
-    return out.withColumns(scaled).drop(*[f"_{k}_{c}" for c in cols for k in ("min", "max")])
+
+    lows = Param(Params._dummy(), "lows", "smallest values", TypeConverters.toListFloat)
+    highs = Param(Params._dummy(), "highs", "largest values", TypeConverters.toListFloat)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        def scaled(name: str, low: float, high: float) -> Column:
+            x = F.col(name).cast("double")
+            return F.when(x.isNotNull(), F.lit(0.0) if low == high else (x - F.lit(low)) / F.lit(high - low))
+        return df.withColumns({c: scaled(c, lo, hi) for c, lo, hi in
+                               zip(*map(self.getOrDefault, ("columns", "lows", "highs")))})
 
 
 def recode_by_label_order(labels: list[tuple[int, str]]) -> dict[int, int]:

@@ -22,7 +22,7 @@ from promolens.functions.vocab import (
     AGE_EDGES, AGE_UNKNOWN, CHANNELS, EVENT_COMPLETED, EVENT_VIEWED, GENDERS, INCOME_EDGES,
     OFFER_TYPES, TENURE_EDGES,
 )
-from promolens.operators.encoding import dense_sorted_codes, min_max_scale
+from promolens.operators.encoding import RangeScaler, dense_sorted_codes
 from promolens.plans.events import events_of
 
 CLEAN_OFFER_COLUMNS = ["offer_id", "offer_key", "offer_type", "difficulty", "offer_reward",
@@ -48,7 +48,8 @@ def clean_offers(offers: DataFrame) -> DataFrame:
         *[scalars.multi_hot(F.col("channels"), ch).alias(f"channel_{ch}") for ch in CHANNELS],
     )
     # Scaling constants come from the whole catalogue.
-    return min_max_scale(base, ["difficulty", "offer_reward"]).select(*CLEAN_OFFER_COLUMNS)
+    scaler = RangeScaler(columns=["difficulty", "offer_reward"]).fit(offers.select("difficulty", F.col("reward").alias("offer_reward")))
+    return scaler.transform(base).select(*CLEAN_OFFER_COLUMNS)
 
 
 def customer_codes(profiles: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from promolens.sources.schemas import (
     OFFERS_SCHEMA, OFFER_EVENTS_SCHEMA, PROFILES_SCHEMA, TRANSCRIPT_LINES_SCHEMA,
-    FEED_RECORD_SCHEMA, TABLE_SCHEMAS, TABLE_KEYS,
+    TABLE_SCHEMAS, TABLE_KEYS,
 )
 from promolens.sources.tables import (
     read_table, read_offers, read_profiles, read_offer_events, read_transcript_lines,
@@ -11,7 +11,7 @@ from promolens.sources.tables import (
 
 __all__ = [
     "OFFERS_SCHEMA", "OFFER_EVENTS_SCHEMA", "PROFILES_SCHEMA", "TRANSCRIPT_LINES_SCHEMA",
-    "FEED_RECORD_SCHEMA", "TABLE_SCHEMAS", "TABLE_KEYS", "read_table", "read_offers",
+    "TABLE_SCHEMAS", "TABLE_KEYS", "read_table", "read_offers",
     "read_profiles", "read_offer_events", "read_transcript_lines", "read_json_lines",
     "Inputs", "load_inputs",
 ]

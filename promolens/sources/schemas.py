@@ -34,16 +34,6 @@ TRANSCRIPT_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# One line of the delivered JSON feed. Fields are read as text first so that a
-# quoted number or a value of the wrong JSON type can be told apart and rejected.
-FEED_RECORD_SCHEMA = T.StructType([
-    T.StructField("event_id", T.StringType()),
-    T.StructField("person", T.StringType()),
-    T.StructField("event", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("time", T.StringType()),
-])
-
 TABLE_SCHEMAS = {
     "offers": OFFERS_SCHEMA,
     "profiles": PROFILES_SCHEMA,

@@ -30,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with the columns, types and order in which it is stored, for audits."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offers")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from promolens import jobs
 from promolens.plans import audits, spend
-from promolens.sources import read_offer_events, read_profiles
+from promolens.sources import TABLE_SCHEMAS, read_offer_events, read_profiles
 from tests.oracle import check, duck
 
 CASES = [
@@ -94,3 +94,18 @@ def test_approx_distinct_viewers_within_5_percent(spark, sf_dir):
     assert set(out) == set(exact)
     for k, v in exact.items():
         assert abs(out[k] - v) <= 0.05 * v
+
+
+def test_audits_report_tables_as_stored(spark, tiny_dir, tmp_path):
+    # The offers once more, with a made-up extra column in front and two columns in another order.
+    for name in TABLE_SCHEMAS:
+        stored = spark.read.parquet(f"{tiny_dir}/{name}.parquet")
+        if name == "offers":
+            stored = stored.select(F.lit(None).cast("string").alias("note"), "reward", "id", "offer_type", "difficulty", "duration", "channels")
+        stored.write.parquet(str(tmp_path / f"{name}.parquet"))
+    shapes = {r.table_name: r.n_columns for r in jobs.table_shapes(spark, str(tmp_path)).collect()}
+    assert shapes["offers"] == 7
+    info = {r.position: r.column_name for r in jobs.column_info(spark, str(tmp_path)).where("table_name = 'offers'").collect()}
+    assert [info[i] for i in (1, 2, 3)] == ["note", "reward", "id"]
+    missing = {r.column_name: r.n_missing for r in jobs.null_counts(spark, str(tmp_path)).where("table_name = 'offers'").collect()}
+    assert missing["note"] == 12

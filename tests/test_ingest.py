@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from promolens import jobs
 from promolens.plans import ingest
-from promolens.sources import read_table
+from promolens.sources import TABLE_SCHEMAS, read_table
 from tests.oracle import check
 
 CASES = [
@@ -54,3 +54,22 @@ def test_merge_is_idempotent(spark, sf_dir, tmp_path):
     again = ingest.read_merged(spark, f"{out}/events")
     assert sorted(again.collect()) == rows1
     assert again.count() == again.select("event_id").distinct().count()
+
+
+def _feed_with_a_huge_reward(spark, data_dir, folder):
+    """The tables once more, with a made-up completion whose reward fits no whole number."""
+    for name in TABLE_SCHEMAS:
+        table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        if name == "transcript_lines":
+            line = '{"event_id": 987654321, "person": "%s", "event": "offer completed", "value": {"offer_id": "x", "reward": 99999999999}, "time": 5}' % ("0a" * 16)
+            table = table.unionByName(spark.createDataFrame([("made-up", 1, line)], table.schema))
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_a_huge_reward_stops_no_job(spark, tiny_dir, tmp_path):
+    folder = _feed_with_a_huge_reward(spark, tiny_dir, tmp_path)
+    for job in (jobs.parse_transcript_lines, jobs.merge_transcript_feed, jobs.stream_merge_transcript_feed):
+        row = job(spark, folder).where("event_id = 987654321").collect()
+        assert [r.reward for r in row] == [None]
+    assert jobs.campaign_report(spark, folder).count() > 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promolens import jobs
 from promolens.ml import compare, features, influence, knn, models
+from promolens.operators.encoding import RangeScaler, RangeScalerModel
 from promolens.plans import attribution, cleaning
 from promolens.sources import load_inputs
 from tests.oracle import check, duck
@@ -130,6 +131,14 @@ def test_reloaded_models_predict_the_same(spark, tmp_path, name):
     assert sorted(again.collect()) == sorted(models.predict(model, new).collect())
 
 
+def test_saved_scaler_applies_to_new_rows(spark, tmp_path):
+    df = spark.createDataFrame([(1.0, 5, None), (3.0, 5, None), (None, 5, None)], "a double, b int, c double")
+    RangeScaler(columns=["a", "b", "c"]).fit(df).save(str(tmp_path / "scaler"))
+    new = spark.createDataFrame([(2.0, 9, 1.0), (5.0, None, None)], "a double, b int, c double")
+    scaled = RangeScalerModel.load(str(tmp_path / "scaler")).transform(new).collect()
+    assert [(r.a, r.b) for r in scaled] == [(0.5, 0.0), (2.0, None)]
+
+
 def test_influence_model_beats_the_overall_share(spark, sf_dir):
     i = load_inputs(spark, sf_dir)
     people = cleaning.clean_profiles(i.profiles)

@@ -4,6 +4,7 @@ import pytest
 
 from promolens import jobs
 from promolens.plans import cleaning, reports
+from promolens.sources.buckets import open_bucketed
 from tests.oracle import check
 
 CASES = [
@@ -39,3 +40,14 @@ def test_fact_has_no_nulls_and_unique_events(spark, sf_dir):
     fact = jobs.build_fact(spark, sf_dir)
     assert fact.where(F.greatest(*[F.col(c).isNull().cast("int") for c in fact.columns]) == 1).count() == 0
     assert fact.count() == fact.select("event_id").distinct().count()
+
+
+def test_stored_facts_join_on_the_customer_without_a_shuffle(spark, tiny_dir, tmp_path):
+    fact = jobs.build_fact(spark, tiny_dir, out=str(tmp_path / "fact"))
+    again = open_bucketed(spark, str(tmp_path / "fact"), fact.schema, "customer_id", jobs.FACT_BUCKETS)
+    people = spark.createDataFrame(jobs.clean_profiles(spark, tiny_dir).select("customer_id", "person").toPandas())
+    for table in (fact, again):
+        joined = table.join(people.hint("merge"), "customer_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1  # only the customers move
+        assert joined.count() == fact.count() > 0
