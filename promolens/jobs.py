@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens import DEFAULT_AS_OF
 from promolens.ml import compare, features, influence, knn, models, spend_model
-from promolens.plans import attribution, audits, campaigns, cleaning, ingest, reports, spend
+from promolens.plans import attribution, audits, campaigns, cleaning, history, ingest, reports, spend
 from promolens.session import cut_lineage, run_dir
 from promolens.streaming import jobs as streams
 from promolens.sources import parts
@@ -156,6 +156,23 @@ def backtest_recommendations(spark: SparkSession, data_dir: str, as_of: str = DE
     return campaigns.backtest_recommendations(i.offer_events, i.offers, i.profiles, as_of)
 
 
+# -- around each receipt -------------------------------------------------------
+
+def receipt_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return history.receipt_history_features(i.offer_events, i.offers)
+
+
+def spend_around_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return history.spend_around_receipt(i.offer_events, i.offers)
+
+
+def response_loss_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return history.response_loss_report(i.offer_events, i.offers, i.profiles, as_of)
+
+
 # -- audits -----------------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
