@@ -40,7 +40,7 @@ def _units(docs: DataFrame) -> DataFrame:
 
     cast = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     return cast.mapInPandas(of, "doc_id string, text_hash long, start int, end int, digest binary").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text_hash", "start", "end", "digest")
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text_hash", "start", "end", "digest")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ or token is shuffled and a source of any size is spread over all tasks.
 
 Defined results: null and empty texts become a lone separator, so that every document
 can be found in the output; repeated rows are packed as often as they occur. Ids of
-documents are carried as they are, null included. An empty table gives no sequences.
+documents, numbers or text, are carried as they are, null included. Extra columns are
+ignored, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 SCHEMA = ("input_ids array<int>, cu_seqlens array<int>, position_resets array<int>, "
-          "doc_ids array<bigint>, piece_starts array<bigint>, n_tokens int")
+          "doc_ids array<{kind}>, piece_starts array<bigint>, n_tokens int")
 
 
 class _Words(dict):
@@ -130,7 +131,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _pack_window(ids: list, tokens: list[np.ndarray], capacity: int) -> pa.RecordBatch:
+def _pack_window(ids: list, kind: pa.DataType, tokens: list[np.ndarray], capacity: int) -> pa.RecordBatch:
     pieces = [(i, s) for i, t in enumerate(tokens) for s in range(0, len(t), capacity)]
     lengths = np.array([min(capacity, len(tokens[i]) - s) for i, s in pieces], np.int64)
     bins = best_fit_decreasing(lengths, capacity)
@@ -149,7 +150,7 @@ def _pack_window(ids: list, tokens: list[np.ndarray], capacity: int) -> pa.Recor
         "input_ids": listed(token_offsets, pa.array(flat, pa.int32())),
         "cu_seqlens": listed(piece_offsets + np.arange(len(bins) + 1), pa.array(cumulative, pa.int32())),
         "position_resets": listed(piece_offsets, pa.array(starts, pa.int32())),
-        "doc_ids": listed(piece_offsets, pa.array([ids[pieces[p][0]] for p in order.tolist()], pa.int64())),
+        "doc_ids": listed(piece_offsets, pa.array([ids[pieces[p][0]] for p in order.tolist()], kind)),
         "piece_starts": listed(piece_offsets, pa.array([pieces[p][1] for p in order.tolist()], pa.int64())),
         "n_tokens": pa.array(np.diff(token_offsets), pa.int32())})
 
@@ -165,17 +166,18 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_
     def pack(batches):
         encoder, ids, tokens, held = shared_encoder(vocabulary), [], [], 0
         for batch in batches:
+            kind = batch.schema.field("doc_id").type
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids.append(doc_id)
                 tokens.append(np.append(encoder.encode(text or ""), np.int32(encoder.separator)))
                 held += len(tokens[-1])
                 if held >= window_tokens:
-                    yield _pack_window(ids, tokens, capacity)
+                    yield _pack_window(ids, kind, tokens, capacity)
                     ids, tokens, held = [], [], 0
         if ids:
-            yield _pack_window(ids, tokens, capacity)
+            yield _pack_window(ids, kind, tokens, capacity)
 
-    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(pack, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA.format(kind=docs.schema["doc_id"].dataType.simpleString()))
 
 
 def unpack(sequences: pd.DataFrame) -> dict[int, np.ndarray]:
