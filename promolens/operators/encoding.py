@@ -10,29 +10,28 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def dense_sorted_codes(df: DataFrame, col: str, code_col: str = "code",
-                       prefix_len: int = 3) -> DataFrame:
+from promolens.session import cut_lineage
+
+PLACE_BITS = 33  # monotonically_increasing_id keeps a row's place within its partition in these
+
+
+def dense_sorted_codes(df: DataFrame, col: str, code_col: str = "code") -> DataFrame:
     """Number the distinct non-null values of ``col`` 1..n in ascending byte order.
 
-    Scales without a single-partition sort: values are grouped by a fixed
-    prefix (the same boundaries on every run, unlike sampled range bounds),
-    numbered inside each prefix group, and shifted by the number of values in
-    all smaller prefixes. Only the small prefix-count table is ordered globally.
-    The result does not depend on partitioning, row order or repeated rows.
+    The values are sorted over all tasks by ranges sampled from the values themselves,
+    so those that begin alike spread as well as any others. The sorted values are kept in
+    the shared folder, which fixes the ranges; a value's code is its place in its range
+    plus the sizes of all ranges before. Only these sizes, one per task, come together. The
+    result does not depend on partitioning, row order or repeated rows.
     """
-    values = (df.select(F.col(col)).where(F.col(col).isNotNull())
-              .withColumn("_prefix", F.substring(F.col(col), 1, prefix_len))
-              .repartition("_prefix")
-              .dropDuplicates([col]))
-    sizes = values.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_prefix",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_prefix").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    numbered = values.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_prefix").orderBy(F.col(col))))
-    return (numbered.join(offsets, "_prefix")
-            .select(F.col(col), (F.col("_offset") + F.col("_rank")).cast("long").alias(code_col)))
+    values = cut_lineage(df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col))
+    placed = values.select(col, F.spark_partition_id().alias("_range"),
+                           F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1).alias("_place"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_range").select(
+        col, (F.col("_offset") + F.col("_place") + 1).cast("long").alias(code_col))
 
 
 class _Columns(Params):

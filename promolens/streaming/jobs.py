@@ -16,7 +16,9 @@ from promolens.plans import ingest
 from promolens.plans.attribution import FUNNEL, receipts_with_funnel
 from promolens.plans.events import offer_log
 from promolens.sources import OFFER_EVENTS_SCHEMA, TRANSCRIPT_LINES_SCHEMA, parts
-from promolens.streaming.sinks import batch_part, latest, run_available, write_batch
+from promolens.streaming.sinks import (
+    batch_part, earlier_rows, file_block, id_block, latest, latest_rows, run_available, write_batch, write_blocks,
+)
 
 LATE_AFTER_HOURS = 24
 
@@ -60,23 +62,22 @@ def ingest_log_stream(spark: SparkSession, source: str, sink: str, quarantine: s
 
     Each batch keeps event_ids not yet in earlier parts of the sink, so copies
     in different batches are written once, late rows included; rejected rows
-    reach the quarantine once each.
+    reach the quarantine once each. Both are compared only with the blocks of ids
+    that the batch touches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = ingest.validate_offer_events(batch)
-        done = parts.read_parts(spark, sink, ACCEPTED_SCHEMA)
-        earlier = done.where(F.col(parts.BATCH) < F.lit(f"{batch_id:012d}")).select("event_id")
-        write_batch(checked.accepted.join(earlier, "event_id", "left_anti"), sink, batch_id)
-        seen = parts.read_parts(spark, quarantine, QUARANTINE_SCHEMA)
-        old = seen.where(F.col(parts.BATCH) < F.lit(f"{batch_id:012d}")).select("event_id", "raw")
-        write_batch(checked.quarantine.join(old, ["event_id", "raw"], "left_anti"), quarantine, batch_id)
+        for rows, table, schema, key in ((checked.accepted, sink, ACCEPTED_SCHEMA, ["event_id"]),
+                                         (checked.quarantine, quarantine, QUARANTINE_SCHEMA, ["event_id", "raw"])):
+            known = earlier_rows(batch, table, schema, batch_id, id_block()).select(*key)
+            write_blocks(rows.join(known, key, "left_anti"), table, batch_id, id_block())
 
     stream = read_log_stream(spark, source, max_files_per_trigger)
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_accepted(spark: SparkSession, sink: str) -> DataFrame:
-    return parts.read_parts(spark, sink, ACCEPTED_SCHEMA).drop(parts.BATCH)
+    return parts.read_parts(spark, sink, ACCEPTED_SCHEMA).select(*ACCEPTED_SCHEMA.names)
 
 
 # -- running aggregates ----------------------------------------------------------
@@ -283,36 +284,28 @@ def merge_feed_stream(spark: SparkSession, log: DataFrame, source: str, feed_tab
     event_id the line with the smallest (file, line_no) wins, whichever file
     arrived first: each batch compares its lines with the current winners of
     the same event_ids and writes the new winners as its part. A file seen
-    twice yields the same winners, so it changes nothing.
+    twice yields the same winners, so it changes nothing. A batch reads only the
+    blocks it touches, and of the log only files with ids in its range.
     """
-    log_ids = log.select("event_id")
-
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_feed_lines(batch)
-        tag = f"{batch_id:012d}"
-        seen = parts.read_parts(spark, quarantine, FEED_QUARANTINE_SCHEMA)
-        old_q = seen.where(F.col(parts.BATCH) < F.lit(tag)).select("file", "line_no")
-        write_batch(parsed.quarantine.join(old_q, ["file", "line_no"], "left_anti").dropDuplicates(
-            ["file", "line_no"]), quarantine, batch_id)
-        fresh = parsed.accepted.join(log_ids, "event_id", "left_anti").select(
-            *[f.name for f in FEED_ROW_SCHEMA.fields])
-        rows = parts.read_parts(spark, feed_table, FEED_ROW_SCHEMA)
-        current = latest_rows(rows.where(F.col(parts.BATCH) < F.lit(tag)), ["event_id"]).join(
+        old = earlier_rows(parsed.quarantine, quarantine, FEED_QUARANTINE_SCHEMA, batch_id, file_block()).select("file", "line_no")
+        write_blocks(parsed.quarantine.join(old, ["file", "line_no"], "left_anti").dropDuplicates(["file", "line_no"]),
+                     quarantine, batch_id, file_block())
+        first, last = parsed.accepted.agg(F.min("event_id"), F.max("event_id")).first()
+        logged = log.where(F.col("event_id").between(first, last)).select("event_id")
+        fresh = parsed.accepted.join(logged, "event_id", "left_anti").select(*FEED_ROW_SCHEMA.names)
+        current = latest_rows(earlier_rows(parsed.accepted, feed_table, FEED_ROW_SCHEMA, batch_id, id_block()), ["event_id"]).join(
             fresh.select("event_id").distinct(), "event_id", "left_semi")
         both = fresh.unionByName(current.select(*fresh.columns))
         winners = both.groupBy("event_id").agg(F.min(F.struct(*[
             c for c in fresh.columns if c != "event_id"])).alias("w")).select("event_id", "w.*")
-        write_batch(winners, feed_table, batch_id)
+        write_blocks(winners, feed_table, batch_id, id_block())
 
     stream = stream_parquet(spark, TRANSCRIPT_LINES_SCHEMA, source, max_files_per_trigger)
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(parts.BATCH).desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", parts.BATCH)
-
-
 def read_merged_feed(spark: SparkSession, log: DataFrame, feed_table: str) -> DataFrame:
     feed = latest(spark, feed_table, FEED_ROW_SCHEMA, ["event_id"])
     feed_rows = feed.join(log.select("event_id"), "event_id", "left_anti").select(
