@@ -5,12 +5,14 @@ word and one by that of its first letters, so that inflected forms are known by
 stem. Filters one, two and three
 words wide slide over them, the largest answer of each filter is kept, and a logistic
 layer turns these into a score from 0 to 1. Embeddings and filters are trained in
-numpy on a bounded sample of labelled texts. For scoring, each filter's answer to each
+numpy on a bounded sample of labelled texts. Training starts from how much more often a
+word stands in toxic texts than chance explains, and leaves out words of a single text,
+so that a few dozen toxic texts are enough to learn from. For scoring, each filter's answer to each
 table row is worked out beforehand, so a filter only adds up looked-up numbers.
 
 The score never depends on language. Beside it stands a verdict whose threshold is
-calibrated by language on the sample, so that each language has the same rate of false
-alarms; languages with few labelled texts share the overall threshold.
+calibrated by language, so that each language has the same rate of false alarms. For this,
+each text of the sample is scored by a model that learned from the other half. Languages with few labelled texts share the overall threshold.
 
 Defined results: null and empty texts get the score of a text without words. Repeated
 rows get equal scores. Without labelled texts of both classes every score is the share of
@@ -39,7 +41,9 @@ SAMPLE_CHARS = 100_000
 STEPS, BATCH, RATE, DECAY = 300, 64, 0.02, 1e-4
 FALSE_ALARMS = 0.002
 MIN_CALIBRATION = 200
-DAMPING = 1e-3  # keeps words seen once from moving far
+DAMPING = 1e-3  # keeps words seen rarely from moving far
+MIN_TEXTS = 2
+HEAD_START, DOUBT = 0.5, 1.5  # weight of the log odds words start from, less this many standard errors
 
 
 class Model(NamedTuple):
@@ -85,6 +89,18 @@ def score(model: Model, texts: list[bytes]) -> np.ndarray:
     return _sigmoid(np.maximum(top + model.bias, 0) @ model.weights + model.intercept)
 
 
+def word_odds(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each table row the log odds by which it marks toxic texts, 0 where that may be chance, and
+    whether too few texts have it to learn from."""
+    seen = np.zeros((2, BUCKETS + 1))
+    for ids, label in zip(texts, labels.astype(int)):
+        seen[label, np.unique(ids)] += 1
+    clean, toxic = seen + 0.5
+    n_toxic = labels.sum()
+    odds = np.log(toxic / (n_toxic + 1)) - np.log(clean / (len(labels) - n_toxic + 1))
+    return np.maximum(odds - DOUBT * np.sqrt(1 / toxic + 1 / clean), 0), seen.sum(0) < MIN_TEXTS
+
+
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Model:
     """Fit by Adam on texts given as padded table rows. Only the words at each filter's
     maximum get a gradient, as max pooling has it."""
@@ -92,8 +108,11 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Model:
     columns = FILTERS * sum(WIDTHS)
     p = {"e": rng.normal(0, 0.05, (BUCKETS + 1, DIMENSIONS)), "f": rng.normal(0, 0.3, (DIMENSIONS, columns)),
          "b": np.zeros(FILTERS * len(WIDTHS)), "w": rng.normal(0, 0.3, FILTERS * len(WIDTHS)), "c": np.zeros(1)}
+    odds, unknown = word_odds(texts, labels)
+    unknown[PAD] = True
+    p["e"][:, 0] = HEAD_START * odds
     p = {k: v.astype(np.float32) for k, v in p.items()}
-    p["e"][PAD] = 0
+    p["e"][unknown] = 0
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     # Each class weighs the same, whatever its share.
     weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
@@ -125,16 +144,33 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> Model:
             for rows in ends[at[use] + offset].T:
                 np.add.at(grad["f"].T, c, g[:, None] * p["e"][rows])
                 np.add.at(grad["e"], rows, g[:, None] * p["f"].T[c])
-        grad["e"][PAD] = 0
+        grad["e"][unknown] = 0
         for k in p:
             g = grad[k] + DECAY * p[k]
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
             p[k] -= RATE * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + DAMPING)
-        p["e"][PAD] = 0
     return Model((p["e"] @ p["f"]).astype(np.float32), p["b"], p["w"], float(p["c"][0]), {})
 
 
+def _sample_scores(model: Model, texts: list[np.ndarray]) -> np.ndarray:
+    top = np.array([np.max(_responses(model.answers, ids), axis=0) for ids in texts])
+    return _sigmoid(np.maximum(top + model.bias, 0) @ model.weights + model.intercept)
+
+
+def scores_by_other_half(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Scores of texts by models that have not seen them; both classes need two texts or more."""
+    half = np.zeros(len(labels), int)
+    for label in (0, 1):
+        own = np.flatnonzero(labels == label)
+        half[own] = np.arange(len(own)) % 2
+    out = np.zeros(len(labels))
+    for h in (0, 1):
+        learn, rest = np.flatnonzero(half != h), np.flatnonzero(half == h)
+        out[rest] = _sample_scores(train([texts[i] for i in learn], labels[learn]), [texts[i] for i in rest])
+    return out
+
+
 def calibrate(scores: np.ndarray, labels: np.ndarray, langs: np.ndarray) -> dict:
     """Per language the score that ``FALSE_ALARMS`` of its clean texts exceed; None holds for the rest."""
     clean = labels == 0
@@ -172,10 +208,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
         n = FILTERS * len(WIDTHS)
         return Model(empty, np.zeros(n), np.zeros(n), float(np.log((share + 1e-6) / (1 - share + 1e-6))), {None: 0.5})
     model = train(ids, y)
-    starts = np.cumsum([0, *(len(x) for x in ids[:-1])])
-    own = np.concatenate([
-        _sigmoid(np.maximum(np.max(_responses(model.answers, x), axis=0) + model.bias, 0) @ model.weights + model.intercept)[None]
-        for x in ids]) if len(starts) else np.zeros(0)
+    enough = min(y.sum(), len(y) - y.sum()) >= 2
+    own = scores_by_other_half(ids, y) if enough else _sample_scores(model, ids)
     return model._replace(thresholds=calibrate(own, y, rows["lang"].to_numpy(object)))
 
 
