@@ -3,8 +3,9 @@
 Each document is tokenised, ended with a separator id, and split without loss when
 it is longer than a sequence. Pieces are packed best-fit-decreasing: from the longest
 down, each goes to the fullest sequence that still has room, found by descending a
-segment tree over free capacities. Every sequence is one row of a packed id matrix,
-with the cumulative lengths of its segments and the places where positions restart.
+segment tree over free capacities. Every sequence is one row of a packed id matrix, all
+equally long and filled up with separators, with the cumulative lengths of its segments
+and the places where positions restart.
 
 Packing happens where the documents are read, in windows of bounded size, so no text
 or token is shuffled and a source of any size is spread over all tasks.
@@ -131,7 +132,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _pack_window(ids: list, kind: pa.DataType, tokens: list[np.ndarray], capacity: int) -> pa.RecordBatch:
+def _pack_window(ids: list, kind: pa.DataType, tokens: list[np.ndarray], capacity: int, filler: int) -> pa.RecordBatch:
     pieces = [(i, s) for i, t in enumerate(tokens) for s in range(0, len(t), capacity)]
     lengths = np.array([min(capacity, len(tokens[i]) - s) for i, s in pieces], np.int64)
     bins = best_fit_decreasing(lengths, capacity)
@@ -143,21 +144,23 @@ def _pack_window(ids: list, kind: pa.DataType, tokens: list[np.ndarray], capacit
     base = np.repeat(ends[first] - lengths[order][first], counts)
     starts = ends - lengths[order] - base                    # where each piece begins in its sequence
     piece_offsets = np.r_[0, np.cumsum(counts)]
-    token_offsets = np.r_[0, ends[piece_offsets[1:] - 1]]
+    used = np.diff(np.r_[0, ends[piece_offsets[1:] - 1]])
+    matrix = np.full((len(bins), capacity), filler, np.int32)
+    matrix[np.arange(capacity) < used[:, None]] = flat
     cumulative = np.insert((ends - base).astype(np.int32), first, 0)
     listed = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
     return pa.record_batch({
-        "input_ids": listed(token_offsets, pa.array(flat, pa.int32())),
+        "input_ids": listed(np.arange(len(bins) + 1) * capacity, pa.array(matrix.ravel())),
         "cu_seqlens": listed(piece_offsets + np.arange(len(bins) + 1), pa.array(cumulative, pa.int32())),
         "position_resets": listed(piece_offsets, pa.array(starts, pa.int32())),
         "doc_ids": listed(piece_offsets, pa.array([ids[pieces[p][0]] for p in order.tolist()], kind)),
         "piece_starts": listed(piece_offsets, pa.array([pieces[p][1] for p in order.tolist()], pa.int64())),
-        "n_tokens": pa.array(np.diff(token_offsets), pa.int32())})
+        "n_tokens": pa.array(used, pa.int32())})
 
 
 def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS,
                    window_tokens: int = WINDOW_TOKENS) -> DataFrame:
-    """Sequences of up to ``capacity`` ids.
+    """Sequences of ``capacity`` ids, of which the first ``n_tokens`` come from documents.
 
     ``cu_seqlens`` are the cumulative segment lengths from 0; ``position_resets`` the
     places where positions start again at 0; ``doc_ids`` and ``piece_starts`` say which
@@ -172,10 +175,10 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_
                 tokens.append(np.append(encoder.encode(text or ""), np.int32(encoder.separator)))
                 held += len(tokens[-1])
                 if held >= window_tokens:
-                    yield _pack_window(ids, kind, tokens, capacity)
+                    yield _pack_window(ids, kind, tokens, capacity, encoder.separator)
                     ids, tokens, held = [], [], 0
         if ids:
-            yield _pack_window(ids, kind, tokens, capacity)
+            yield _pack_window(ids, kind, tokens, capacity, encoder.separator)
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA.format(kind=docs.schema["doc_id"].dataType.simpleString()))
 

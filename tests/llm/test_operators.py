@@ -263,6 +263,9 @@ def test_packing_round_trip(docs, rows):
         if doc is not None:
             assert ids[doc].tolist() == encoder.encoding.encode_ordinary(text) + [encoder.separator]
     assert packed["n_tokens"].max() <= 256
+    matrix = np.array(packed["input_ids"].tolist())
+    assert matrix.shape == (len(packed), 256)
+    assert all((row[n:] == encoder.separator).all() and c[-1] == n for row, n, c in zip(matrix, packed["n_tokens"], packed["cu_seqlens"]))
     assert all(list(c[:-1]) == list(r) for c, r in zip(packed["cu_seqlens"], packed["position_resets"]))
 
 
@@ -404,3 +407,23 @@ def test_mixture_of_documents_with_clashing_columns_nulls_and_repeats(spark):
     found = mixture.mix(docs)
     assert found.columns == [*docs.columns, "n_tokens", "epoch"]
     assert found.where("last = 1 and whole = 2 and rest = 3").count() == found.count() > 50
+
+
+def test_toxicity_learns_from_few_labels():
+    """Thirty texts with insults, each a made-up word that only some of them hold."""
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abdeghilmnorstu"), 6)) for _ in range(400)]
+
+    def texts(n, toxic):
+        rows = [list(rng.choice(words, 80)) for _ in range(n)]
+        for row in rows[:n if toxic else 0]:
+            row[int(rng.integers(80))] = f"insult{'wxyz'[int(rng.integers(4))]}"
+        return [toxicity.padded_ids([" ".join(row).encode()])[0] for row in rows]
+
+    labels = np.repeat([1.0, 0.0], [30, 200])
+    learned = texts(30, True) + texts(200, False)
+    model = toxicity.train(learned, labels)
+    found = toxicity._sample_scores(model, texts(50, True) + texts(100, False))
+    assert found[:50].min() > 0.7 > 0.5 > np.quantile(found[50:], 0.95)
+    unseen = toxicity.scores_by_other_half(learned, labels)
+    assert unseen[:30].mean() > 0.7 > 0.3 > unseen[30:].mean()
