@@ -12,6 +12,7 @@ from promolens.ml import compare, features, influence, knn, models
 from promolens.operators.encoding import RangeScaler, RangeScalerModel
 from promolens.plans import attribution, cleaning
 from promolens.sources import load_inputs
+from promolens.session import spread
 from tests.oracle import check
 
 SQL_CASES = [
@@ -192,3 +193,10 @@ def test_spend_model_laws(spark, sf_dir):
         F.avg((F.col("target") - F.col("predicted_spend")) ** 2),
         F.avg((F.col("target") - F.lit(mean)) ** 2)).first()
     assert t[0] < t[1]
+
+
+def test_rows_to_be_widened_are_dealt_to_many_tasks_in_bounded_parts(spark):
+    rows = spark.range(4000).selectExpr("id AS event_id", "1 AS label", "false AS is_test", "CAST(id AS DOUBLE) AS x").coalesce(1)
+    assert models._train_rows(rows, ["x"], widened=True).rdd.getNumPartitions() == 16
+    parts = spread(rows, "event_id", rows=100).rdd.glom().map(len).collect()
+    assert len(parts) == 40 and sum(parts) == 4000 and max(parts) < 200
