@@ -18,22 +18,22 @@ from promolens.plans.attribution import (
     FUNNEL_CORE_SQL, PURCHASES_SQL, funnel_with_offer, purchases_in_intervals,
 )
 from promolens.plans.cleaning import CLEAN_EVENTS_SQL, CLEAN_PROFILES_SQL, clean_events, clean_profiles
-from promolens.plans.events import events_of, hourly_purchases
+from promolens.plans.events import hourly_purchases
 
 DAYS_AROUND = 7
 
 
-def _up_to(rows: DataFrame, receipts: DataFrame, by: list[str]) -> DataFrame:
-    """Running totals of ``rows`` (``by``, hour, counts and sums) at the hours in which ``receipts`` start.
+def _up_to(log: DataFrame, by: list[str], **totals) -> DataFrame:
+    """Running totals of ``log`` (known from ``hour`` on) at the hours in which offers were sent.
 
     ``last_purchase`` runs as a maximum, every other column as a sum.
     """
-    totals = [c for c in rows.columns if c not in (*by, "hour")]
-    combine = lambda c: F.max(c) if c == "last_purchase" else F.sum(c)
-    asked = receipts.select(*by, F.col("start_h").alias("hour"), F.lit(True).alias("asked")).distinct()
-    hours = rows.unionByName(asked, allowMissingColumns=True).groupBy(*by, "hour").agg(
-        *[combine(c).alias(c) for c in totals], F.max("asked").alias("asked"))
+    asked = log.where(F.col("event") == EVENT_RECEIVED).select(*by, F.col("time").alias("hour"), F.lit(True).alias("asked"))
+    # Dealt by hour, so that copies of a row and the rows of an hour meet in one shuffle.
+    hours = (log.unionByName(asked, allowMissingColumns=True).repartition(*by, "hour").distinct()
+             .groupBy(*by, "hour").agg(*[c.alias(name) for name, c in totals.items()], F.max("asked").alias("asked")))
     so_far = Window.partitionBy(*by).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    combine = lambda c: F.max(c) if c == "last_purchase" else F.sum(c)
     return (hours.select(*by, F.col("hour").alias("start_h"), "asked", *[combine(c).over(so_far).alias(c) for c in totals])
             .where("asked").drop("asked"))
 
@@ -46,18 +46,19 @@ def receipt_history_features(events: DataFrame, offers: DataFrame) -> DataFrame:
     """
     logged_h = F.floor((F.unix_micros("logged_at") - F.unix_micros(F.to_timestamp(F.lit(TEST_START)))) / F.lit(3_600_000_000))
     value, labels = F.col("value"), [EVENT_RECEIVED, EVENT_VIEWED, EVENT_COMPLETED, EVENT_TRANSACTION]
-    log = events_of(events, labels, "person", "event", "time", payload.offer_key(value).alias("offer_key"),
-                    payload.amount(value).alias("amount"), (F.greatest("time", logged_h) + 1).cast("long").alias("hour"))
+    log = events.where(F.col("event").isin(labels)).withColumn("hour", (F.greatest("time", logged_h) + 1).cast("long"))
+    columns = ["event_id", "person", "event", "time", "hour"]
     is_a = lambda label: F.col("event") == label
-    known = log.groupBy("person", "hour").agg(
-        F.count_if(is_a(EVENT_RECEIVED)).alias("n_received"), F.count_if(is_a(EVENT_VIEWED)).alias("n_viewed"),
-        F.count_if(is_a(EVENT_COMPLETED)).alias("n_completed"), F.count_if(is_a(EVENT_TRANSACTION)).alias("n_purchases"),
-        F.sum(F.when(is_a(EVENT_TRANSACTION), F.col("amount"))).alias("total_spend"),
-        F.max(F.when(is_a(EVENT_TRANSACTION), F.col("time"))).alias("last_purchase"))
-    same = log.where(is_a(EVENT_RECEIVED)).groupBy("person", "offer_key", "hour").agg(F.count("*").alias("n_same_offer"))
+    known = _up_to(
+        log.select(*columns, payload.amount(value).alias("amount")), ["person"],
+        n_received=F.count_if(is_a(EVENT_RECEIVED)), n_viewed=F.count_if(is_a(EVENT_VIEWED)),
+        n_completed=F.count_if(is_a(EVENT_COMPLETED)), n_purchases=F.count_if(is_a(EVENT_TRANSACTION)),
+        total_spend=F.sum(F.when(is_a(EVENT_TRANSACTION), F.col("amount"))),
+        last_purchase=F.max(F.when(is_a(EVENT_TRANSACTION), F.col("time"))))
+    same = _up_to(log.where(is_a(EVENT_RECEIVED)).select(*columns, payload.offer_key(value).alias("offer_key")),
+                  ["person", "offer_key"], n_same_offer=F.count("event_id"))
     receipts = funnel_with_offer(events, offers).select("receipt_id", "person", "offer_key", "start_h", "influenced")
-    found = (receipts.join(_up_to(known, receipts, ["person"]), ["person", "start_h"])
-             .join(_up_to(same, receipts, ["person", "offer_key"]), ["person", "offer_key", "start_h"]))
+    found = receipts.join(same, ["person", "offer_key", "start_h"]).join(known, ["person", "start_h"])
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return found.select(
         "receipt_id", "person", "offer_key", "start_h", *map(count, ("n_received", "n_viewed", "n_completed", "n_same_offer", "n_purchases")),
