@@ -11,7 +11,8 @@ person, offer and hour. Each hour then carries the newest receipt up to it, and
 purchases meet influence intervals in a running count of open intervals, so
 neither needs a range join, and even a very busy shared account brings no more rows
 into one window than the log has hours. Only spending per window joins by range,
-keyed by person and day.
+keyed by person and a stretch of days, so long that a window is copied into few of them.
+Rows are dealt by the key of the step after next where that saves a shuffle.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from promolens.functions.vocab import CHANNELS, EVENT_COMPLETED, EVENT_RECEIVED,
 from promolens.plans.cleaning import CLEAN_PROFILES_SQL, clean_profiles
 from promolens.plans.events import hourly_purchases, offer_log, purchases
 
-HOURS_PER_BUCKET = 24
+HOURS_PER_BUCKET = 120
 SEGMENT = ["gender", "age_group", "income_range"]
 
 
@@ -44,7 +45,7 @@ def receipt_hours(log: DataFrame, offers: DataFrame) -> DataFrame:
     receipts in an hour (``first_id`` to ``last_id``) the last one gets the responses.
     """
     received, pair = F.col("event") == EVENT_RECEIVED, ["person", "offer_key"]
-    hours = log.groupBy(*pair, "time").agg(
+    hours = log.repartition(*pair).groupBy(*pair, "time").agg(
         F.min(F.when(received, F.col("event_id"))).alias("first_id"), F.max(F.when(received, F.col("event_id"))).alias("last_id"),
         F.max(F.col("event") == EVENT_VIEWED).alias("has_view"), F.max(F.col("event") == EVENT_COMPLETED).alias("has_complete"))
     newest = F.last(F.when(F.col("last_id").isNotNull(), F.col("time")), ignorenulls=True).over(
@@ -70,7 +71,8 @@ def receipts_with_funnel(log: DataFrame, offers: DataFrame, followed: DataFrame
     ``followed`` limits the rows that responses and neighbours are taken from (all of ``log`` by default).
     """
     received = (log.where(F.col("event") == EVENT_RECEIVED)
-                .select(F.col("event_id").alias("receipt_id"), "person", "offer_key", F.col("time").alias("start_h")).distinct())
+                .select(F.col("event_id").alias("receipt_id"), "person", "offer_key", F.col("time").alias("start_h"))
+                .repartition("person", "offer_key", "start_h").distinct())
     hours = receipt_hours(log if followed is None else followed, offers).drop("end_h")
     first, last = F.col("receipt_id") == F.col("first_id"), F.col("receipt_id") == F.col("last_id")
     view_h, complete_h = (F.when(last, F.col(c)) for c in ("view_h", "complete_h"))
@@ -110,7 +112,7 @@ def offer_funnel(events: DataFrame, offers: DataFrame) -> DataFrame:
     return funnel_with_offer(events, offers).select(*FUNNEL)
 
 
-def _day_buckets(lo: Column, hi: Column) -> Column:
+def _buckets(lo: Column, hi: Column) -> Column:
     return F.explode(F.sequence(F.floor(lo / HOURS_PER_BUCKET).cast("long"),
                                 F.floor(hi / HOURS_PER_BUCKET).cast("long")))
 
@@ -121,12 +123,12 @@ def purchases_in_intervals(intervals: DataFrame, hourly: DataFrame,
 
     ``intervals`` has ``interval_id, person, lo, hi`` (plus ``extra`` columns
     carried through); ``hourly`` comes from :func:`hourly_purchases`. Both
-    sides are keyed by (person, day bucket), so the range test only compares
-    rows of one person and one day.
+    sides are keyed by person and a bucket of ``HOURS_PER_BUCKET`` hours, so the
+    range test only compares rows of one person and a few days.
     """
     iv = (intervals.where(F.col("lo") <= F.col("hi"))
           .select("interval_id", "person", "lo", "hi", *extra,
-                  _day_buckets(F.col("lo"), F.col("hi")).alias("bucket")))
+                  _buckets(F.col("lo"), F.col("hi")).alias("bucket")))
     hp = hourly.select(F.col("person").alias("_hp_person"), F.col("time").alias("_hp_time"),
                        F.floor(F.col("time") / HOURS_PER_BUCKET).cast("long").alias("_hp_bucket"),
                        F.col("n_purchases").alias("_hp_n"), F.col("amount").alias("_hp_amount"))
