@@ -288,6 +288,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.97 and found[900] == found[901] < 0.7
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """More texts than a block holds, one of them very long, and few toxic ones, with a made-up insult."""
+    rng = random.Random(6)
+    data = [(i, sentence(rng, 40) + (" you zorgish blick" if i % 9 == 0 else ""), "en") for i in range(1500)]
+    data[1] = (1, "word " * 30_000, "en")
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
+    known = spark.createDataFrame([(i, int(i % 9 == 0)) for i in range(1500)], "doc_id long, label int")
+    texts, blocks = toxicity.dealt(docs, known, 1500)
+    seen = toxicity.summed(texts, toxicity.texts_with)
+    assert blocks == 1 and list(seen.reshape(2, -1)[:, toxicity.PAD]) == [1333, 167]
+    model = toxicity.fit(docs, known.withColumnRenamed("label", "toxic"), block_texts=400)
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert np.mean([(found[i] >= 0.7) == (i % 9 == 0) for i in range(1500) if held_out(i)]) > 0.97
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(4)
     junk = lambda t: t.replace(" ", "*** ") if rng.random() < 0.5 else t.upper()
