@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from promolens.llm import alignment
@@ -70,3 +71,11 @@ def test_groups_by_pointer_jumping():
     assert (of_left.tolist(), of_right.tolist()) == ([1, 1, 4, 4], [1, 1, 4, 4, 4])
     a, b = alignment.overlaps(left, right)
     assert list(zip(a.tolist(), b.tolist())) == [(0, 0), (0, 1), (1, 1), (2, 2), (2, 3), (3, 3), (3, 4)]
+
+
+def test_words_that_tokens_do_not_spell_are_found_among_others():
+    spelled = [b" a", b"b", b" c", b"xy"]
+    words = [([0, 1], b" ab"), ([2], b" d"), ([0], b" ab"), ([], b" "), ([0, 3], b" axy"), ([0, 3], b" ayx")]
+    ids, counts = np.array([i for own, _ in words for i in own]), np.array([len(own) for own, _ in words])
+    fits = alignment.spelled_back(ids, counts, spelled, np.array([len(s) for s in spelled]), [raw for _, raw in words])
+    assert fits.tolist() == [True, False, False, False, True, False]
