@@ -12,7 +12,8 @@ purchases meet influence intervals in a running count of open intervals, so
 neither needs a range join, and even a very busy shared account brings no more rows
 into one window than the log has hours. Only spending per window joins by range,
 keyed by person and a stretch of days, so long that a window is copied into few of them.
-Rows are dealt by the key of the step after next where that saves a shuffle.
+Offer events and purchases are each dealt by person once, and every later step per receipt,
+window or hour keeps the person in its key, so that it finds its rows in place.
 """
 
 from __future__ import annotations
@@ -42,45 +43,43 @@ def receipt_hours(log: DataFrame, offers: DataFrame) -> DataFrame:
 
     ``log`` comes from :func:`promolens.plans.events.offer_log`. A view or completion
     belongs to the newest receipt up to its hour, if it is still valid then. Of several
-    receipts in an hour (``first_id`` to ``last_id``) the last one gets the responses.
+    receipts in an hour (``receipt_ids``, in order) the last one gets the responses.
     """
-    received, pair = F.col("event") == EVENT_RECEIVED, ["person", "offer_key"]
-    hours = log.repartition(*pair).groupBy(*pair, "time").agg(
-        F.min(F.when(received, F.col("event_id"))).alias("first_id"), F.max(F.when(received, F.col("event_id"))).alias("last_id"),
-        F.max(F.col("event") == EVENT_VIEWED).alias("has_view"), F.max(F.col("event") == EVENT_COMPLETED).alias("has_complete"))
-    newest = F.last(F.when(F.col("last_id").isNotNull(), F.col("time")), ignorenulls=True).over(
+    is_a, pair = lambda label: F.col("event") == label, ["person", "offer_key"]
+    # Only what the hours are made of is shuffled: no labels, and ids of receipts alone.
+    hours = (log.select(*pair, "time", F.when(is_a(EVENT_RECEIVED), F.col("event_id")).alias("receipt_id"),
+                        is_a(EVENT_VIEWED).alias("has_view"), is_a(EVENT_COMPLETED).alias("has_complete"))
+             .repartition("person").groupBy(*pair, "time").agg(
+                 F.sort_array(F.collect_set("receipt_id")).alias("receipt_ids"), F.max(F.col("receipt_id").isNotNull()).alias("received"),
+                 F.max("has_view").alias("has_view"), F.max("has_complete").alias("has_complete")))
+    newest = F.last(F.when(F.col("received"), F.col("time")), ignorenulls=True).over(
         Window.partitionBy(*pair).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     end_h = lambda start: (start + F.col("duration") * F.lit(24)).cast("long")
-    valid = F.col("time") <= end_h(F.col("start_h"))
+    valid, receipt = F.col("time") <= end_h(F.col("start_h")), Window.partitionBy(*pair, "start_h")
     spans = (hours.withColumn("start_h", newest).where(F.col("start_h").isNotNull())
              .join(offers.select(F.col("id").alias("offer_key"), "duration"), "offer_key")
-             .groupBy(*pair, "start_h", "duration").agg(
-                 F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"),
-                 F.min(F.when(F.col("has_view") & valid, F.col("time"))).alias("view_h"),
-                 F.min(F.when(F.col("has_complete") & valid, F.col("time"))).alias("complete_h")))
+             .withColumns({"view_h": F.min(F.when(F.col("has_view") & valid, F.col("time"))).over(receipt),
+                           "complete_h": F.min(F.when(F.col("has_complete") & valid, F.col("time"))).over(receipt)})
+             .where(F.col("time") == F.col("start_h")))
     order = Window.partitionBy(*pair).orderBy("start_h")
-    return spans.select(*pair, "start_h", end_h(F.col("start_h")).alias("end_h"), "first_id", "last_id", "view_h", "complete_h",
+    return spans.select(*pair, "start_h", end_h(F.col("start_h")).alias("end_h"), "receipt_ids", "view_h", "complete_h",
                         F.lead("start_h").over(order).alias("next_h"), end_h(F.lag("start_h").over(order)).alias("prev_end_h"))
 
 
-def receipts_with_funnel(log: DataFrame, offers: DataFrame, followed: DataFrame | None = None) -> DataFrame:
+def receipts_with_funnel(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Every receipt of a catalogue offer: its window, its neighbours, its offer's attributes and its funnel.
 
     ``next_receipt_h`` is the next receipt of the same person and offer in
     ``(time, event_id)`` order, and ``prev_end_h`` the end of the previous one.
-    ``followed`` limits the rows that responses and neighbours are taken from (all of ``log`` by default).
     """
-    received = (log.where(F.col("event") == EVENT_RECEIVED)
-                .select(F.col("event_id").alias("receipt_id"), "person", "offer_key", F.col("time").alias("start_h"))
-                .repartition("person", "offer_key", "start_h").distinct())
-    hours = receipt_hours(log if followed is None else followed, offers).drop("end_h")
-    first, last = F.col("receipt_id") == F.col("first_id"), F.col("receipt_id") == F.col("last_id")
+    hours = receipt_hours(log, offers).where(F.col("person").isNotNull())
+    receipts = hours.select("*", F.posexplode("receipt_ids").alias("place", "receipt_id"))
+    first, last = F.col("place") == 0, F.col("place") == F.size("receipt_ids") - 1
     view_h, complete_h = (F.when(last, F.col(c)) for c in ("view_h", "complete_h"))
-    end_h = (F.col("start_h") + F.col("duration") * F.lit(24)).cast("long")
-    return received.join(_catalogue(offers), "offer_key").join(hours, ["person", "offer_key", "start_h"]).select(
-        "receipt_id", "person", "offer_key", "offer_type", "start_h", end_h.alias("end_h"),
+    return receipts.join(_catalogue(offers), "offer_key").select(
+        "receipt_id", "person", "offer_key", "offer_type", "start_h", "end_h",
         F.when(last, F.col("next_h")).otherwise(F.col("start_h")).alias("next_receipt_h"),
-        F.when(first, F.col("prev_end_h")).otherwise(end_h).alias("prev_end_h"),
+        F.when(first, F.col("prev_end_h")).otherwise(F.col("end_h")).alias("prev_end_h"),
         (~first | F.col("prev_end_h").isNotNull()).alias("resent"), "difficulty", "reward", "channels",
         view_h.alias("view_h"), complete_h.alias("complete_h"),
         view_h.isNotNull().alias("viewed"), complete_h.isNotNull().alias("completed"),
@@ -92,8 +91,7 @@ FUNNEL = ["receipt_id", "person", "offer_key", "view_h", "complete_h", "viewed",
 
 def receipt_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Receipts of catalogue offers with their window, neighbours and offer attributes."""
-    received = offer_log(events, [EVENT_RECEIVED])
-    return receipts_with_funnel(received, offers).drop(*FUNNEL[3:])
+    return receipts_with_funnel(offer_log(events, [EVENT_RECEIVED]), offers).drop(*FUNNEL[3:])
 
 
 def offer_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
@@ -104,7 +102,7 @@ def offer_windows(events: DataFrame, offers: DataFrame) -> DataFrame:
 
 def funnel_with_offer(events: DataFrame, offers: DataFrame) -> DataFrame:
     """The funnel beside each receipt's window and offer attributes."""
-    return receipts_with_funnel(offer_log(events, [EVENT_RECEIVED]), offers, offer_log(events))
+    return receipts_with_funnel(offer_log(events), offers)
 
 
 def offer_funnel(events: DataFrame, offers: DataFrame) -> DataFrame:
@@ -113,70 +111,65 @@ def offer_funnel(events: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _buckets(lo: Column, hi: Column) -> Column:
-    return F.explode(F.sequence(F.floor(lo / HOURS_PER_BUCKET).cast("long"),
-                                F.floor(hi / HOURS_PER_BUCKET).cast("long")))
+    return F.explode_outer(F.sequence(F.floor(lo / HOURS_PER_BUCKET).cast("long"),
+                                      F.floor(hi / HOURS_PER_BUCKET).cast("long")))
 
 
 def purchases_in_intervals(intervals: DataFrame, hourly: DataFrame,
-                           extra: tuple[str, ...] = ()) -> DataFrame:
+                           extra: tuple[str, ...] = (), how: str = "inner") -> DataFrame:
     """Hourly purchases of each interval's person with ``lo <= time <= hi``.
 
     ``intervals`` has ``interval_id, person, lo, hi`` (plus ``extra`` columns
-    carried through); ``hourly`` comes from :func:`hourly_purchases`. Both
-    sides are keyed by person and a bucket of ``HOURS_PER_BUCKET`` hours, so the
-    range test only compares rows of one person and a few days.
+    carried through); ``hourly`` comes from :func:`hourly_purchases`. A person's
+    hours are kept in buckets of ``HOURS_PER_BUCKET`` hours, so the range test only
+    compares an interval with a few days, and both sides stay dealt by person. With ``how="left"``
+    an interval without purchases also has rows, with nulls in place of the purchase.
     """
-    iv = (intervals.where(F.col("lo") <= F.col("hi"))
-          .select("interval_id", "person", "lo", "hi", *extra,
-                  _buckets(F.col("lo"), F.col("hi")).alias("bucket")))
-    hp = hourly.select(F.col("person").alias("_hp_person"), F.col("time").alias("_hp_time"),
-                       F.floor(F.col("time") / HOURS_PER_BUCKET).cast("long").alias("_hp_bucket"),
-                       F.col("n_purchases").alias("_hp_n"), F.col("amount").alias("_hp_amount"))
-    cond = ((F.col("person") == F.col("_hp_person")) & (F.col("bucket") == F.col("_hp_bucket"))
-            & (F.col("_hp_time") >= F.col("lo")) & (F.col("_hp_time") <= F.col("hi")))
-    return iv.join(hp, cond).select(
-        "interval_id", "person", *extra, F.col("_hp_time").alias("time"),
-        F.col("_hp_n").alias("n_purchases"), F.col("_hp_amount").alias("amount"))
+    iv = intervals if how == "left" else intervals.where(F.col("lo") <= F.col("hi"))
+    iv = iv.select("interval_id", "person", "lo", "hi", *extra, _buckets(F.col("lo"), F.col("hi")).alias("bucket"))
+    bucket = F.floor(F.col("time") / HOURS_PER_BUCKET).cast("long").alias("bucket")
+    bought = hourly.where(F.col("time").isNotNull()).groupBy("person", bucket).agg(
+        F.collect_list(F.struct("time", "n_purchases", "amount")).alias("hours"))
+    buckets = F.map_from_entries(F.collect_list(F.struct("bucket", "hours"))).alias("_bought")
+    inside = F.filter(F.element_at("_bought", F.col("bucket")), lambda h: h["time"].between(F.col("lo"), F.col("hi")))
+    unfold = F.inline_outer if how == "left" else F.inline
+    return iv.join(bought.groupBy("person").agg(buckets), "person", how).select("interval_id", "person", *extra, unfold(inside))
 
 
 def window_spend(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Spend inside each window, and the first hour it reaches the offer's difficulty."""
-    windows = receipt_windows(events, offers)
-    intervals = windows.select(F.col("receipt_id").alias("interval_id"), "person",
-                               F.col("start_h").alias("lo"), F.col("end_h").alias("hi"),
-                               "difficulty")
-    hits = purchases_in_intervals(intervals, hourly_purchases(events), extra=("difficulty",))
+    intervals = receipt_windows(events, offers).select(
+        F.col("receipt_id").alias("interval_id"), "person", F.col("start_h").alias("lo"), F.col("end_h").alias("hi"),
+        "offer_key", "difficulty")
+    hits = purchases_in_intervals(intervals, hourly_purchases(events), extra=("offer_key", "difficulty"), how="left")
     # Each window holds at most one row per hour here, so this window is small.
     running = hits.withColumn("cum", F.sum("amount").over(
-        Window.partitionBy("interval_id").orderBy("time")
+        Window.partitionBy("person", "interval_id").orderBy("time")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per = (running.groupBy("interval_id").agg(
-               F.sum("amount").alias("spend"), F.sum("n_purchases").alias("n_purchases"),
-               F.min(F.when((F.col("difficulty") > 0) & (F.col("cum") >= F.col("difficulty")),
-                            F.col("time"))).alias("reached_h")))
-    out = windows.join(per.withColumnRenamed("interval_id", "receipt_id"), "receipt_id", "left")
-    return out.select(
-        "receipt_id", "person", "offer_key", "difficulty",
-        F.coalesce(F.col("spend"), F.lit(0)).cast(payload.MONEY).alias("spend"),
-        F.coalesce(F.col("n_purchases"), F.lit(0)).cast("long").alias("n_purchases"),
-        "reached_h")
+    return running.groupBy("person", F.col("interval_id").alias("receipt_id"), "offer_key", "difficulty").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(payload.MONEY).alias("spend"),
+        F.coalesce(F.sum("n_purchases"), F.lit(0)).cast("long").alias("n_purchases"),
+        F.min(F.when((F.col("difficulty") > 0) & (F.col("cum") >= F.col("difficulty")),
+                     F.col("time"))).alias("reached_h")).select(
+        "receipt_id", "person", "offer_key", "difficulty", "spend", "n_purchases", "reached_h")
 
 
-def influence_intervals(funnel: DataFrame) -> DataFrame:
+def influence_intervals(funnel: DataFrame, *extra: str) -> DataFrame:
     """``[view_h, complete_h]`` per viewed receipt, or ``[view_h, end_h]`` without a
     completion; empty (dropped) when the completion came before the view.
 
-    ``funnel`` needs ``receipt_id, person, view_h, complete_h, end_h``.
+    ``funnel`` needs ``receipt_id, person, view_h, complete_h, end_h``; ``extra`` columns are carried through.
     """
     hi = F.coalesce(F.col("complete_h"), F.col("end_h"))
     return (funnel.where(F.col("viewed"))
             .select(F.col("receipt_id").alias("interval_id"), "person",
-                    F.col("view_h").alias("lo"), hi.alias("hi"))
+                    F.col("view_h").alias("lo"), hi.alias("hi"), *extra)
             .where(F.col("lo") <= F.col("hi")))
 
 
-def purchases_by_influence(events: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Purchases per person and hour, with ``influenced`` true inside any of the person's intervals.
+def influence_timeline(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per person and hour in which they bought something or an interval began or ended: the purchases, and
+    ``influenced``, true inside any of the person's intervals until the next such hour.
 
     Each interval opens at ``lo`` and closes after ``hi``; a running count tells how many are open.
     """
@@ -188,13 +181,18 @@ def purchases_by_influence(events: DataFrame, intervals: DataFrame) -> DataFrame
                                                F.sum("amount").cast(payload.MONEY).alias("amount")))
     opened = F.sum("step").over(Window.partitionBy("person").orderBy("time")
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return timeline.withColumn("influenced", opened > 0).where("n_purchases > 0").drop("step")
+    return timeline.withColumn("influenced", opened > 0).drop("step")
+
+
+def purchases_by_influence(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Purchases per person and hour, with ``influenced`` true inside any of the person's intervals."""
+    return influence_timeline(events, intervals).where("n_purchases > 0")
 
 
 def baseline_purchases(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Hourly purchase rows that fall inside no influence interval of their person."""
     funnel = receipt_hours(offer_log(events), offers).select(
-        F.col("last_id").alias("receipt_id"), "person", "view_h", "complete_h", "end_h", F.col("view_h").isNotNull().alias("viewed"))
+        F.element_at("receipt_ids", -1).alias("receipt_id"), "person", "view_h", "complete_h", "end_h", F.col("view_h").isNotNull().alias("viewed"))
     return purchases_by_influence(events, influence_intervals(funnel)).where(~F.col("influenced")).drop("influenced")
 
 
@@ -287,12 +285,11 @@ def informational_influence(events: DataFrame, offers: DataFrame) -> DataFrame:
     info_keys = offers.where(F.col("offer_type") == "informational").select(
         F.col("id").alias("offer_key"))
     funnel = funnel_with_offer(events, offers).where(F.col("offer_type") == "informational")
-    viewed = funnel.where(F.col("viewed")).select(
-        F.col("receipt_id").alias("interval_id"), "person",
-        F.col("view_h").alias("lo"), F.col("end_h").alias("hi"))
-    hits = (purchases_in_intervals(viewed, hourly_purchases(events))
-            .groupBy("interval_id").agg(F.sum("amount").alias("amount")))
-    per = funnel.join(hits.withColumnRenamed("interval_id", "receipt_id"), "receipt_id", "left")
+    # Without a view there is no interval, and so no purchase.
+    intervals = funnel.select(F.col("receipt_id").alias("interval_id"), "person", F.col("view_h").alias("lo"),
+                              F.col("end_h").alias("hi"), "offer_key", "viewed")
+    per = (purchases_in_intervals(intervals, hourly_purchases(events), extra=("offer_key", "viewed"), how="left")
+           .groupBy("person", "interval_id", "offer_key", "viewed").agg(F.sum("amount").alias("amount")))
     agg = per.groupBy("offer_key").agg(
         F.count(F.lit(1)).alias("n_receipts"),
         F.count_if(F.col("viewed")).alias("n_viewed"),

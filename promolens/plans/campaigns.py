@@ -31,12 +31,12 @@ def attribute_purchases(events: DataFrame, offers: DataFrame) -> DataFrame:
 
     Of the influence intervals that hold a purchase, the one viewed last gets it.
     """
-    funnel = funnel_with_offer(events, offers)
-    intervals = influence_intervals(funnel).withColumn("viewed_h", F.col("lo")).join(
-        funnel.select(F.col("receipt_id").alias("interval_id"), "offer_key"), "interval_id")
+    intervals = influence_intervals(funnel_with_offer(events, offers), "offer_key").withColumn("viewed_h", F.col("lo"))
     credited = purchases_in_intervals(intervals, hourly_purchases(events), extra=("viewed_h", "offer_key")).groupBy(
         "person", "time").agg(F.max(F.struct("viewed_h", "interval_id", "offer_key")).alias("last"))
-    return purchases(events).join(credited, ["person", "time"], "left").select(
+    # One row per person with all credited hours, so that purchases stay dealt by person.
+    hours = credited.groupBy("person").agg(F.map_from_entries(F.collect_list(F.struct("time", "last"))).alias("hours"))
+    return purchases(events).join(hours, "person", "left").withColumn("last", F.element_at("hours", F.col("time"))).select(
         "event_id", "person", "time", "amount", F.col("last.interval_id").alias("receipt_id"),
         F.col("last.offer_key").alias("offer_key"))
 

@@ -44,11 +44,11 @@ def receipts_raw(events: DataFrame) -> DataFrame:
 def purchases(events: DataFrame) -> DataFrame:
     """Purchases with their amount as money, each event_id once.
 
-    They are dealt by person and hour, so that sums per hour need no second shuffle.
+    They are dealt by person, so that sums per hour and joins with a person's offers need no second shuffle.
     """
     return (events.where(F.col("event") == EVENT_TRANSACTION)
             .select("event_id", "person", "time", payload.amount(F.col("value")).alias("amount"))
-            .repartition("person", "time").distinct())
+            .repartition("person").distinct())
 
 
 def hourly_purchases(events: DataFrame) -> DataFrame:

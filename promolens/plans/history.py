@@ -84,7 +84,7 @@ def spend_around_receipt(events: DataFrame, offers: DataFrame, around: int = DAY
                         (F.col("start_h") + 24 * (F.col("last_day") + 1) - 1).alias("hi"), "start_h", "offer_key", "viewed")
     bought = (purchases_in_intervals(spans, hourly_purchases(events), extra=("start_h", "offer_key", "viewed"))
               .withColumn("day", F.floor((F.col("time") - F.col("start_h")) / 24).cast("int")).where(inside)
-              .groupBy("interval_id", *by).agg(F.sum("amount").alias("amount"))
+              .groupBy("person", "interval_id", *by).agg(F.sum("amount").alias("amount"))
               .groupBy(*by).agg(F.count("*").alias("n_buying"), F.sum("amount").alias("amount")))
     return sent.join(bought, by, "left").select(
         *by, "n_receipts", F.coalesce("n_buying", F.lit(0)).alias("n_buying"),

@@ -252,8 +252,9 @@ def offer_funnel_stream(spark: SparkSession, source: str, offers: DataFrame, tab
         touched = arrived.groupBy("person", "offer_key").agg(F.min("time").alias("_from"), F.max("time").alias("_to"))
         known = (history.where(F.col("bucket").isin(found[0]) & F.col("time").between(found[1] - longest, found[2] + longest))
                  .join(touched, ["person", "offer_key"]).where(near))
-        changed = known.where(F.col("time") <= F.col("_to")).drop("_from", "_to", "bucket", parts.BATCH)
-        write_batch(receipts_with_funnel(changed, offers, known).select(*FUNNEL), table, batch_id)
+        # Receipts after the latest event only tell where earlier ones end.
+        changed = receipts_with_funnel(known, offers).join(touched, ["person", "offer_key"]).where(F.col("start_h") <= F.col("_to"))
+        write_batch(changed.select(*FUNNEL), table, batch_id)
 
     stream = read_log_stream(spark, source, max_files_per_trigger)
     return run_available(stream.writeStream.foreachBatch(update), f"{checkpoint}/stream")

@@ -22,3 +22,8 @@ def test_receipts_and_their_responses_are_shuffled_once_by_customer_and_offer(sp
 def test_a_ten_day_window_is_copied_into_few_buckets(spark):
     copies = spark.range(0, 720, 6).select("id", attribution._buckets(F.col("id"), F.col("id") + 240)).groupBy("id").count()
     assert copies.agg(F.max("count")).first()[0] <= 3
+
+
+def test_spending_in_windows_moves_receipts_and_purchases_once(spark, tiny_dir):
+    i = load_inputs(spark, tiny_dir)
+    assert exchanges(attribution.window_spend(i.offer_events, F.broadcast(i.offers))) == 2
