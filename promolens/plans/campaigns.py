@@ -86,24 +86,31 @@ def segment_offer_lift(events: DataFrame, offers: DataFrame, profiles: DataFrame
     info = F.col("offer_type") == "informational"
     spans = receipts.crossJoin(lengths).withColumn("hours", F.explode(
         F.when(info, F.col("lengths")).otherwise(F.array(F.col("end_h") - F.col("start_h"))))).drop("lengths")
-    intervals = spans.select(F.struct("receipt_id", "hours").alias("interval_id"), "person",
-                             F.col("start_h").alias("lo"), (F.col("start_h") + F.col("hours")).alias("hi"))
-    spent = purchases_in_intervals(intervals, hourly_purchases(events)).groupBy("interval_id").agg(
-        F.sum("amount").alias("spend")).select("interval_id.*", "spend")
-    spans = spans.join(spent, ["receipt_id", "hours"], "left").withColumn("spend", F.coalesce("spend", F.lit(0)))
+    intervals = spans.select(F.struct("receipt_id", "hours").alias("interval_id"), "person", F.col("start_h").alias("lo"),
+                             (F.col("start_h") + F.col("hours")).alias("hi"), *SEGMENT, "hours", "completed",
+                             F.when(~info, F.col("offer_key")).alias("sent_key"))
+    kept = [*SEGMENT, "hours", "completed", "sent_key"]
+    spent = purchases_in_intervals(intervals, hourly_purchases(events), extra=tuple(kept), how="left").groupBy(
+        "person", "interval_id", *kept).agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("spend"))
 
-    sent = spans.where(~info).join(paying.drop("hours"), "offer_key").groupBy(*SEGMENT, "offer_key").agg(
-        F.count(F.lit(1)).alias("n_receipts"), F.avg(F.col("completed").cast("double")).alias("completion_rate"),
-        F.avg((F.col("spend") >= F.col("difficulty")).cast("double")).alias("reach_rate"))
-    others = spans.where(info).drop("offer_key").join(paying, "hours").groupBy(*SEGMENT, "offer_key").agg(
-        F.count(F.lit(1)).alias("n_informational"),
-        F.avg((F.col("spend") >= F.col("difficulty")).cast("double")).alias("informational_rate"))
-    others = others.withColumnsRenamed({c: f"_{c}" for c in [*SEGMENT, "offer_key"]})
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*SEGMENT, "offer_key"]]
-    return sent.join(others, same, "left").select(
-        *SEGMENT, "offer_key", "n_receipts", "completion_rate", "reach_rate",
-        F.coalesce("n_informational", F.lit(0)).cast("long").alias("n_informational"), "informational_rate",
-        (F.col("reach_rate") - F.col("informational_rate")).alias("lift"))
+    # Offers that ask for the same spending in the same time are reached by the same receipts.
+    asked = F.broadcast(paying.groupBy("hours").agg(F.collect_set("difficulty").alias("difficulties")))
+    reached = spent.join(asked, "hours").withColumn("difficulty", F.explode("difficulties")).groupBy(
+        *SEGMENT, "sent_key", "hours", "difficulty").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("completed").alias("completed"),
+        F.count_if(F.col("spend") >= F.col("difficulty")).alias("reached"))
+    # Each offer is compared with its own receipts and with the informational ones, which have no key here.
+    sides = paying.withColumn("sent_key", F.explode(F.array("offer_key", F.lit(None)))).withColumnsRenamed(
+        {"sent_key": "_key", "hours": "_hours", "difficulty": "_difficulty"})
+    own = F.col("sent_key").isNotNull()
+    total = lambda c, side: F.sum(F.when(side, F.col(c)))
+    return reached.join(sides, F.col("sent_key").eqNullSafe(F.col("_key")) & (F.col("hours") == F.col("_hours"))
+                        & (F.col("difficulty") == F.col("_difficulty"))).groupBy(*SEGMENT, "offer_key").agg(
+        total("n", own).alias("n_receipts"), (total("completed", own) / total("n", own)).alias("completion_rate"),
+        (total("reached", own) / total("n", own)).alias("reach_rate"),
+        F.coalesce(total("n", ~own), F.lit(0)).alias("n_informational"),
+        (total("reached", ~own) / total("n", ~own)).alias("informational_rate")).where("n_receipts > 0").withColumn(
+        "lift", F.col("reach_rate") - F.col("informational_rate"))
 
 
 def offer_holdout_lift(events: DataFrame, offers: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from promolens.plans import attribution, events
+from promolens.plans import attribution, campaigns, events
 from promolens.sources import load_inputs
 
 
@@ -27,3 +27,11 @@ def test_a_ten_day_window_is_copied_into_few_buckets(spark):
 def test_spending_in_windows_moves_receipts_and_purchases_once(spark, tiny_dir):
     i = load_inputs(spark, tiny_dir)
     assert exchanges(attribution.window_spend(i.offer_events, F.broadcast(i.offers))) == 2
+
+
+def test_lift_moves_receipts_and_purchases_once(spark, tiny_dir):
+    i = load_inputs(spark, tiny_dir)
+    for job in (campaigns.segment_offer_lift,):
+        plan = job(i.offer_events, i.offers, i.profiles)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_COL") == 2
+        assert plan.count("offer_events.parquet") <= 3  # the third is for the length of the log
