@@ -396,20 +396,20 @@ def incremental_spend_by_segment(events: DataFrame, offers: DataFrame, profiles:
     """
     funnel = funnel_with_offer(events, offers)
     log = F.broadcast(events.agg((F.max("time") + 1).alias("log_hours")))
-    intervals = influence_intervals(funnel)
-    # Overlapping intervals count once: each adds the hours after all that began before it.
-    starts = intervals.groupBy("person", "lo").agg(F.max("hi").alias("hi")).crossJoin(log).withColumn(
-        "hi", F.least("hi", F.col("log_hours") - 1))
-    reached = F.max("hi").over(Window.partitionBy("person").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1))
-    hours = starts.withColumn("added", F.col("hi") - F.greatest("lo", reached + 1) + 1).groupBy("person").agg(
-        F.sum(F.greatest("added", F.lit(0))).alias("influenced_hours"))
-    hourly = purchases_by_influence(events, intervals)
-    spend = hourly.groupBy("person").agg(
+    # A receipt without influence adds an empty interval, so that its customer is counted.
+    hi = F.coalesce("complete_h", "end_h")
+    has = F.col("viewed") & (F.col("view_h") <= hi)
+    intervals = funnel.select("person", F.when(has, F.col("view_h")).otherwise(F.col("start_h")).alias("lo"),
+                              F.when(has, hi).otherwise(F.col("start_h") - 1).alias("hi"))
+    upcoming = F.lead("time").over(Window.partitionBy("person").orderBy("time"))
+    # Overlapping intervals count once, and hours after the end of the log not at all.
+    timeline = influence_timeline(events, intervals).withColumn("next", upcoming).crossJoin(log)
+    lasted = F.greatest(F.least("next", "log_hours") - F.col("time"), F.lit(0))
+    spend = timeline.groupBy("person", "log_hours").agg(
+        F.sum(F.when(F.col("influenced"), lasted)).alias("influenced_hours"),
         F.sum(F.when(F.col("influenced"), F.col("amount"))).alias("influenced_amount"),
         F.sum(F.when(~F.col("influenced"), F.col("amount"))).alias("baseline_amount"))
-    people = (funnel.select("person").union(hourly.select("person")).distinct()
-              .join(hours, "person", "left").join(spend, "person", "left")
-              .join(segments(profiles, as_of), "person", "left").crossJoin(log))
+    people = spend.join(segments(profiles, as_of), "person", "left")
     per_person = people.select(
         *SEGMENT, "person",
         F.coalesce(F.col("influenced_hours"), F.lit(0)).alias("influenced_hours"),

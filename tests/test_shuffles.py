@@ -29,9 +29,9 @@ def test_spending_in_windows_moves_receipts_and_purchases_once(spark, tiny_dir):
     assert exchanges(attribution.window_spend(i.offer_events, F.broadcast(i.offers))) == 2
 
 
-def test_lift_moves_receipts_and_purchases_once(spark, tiny_dir):
+def test_lift_and_incremental_spend_move_receipts_and_purchases_once(spark, tiny_dir):
     i = load_inputs(spark, tiny_dir)
-    for job in (campaigns.segment_offer_lift,):
+    for job in (campaigns.segment_offer_lift, attribution.incremental_spend_by_segment):
         plan = job(i.offer_events, i.offers, i.profiles)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("REPARTITION_BY_COL") == 2
         assert plan.count("offer_events.parquet") <= 3  # the third is for the length of the log
