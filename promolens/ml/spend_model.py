@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from promolens.ml.features import is_test_row
 from promolens.ml.models import assemble
-from promolens.session import cut_lineage
+from promolens.session import run_dir
 
 SPEND_FEATURES = ["gender", "age_group", "income_range", "member_type", "offer_type"]
 
@@ -32,9 +32,12 @@ def fit_spend_model(rows: DataFrame, num_trees: int = 40, max_depth: int = 6,
 
     Shallow trees with a minimum leaf size keep the variance low: the target is
     noisy spend, and the model must beat predicting the training mean on held-out rows.
+    The rows are written once, and training and scoring both read them from there.
     """
-    train = cut_lineage(assemble(rows.where(~F.col("is_test")), SPEND_FEATURES)
-                        .select("target", "features"))
+    path = run_dir(rows.sparkSession, "fit_spend_model")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    train = assemble(rows.where(~F.col("is_test")), SPEND_FEATURES).select("target", "features")
     model = RandomForestRegressor(labelCol="target", featuresCol="features", numTrees=num_trees,
                                   maxDepth=max_depth, minInstancesPerNode=min_instances,
                                   featureSubsetStrategy="all", seed=seed).fit(train)

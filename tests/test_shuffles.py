@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from promolens.ml.spend_model import SPEND_FEATURES, fit_spend_model
 from promolens.plans import attribution, campaigns, events
 from promolens.sources import load_inputs
 
@@ -35,3 +36,10 @@ def test_lift_and_incremental_spend_move_receipts_and_purchases_once(spark, tiny
         plan = job(i.offer_events, i.offers, i.profiles)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("REPARTITION_BY_COL") == 2
         assert plan.count("offer_events.parquet") <= 3  # the third is for the length of the log
+
+
+def test_spend_rows_are_worked_out_once_for_training_and_scoring(spark):
+    rows = spark.range(200).select(F.col("id").alias("receipt_id"), *[(F.col("id") % 3).cast("double").alias(f) for f in SPEND_FEATURES],
+                                   (F.col("id") % 3).cast("double").alias("target"), (F.col("id") % 4 == 0).alias("is_test"))
+    found = fit_spend_model(rows.repartition("receipt_id"), num_trees=2)
+    assert exchanges(found) == 0 and found.count() == 200
