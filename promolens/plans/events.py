@@ -64,13 +64,16 @@ def hourly_purchases(events: DataFrame) -> DataFrame:
 
 
 def joined_log(events: DataFrame, offers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every event once, whatever its label, beside its offer and its customer as delivered."""
+    """Every event once, whatever its label, beside its offer and its customer as delivered.
+
+    The log is dealt by person before copies are dropped, so that it meets the customers without a second shuffle.
+    """
     value = F.col("value")
     log = events.select("event_id", "person", "event", "time", payload.offer_key(value).alias("offer_key"),
-                        payload.amount(value).alias("amount"), payload.reward(value).alias("reward")).distinct()
+                        payload.amount(value).alias("amount"), payload.reward(value).alias("reward")).repartition("person").distinct()
     catalogue = offers.select(F.col("id").alias("offer_key"), "offer_type", "difficulty",
                               F.col("reward").alias("offer_reward"), "duration", "channels")
-    people = profiles.withColumnRenamed("id", "person").distinct()
+    people = profiles.withColumnRenamed("id", "person").repartition("person").distinct()
     return log.join(catalogue, "offer_key", "left").join(people, "person", "left").select(
         *log.columns, *catalogue.columns[1:], "age", "gender", "income", "became_member_on")
 

@@ -38,6 +38,12 @@ def test_lift_and_incremental_spend_move_receipts_and_purchases_once(spark, tiny
         assert plan.count("offer_events.parquet") <= 3  # the third is for the length of the log
 
 
+def test_the_joined_log_is_shuffled_once(spark, tiny_dir):
+    i = load_inputs(spark, tiny_dir)
+    joined = events.joined_log(i.offer_events, F.broadcast(i.offers), i.profiles.hint("merge"))
+    assert exchanges(joined) == 2  # the log and the profiles
+
+
 def test_spend_rows_are_worked_out_once_for_training_and_scoring(spark):
     rows = spark.range(200).select(F.col("id").alias("receipt_id"), *[(F.col("id") % 3).cast("double").alias(f) for f in SPEND_FEATURES],
                                    (F.col("id") % 3).cast("double").alias("target"), (F.col("id") % 4 == 0).alias("is_test"))
