@@ -303,6 +303,13 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert np.mean([(found[i] >= 0.7) == (i % 9 == 0) for i in range(1500) if held_out(i)]) > 0.97
 
 
+def test_labels_are_not_held_whole_to_find_their_texts(spark):
+    docs = spark.createDataFrame([(1, "a", "en"), (2, "b", "en"), (3, None, "en")], "doc_id long, text string, lang string")
+    found = toxicity.labelled_texts(docs, spark.createDataFrame([(2, 1), (3, 0)], "doc_id long, label int"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(2, "b", "en", 1)]
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(4)
     junk = lambda t: t.replace(" ", "*** ") if rng.random() < 0.5 else t.upper()
