@@ -56,6 +56,50 @@ def test_merge_is_idempotent(spark, sf_dir, tmp_path):
     assert again.count() == again.select("event_id").distinct().count()
 
 
+def _counted(table, column):
+    """``table``, and how many of its rows have been worked out so far."""
+    seen = table.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def count(text):
+        seen.add(1)
+        return text
+
+    return table.withColumn(column, count(column)), seen
+
+
+def test_a_merge_parses_each_feed_line_once(spark, tiny_dir, tmp_path, monkeypatch):
+    lines, seen = _counted(read_table(spark, tiny_dir, "transcript_lines"), "line")
+    monkeypatch.setattr(jobs, "read_table", lambda *_: lines)
+    out = str(tmp_path / "m")
+    merged = jobs.merge_transcript_feed(spark, tiny_dir, out=out)
+    assert seen.value == lines.count() > 0
+    check(merged, ingest.MERGE_TRANSCRIPT_FEED_SQL, tiny_dir, ["event_id"])
+    assert spark.read.parquet(f"{out}/feed_quarantine").count() > 0
+
+
+def test_profiles_are_checked_once_for_both_tables(spark, tiny_dir, tmp_path, monkeypatch):
+    people, seen = _counted(read_table(spark, tiny_dir, "profiles"), "gender")
+    monkeypatch.setattr(jobs, "read_profiles", lambda *_: people)
+    jobs.ingest_profiles(spark, tiny_dir, out=str(tmp_path / "p"))
+    assert seen.value == 2 * people.count() > 0  # each row is compared with the others of its id
+
+
+def test_odd_feed_lines(spark):
+    # Made-up lines: missing and repeated ones, and JSON that is no event.
+    event = '{"event_id": 7, "person": "p", "event": "offer viewed", "value": %s, "time": 3}'
+    rows = [("f", 1, None), ("f", 2, ""), ("f", 3, "[1]"), (None, 4, event % "{}"), ("f", None, event % '{"offer id": "o"}'),
+            ("f", 6, event % "{}"), ("f", 6, event % "{}"), ("f", 7, event % "null"), ("f", 8, "{}")]
+    feed = ingest.parse_feed_lines(spark.createDataFrame(rows, TABLE_SCHEMAS["transcript_lines"]))
+    with ingest.checked_once(feed):
+        accepted = [(r.file, r.line_no, r.event_id, r.offer_key) for r in feed.accepted.collect()]
+        rejected = [tuple(r) for r in feed.quarantine.collect()]
+    assert accepted == [(None, 4, 7, None), ("f", None, 7, "o"), ("f", 6, 7, None), ("f", 6, 7, None)]
+    assert rejected == [("f", 1, None, "not a JSON object"), ("f", 2, "", "not a JSON object"), ("f", 3, "[1]", "not a JSON object"),
+                        ("f", 7, event % "null", "value missing or not an object"),
+                        ("f", 8, "{}", "event_id missing or not an integer")]
+
+
 def _feed_with_a_huge_reward(spark, data_dir, folder):
     """The tables once more, with a made-up completion whose reward fits no whole number."""
     for name in TABLE_SCHEMAS:
