stream_merge_transcript_feed: parse each feed batch once

Symptom: Every step that merges a batch of feed lines into the log read and parsed the whole batch again.
Evidence: On 140,000 lines the batch was scanned six times, and these six stages took almost half of the job's CPU time.
Fix: The checked lines of a batch are kept on the executors' disks until the batch is merged, and released then.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 859 s, shuffle 3.31 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.52 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5290 -> 3218 s, shuffle 20.04 -> 20.04 GB, spill 0.00 -> 0.00 GB, read 31.51 -> 33.08 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1307 -> 915 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 5.13 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -288,8 +288,7 @@ def merge_feed_stream(spark: SparkSession, log: DataFrame, source: str, feed_tab
     twice yields the same winners, so it changes nothing. A batch reads only the
     blocks it touches, and of the log only files with ids in its range.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_feed_lines(batch)
+    def merge(parsed: ingest.Ingested, batch_id: int) -> None:
         old = earlier_rows(parsed.quarantine, quarantine, FEED_QUARANTINE_SCHEMA, batch_id, file_block()).select("file", "line_no")
         write_blocks(parsed.quarantine.join(old, ["file", "line_no"], "left_anti").dropDuplicates(["file", "line_no"]),
                      quarantine, batch_id, file_block())
@@ -303,6 +302,10 @@ def merge_feed_stream(spark: SparkSession, log: DataFrame, source: str, feed_tab
             c for c in fresh.columns if c != "event_id"])).alias("w")).select("event_id", "w.*")
         write_blocks(winners, feed_table, batch_id, id_block())
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with ingest.checked_once(ingest.parse_feed_lines(batch)) as parsed:
+            merge(parsed, batch_id)
+
     stream = stream_parquet(spark, TRANSCRIPT_LINES_SCHEMA, source, max_files_per_trigger)
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 

@@ -167,3 +167,44 @@ def test_feed_files_in_any_order(spark, tiny_dir, tmp_path):
                               str(tmp_path / "ck"), max_files_per_trigger=1)
     merged = streams.read_merged_feed(spark, log, str(tmp_path / "t"))
     check(merged, ingest.MERGE_TRANSCRIPT_FEED_SQL, tiny_dir, ["event_id"])
+
+
+def _logged(log, rows):
+    """``log`` with made-up events of the given ids."""
+    return log.unionByName(log.limit(1).drop("event_id").crossJoin(rows.select("event_id")))
+
+
+def test_a_feed_batch_parses_each_line_once(spark, tiny_dir, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def count(line):
+        seen.add(1)
+        return line
+
+    parse = ingest.parse_feed_lines
+    monkeypatch.setattr(ingest, "parse_feed_lines", lambda lines: parse(lines.withColumn("line", count("line"))))
+    merged = jobs.stream_merge_transcript_feed(spark, tiny_dir, out=str(tmp_path / "o"))
+    assert merged.where("source = 'feed'").count() > 0
+    assert seen.value == read_table(spark, tiny_dir, "transcript_lines").count() > 0
+
+
+def test_events_logged_after_their_feed_are_not_doubled(spark, tiny_dir, tmp_path):
+    out = str(tmp_path / "o")
+    merged = jobs.stream_merge_transcript_feed(spark, tiny_dir, out=out)
+    new = merged.where("source = 'feed'").select("event_id").cache()
+    log = spark.read.parquet(f"{out}/log/accepted")
+    for later in (new, new.orderBy("event_id").limit(1), new.orderBy(F.desc("event_id")).limit(1)):
+        rows = streams.read_merged_feed(spark, _logged(log, later), f"{out}/feed")
+        assert rows.count() == merged.count() == rows.select("event_id").distinct().count()
+        assert rows.where("source = 'feed'").count() == new.count() - later.count()
+
+
+def test_a_feed_without_any_event(spark, tiny_dir, tmp_path):
+    log = jobs.ingest_offer_events(spark, tiny_dir, out=str(tmp_path / "log"))
+    (tmp_path / "feed").mkdir()
+    lines = spark.createDataFrame([("f", 1, "made-up line")], "file string, line_no long, line string")
+    _single_file(lines, str(tmp_path / "feed"), "f.parquet")
+    streams.merge_feed_stream(spark, log, str(tmp_path / "feed" / "f.parquet"), str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck"))
+    merged = streams.read_merged_feed(spark, log, str(tmp_path / "t"))
+    assert merged.count() == log.count() and spark.read.parquet(str(tmp_path / "q")).count() == 1
