receipt_history_features: read what was known in one pass and without joins

Symptom: receipt_history_features read the event log five times and moved its rows through six large shuffles; on 4.7 million events it filled its 0.78 GB of disk and did not finish.
Evidence: Running totals per customer and per offer each scanned the log for the events and again for the hours to look up, shuffled both twice, and were then joined to the receipts by two more shuffles.
Fix: One scan sums the events by customer, kind and hour, and the receipts are sorted in among these hours, where running totals per customer and per offer reach them without a join. Raw events are still dealt by hour, so a busy account stays spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1356 -> 930 s, shuffle 9.40 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.21 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1174 -> 1074 MB; at 6 GB of input CPU 5338 -> 4185 s, shuffle 56.72 -> 31.79 GB, spill 0.00 -> 0.00 GB, read 29.90 -> 13.24 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1342 -> 1074 MB; with hot keys, at 1 GB of input CPU 1045 -> 913 s, shuffle 8.08 -> 4.64 GB, spill 0.04 -> 0.07 GB, read 4.51 -> 2.02 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 1208 -> 1141 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from promolens import DEFAULT_AS_OF
 from promolens.functions import payload
+from promolens.functions.bins import encode
 from promolens.functions.vocab import (
     AGE_UNKNOWN, EVENT_COMPLETED, EVENT_RECEIVED, EVENT_TRANSACTION, EVENT_VIEWED, TEST_HOURS, TEST_START,
 )
@@ -21,49 +22,50 @@ from promolens.plans.cleaning import CLEAN_EVENTS_SQL, CLEAN_PROFILES_SQL, clean
 from promolens.plans.events import hourly_purchases
 
 DAYS_AROUND = 7
+KINDS = [*enumerate([EVENT_RECEIVED, EVENT_VIEWED, EVENT_COMPLETED, EVENT_TRANSACTION], 1)]
 
 
-def _up_to(log: DataFrame, by: list[str], **totals) -> DataFrame:
-    """Running totals of ``log`` (known from ``hour`` on) at the hours in which offers were sent.
-
-    ``last_purchase`` runs as a maximum, every other column as a sum.
-    """
-    asked = log.where(F.col("event") == EVENT_RECEIVED).select(*by, F.col("time").alias("hour"), F.lit(True).alias("asked"))
-    # Dealt by hour, so that copies of a row and the rows of an hour meet in one shuffle.
-    hours = (log.unionByName(asked, allowMissingColumns=True).repartition(*by, "hour").distinct()
-             .groupBy(*by, "hour").agg(*[c.alias(name) for name, c in totals.items()], F.max("asked").alias("asked")))
-    so_far = Window.partitionBy(*by).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    combine = lambda c: F.max(c) if c == "last_purchase" else F.sum(c)
-    return (hours.select(*by, F.col("hour").alias("start_h"), "asked", *[combine(c).over(so_far).alias(c) for c in totals])
-            .where("asked").drop("asked"))
+def _known_by_hour(events: DataFrame) -> DataFrame:
+    """Events per customer, kind and hour from which they are known; receipts also per offer."""
+    logged_h = F.floor((F.unix_micros("logged_at") - F.unix_micros(F.to_timestamp(F.lit(TEST_START)))) / F.lit(3_600_000_000))
+    value = F.col("value")
+    is_receipt = (F.col("event") == EVENT_RECEIVED) & F.col("event_id").isNotNull()
+    log = events.where(F.col("event").isin([label for _, label in KINDS]) & F.col("person").isNotNull()).select(
+        "event_id", "person", encode(F.col("event"), KINDS).alias("kind"), "time", (F.greatest("time", logged_h) + 1).cast("long").alias("hour"),
+        payload.amount(value).alias("amount"), F.when(is_receipt, payload.offer_key(value)).alias("offer_key"))
+    # Dealt by hour, so that copies of a row and the rows of an hour meet in one shuffle, and a busy account in many tasks.
+    return log.repartition("person", "hour").distinct().groupBy("person", "hour", "kind", "offer_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.max("time").alias("time"))
 
 
 def receipt_history_features(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Each receipt with what the log knew of its customer when the offer was sent, and whether it influenced them.
 
     An event is known from the first whole hour after both it and its logging, so late
-    rows only count for offers sent after they arrived.
+    rows only count for offers sent after they arrived. Receipts are sorted in among the known hours of
+    their customer, so that running totals reach them without a join.
     """
-    logged_h = F.floor((F.unix_micros("logged_at") - F.unix_micros(F.to_timestamp(F.lit(TEST_START)))) / F.lit(3_600_000_000))
-    value, labels = F.col("value"), [EVENT_RECEIVED, EVENT_VIEWED, EVENT_COMPLETED, EVENT_TRANSACTION]
-    log = events.where(F.col("event").isin(labels)).withColumn("hour", (F.greatest("time", logged_h) + 1).cast("long"))
-    columns = ["event_id", "person", "event", "time", "hour"]
-    is_a = lambda label: F.col("event") == label
-    known = _up_to(
-        log.select(*columns, payload.amount(value).alias("amount")), ["person"],
-        n_received=F.count_if(is_a(EVENT_RECEIVED)), n_viewed=F.count_if(is_a(EVENT_VIEWED)),
-        n_completed=F.count_if(is_a(EVENT_COMPLETED)), n_purchases=F.count_if(is_a(EVENT_TRANSACTION)),
-        total_spend=F.sum(F.when(is_a(EVENT_TRANSACTION), F.col("amount"))),
-        last_purchase=F.max(F.when(is_a(EVENT_TRANSACTION), F.col("time"))))
-    same = _up_to(log.where(is_a(EVENT_RECEIVED)).select(*columns, payload.offer_key(value).alias("offer_key")),
-                  ["person", "offer_key"], n_same_offer=F.count("event_id"))
-    receipts = funnel_with_offer(events, offers).select("receipt_id", "person", "offer_key", "start_h", "influenced")
-    found = receipts.join(same, ["person", "offer_key", "start_h"]).join(known, ["person", "start_h"])
-    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return found.select(
-        "receipt_id", "person", "offer_key", "start_h", *map(count, ("n_received", "n_viewed", "n_completed", "n_same_offer", "n_purchases")),
-        F.coalesce("total_spend", F.lit(0)).cast(payload.MONEY).alias("total_spend"),
-        (F.col("start_h") - F.col("last_purchase")).alias("hours_since_purchase"), "influenced")
+    receipts = funnel_with_offer(events, offers).select(
+        "receipt_id", "person", "offer_key", F.col("start_h").alias("hour"), "influenced")
+    timeline = _known_by_hour(events).unionByName(receipts, allowMissingColumns=True)
+
+    def so_far(total, column: str, *by: str, event: str | None = None):
+        of_kind = F.when(encode(F.lit(event), KINDS) == F.col("kind"), F.col(column)) if event else F.col(column)
+        rows = Window.partitionBy("person", *by).orderBy("hour").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return total(of_kind).over(rows)
+
+    count = lambda *by, event=None: F.coalesce(so_far(F.sum, "n", *by, event=event), F.lit(0))
+    known = timeline.select(
+        "receipt_id", "person", "offer_key", "hour", "n", count(event=EVENT_RECEIVED).alias("n_received"),
+        count(event=EVENT_VIEWED).alias("n_viewed"), count(event=EVENT_COMPLETED).alias("n_completed"),
+        count(event=EVENT_TRANSACTION).alias("n_purchases"),
+        F.coalesce(so_far(F.sum, "amount", event=EVENT_TRANSACTION), F.lit(0)).cast(payload.MONEY).alias("total_spend"),
+        (F.col("hour") - so_far(F.max, "time", event=EVENT_TRANSACTION)).alias("hours_since_purchase"), "influenced")
+    # What is left is receipts, and the hours from which earlier receipts are known.
+    return known.where(F.col("offer_key").isNotNull()).withColumn("n_same_offer", count("offer_key")).where(
+        F.col("influenced").isNotNull()).select(
+        "receipt_id", "person", "offer_key", F.col("hour").alias("start_h"), "n_received", "n_viewed", "n_completed",
+        "n_same_offer", "n_purchases", "total_spend", "hours_since_purchase", "influenced")
 
 
 def spend_around_receipt(events: DataFrame, offers: DataFrame, around: int = DAYS_AROUND) -> DataFrame:
